@@ -40,8 +40,13 @@ def instant_to_local(ts: Column | str, tz: str = LOCAL_TZ) -> Column:
 
 
 def local_micros(ntz: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock value (a sortable, range-able long)."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ntz))
+    """Microseconds from 1970-01-01 00:00 to a wall-clock value (a sortable, range-able long).
+
+    Computed from the zone-free interval between the two wall-clock values;
+    ``timestamp_diff`` would pass through the session zone and skip DST gaps.
+    """
+    interval = _col(ntz) - epoch_ntz()
+    return (interval.cast("decimal(20,6)") * F.lit(1_000_000)).cast("long")
 
 
 def local_to_instant_micros(ntz: Column | str, tz: str = LOCAL_TZ) -> Column:
