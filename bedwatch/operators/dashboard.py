@@ -178,3 +178,74 @@ def nearest_open_er(readings: DataFrame, hospitals: DataFrame) -> DataFrame:
         if pending.isEmpty():
             break
     return found
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+_HOURLY_SQL = """
+  SELECT date_trunc('hour', r.created_at) AS stat_hour, h.region,
+         sum(r.hvec) AS s, count(r.hvec) AS n, count(*) FILTER (WHERE r.hvec <= 0) AS z, count(*) AS t
+  FROM er_realtime r JOIN er_hospitals h ON r.hpid = h.hpid GROUP BY 1, 2"""
+
+HOUR_OF_DAY_PROFILE_SQL = f"""
+WITH g AS ({_HOURLY_SQL}),
+hr AS (
+  SELECT stat_hour, z, t,
+         CASE WHEN n > 0 THEN sign(s) * ((abs(s) * 200 + n) // (2 * n)) END AS beds_x100 FROM g),
+p AS (
+  SELECT CAST(hour(stat_hour) AS INTEGER) AS hour_of_day, sum(z) AS z, sum(t) AS t,
+         sum(beds_x100) AS b, count(beds_x100) AS nb FROM hr GROUP BY 1)
+SELECT hour_of_day,
+  CAST(CAST((z * 20000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS saturation_pct,
+  CAST(CASE WHEN nb > 0 THEN CAST(sign(b) * ((abs(b) * 2 + nb) // (2 * nb)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS mean_avg_beds
+FROM p
+"""
+
+MOST_OVERLOADED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY min_hvec, hpid) AS INTEGER) AS rnk, hpid, min_hvec
+FROM (SELECT hpid, min(hvec) AS min_hvec FROM er_realtime WHERE hpid IS NOT NULL AND hvec IS NOT NULL GROUP BY 1)
+ORDER BY min_hvec, hpid LIMIT 10
+"""
+
+MOST_OVERLOADED_LATEST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hvec, hpid) AS INTEGER) AS rnk, hpid, hvec, created_at
+FROM (SELECT hpid, hvec, created_at, row_number() OVER (PARTITION BY hpid ORDER BY created_at DESC, id DESC) AS rn
+      FROM er_realtime WHERE hpid IS NOT NULL AND hvec IS NOT NULL)
+WHERE rn = 1 ORDER BY hvec, hpid LIMIT 10
+"""
+
+HOSPITAL_MAP_SQL = """
+SELECT l.hpid, h.hpname, h.wgs84_lat, h.wgs84_lon, l.hvec,
+  CASE WHEN l.hvec >= 10 THEN 'available' WHEN l.hvec >= 0 THEN 'near' WHEN l.hvec < 0 THEN 'saturated' END AS status,
+  l.created_at
+FROM (SELECT hpid, hvec, created_at, row_number() OVER (PARTITION BY hpid ORDER BY created_at DESC, id DESC) AS rn
+      FROM er_realtime WHERE hpid IS NOT NULL) l
+JOIN er_hospitals h ON l.hpid = h.hpid WHERE l.rn = 1
+"""
+
+CAPPED_RESULT_SQL = f"""
+WITH g AS ({_HOURLY_SQL})
+SELECT stat_hour, region,
+  CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(s) * 200 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS avg_beds,
+  CAST(z AS INTEGER) AS zero_count, CAST(t AS INTEGER) AS total_hospitals,
+  CAST(CAST((z * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS saturation_pct
+FROM g ORDER BY stat_hour, region LIMIT 5000
+"""
+
+NEAREST_OPEN_ER_SQL = """
+WITH l AS (
+  SELECT hpid, hvec FROM (
+    SELECT hpid, hvec, row_number() OVER (PARTITION BY hpid ORDER BY created_at DESC, id DESC) AS rn
+    FROM er_realtime WHERE hpid IS NOT NULL) WHERE rn = 1),
+c AS (
+  SELECT h.hpid, CAST(h.wgs84_lat AS DOUBLE) AS lat, CAST(h.wgs84_lon AS DOUBLE) AS lon, l.hvec
+  FROM er_hospitals h JOIN l ON h.hpid = l.hpid
+  WHERE h.wgs84_lat IS NOT NULL AND h.wgs84_lon IS NOT NULL),
+p AS (
+  SELECT s.hpid, o.hpid AS nearest_hpid, o.hvec AS nearest_hvec,
+    2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin(radians(o.lat - s.lat) / 2), 2)
+      + cos(radians(s.lat)) * cos(radians(o.lat)) * pow(sin(radians(o.lon - s.lon) / 2), 2)))) AS distance_km
+  FROM c s JOIN c o ON s.hvec < 0 AND o.hvec >= 1 AND o.hpid <> s.hpid)
+SELECT hpid, nearest_hpid, distance_km, nearest_hvec FROM (
+  SELECT *, row_number() OVER (PARTITION BY hpid ORDER BY distance_km, nearest_hpid) AS rn FROM p) WHERE rn = 1
+"""

@@ -143,3 +143,98 @@ def enforce_limits(df: DataFrame, limits: dict[str, int], table_name: str) -> Da
         )
         out = out.withColumn(c, F.when(F.length(F.col(c)) > n, F.raise_error(msg).cast("string")).otherwise(F.col(c)))
     return out
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+_PHONE_REGION_SQL = """CASE
+  WHEN starts_with(duty_tel, '02') THEN '서울' WHEN starts_with(duty_tel, '031') THEN '경기'
+  WHEN starts_with(duty_tel, '032') THEN '인천' WHEN starts_with(duty_tel, '033') THEN '강원'
+  WHEN starts_with(duty_tel, '041') THEN '충남' WHEN starts_with(duty_tel, '042') THEN '대전'
+  WHEN starts_with(duty_tel, '043') THEN '충북' WHEN starts_with(duty_tel, '044') THEN '세종'
+  WHEN starts_with(duty_tel, '051') THEN '부산' WHEN starts_with(duty_tel, '052') THEN '울산'
+  WHEN starts_with(duty_tel, '053') THEN '대구' WHEN starts_with(duty_tel, '054') THEN '경북'
+  WHEN starts_with(duty_tel, '055') THEN '경남' WHEN starts_with(duty_tel, '061') THEN '전남'
+  WHEN starts_with(duty_tel, '062') THEN '광주' WHEN starts_with(duty_tel, '063') THEN '전북'
+  WHEN starts_with(duty_tel, '064') THEN '제주' ELSE '기타' END"""
+
+FILTER_ER_HOSPITALS_SQL = """
+SELECT hpid, hpname, duty_addr, region FROM er_hospitals
+WHERE duty_eryn = '1' AND NOT (duty_addr ILIKE '경기도%')
+"""
+
+DISTRICT_ER_COUNTS_SQL = """
+WITH d AS (
+  SELECT list_filter(string_split(duty_addr, ' '), lambda w: w LIKE '%구' AND length(w) >= 2)[1] AS district
+  FROM er_hospitals WHERE duty_eryn = '1' AND NOT (duty_addr ILIKE '경기도%') AND region = '서울')
+SELECT district, count(*) AS hospitals FROM d WHERE district IS NOT NULL GROUP BY 1
+"""
+
+REGION_MISMATCH_SQL = f"""
+WITH h AS (
+  SELECT hpid,
+    CASE WHEN starts_with(duty_addr, '충청북도') THEN '충북' WHEN starts_with(duty_addr, '충청남도') THEN '충남'
+         WHEN starts_with(duty_addr, '경상북도') THEN '경북' WHEN starts_with(duty_addr, '경상남도') THEN '경남'
+         WHEN starts_with(duty_addr, '전라북도') THEN '전북' WHEN starts_with(duty_addr, '전라남도') THEN '전남'
+         ELSE substr(duty_addr, 1, 2) END AS expected,
+    {_PHONE_REGION_SQL} AS phone_region
+  FROM er_hospitals WHERE duty_addr <> ''),
+c AS (SELECT hpid, count(*) AS readings FROM er_realtime GROUP BY 1)
+SELECT h.hpid, h.expected, h.phone_region, coalesce(c.readings, 0) AS readings
+FROM h LEFT JOIN c ON h.hpid = c.hpid
+WHERE h.phone_region <> '기타' AND h.phone_region <> h.expected
+"""
+
+HOSPITALS_WITHOUT_READINGS_SQL = """
+SELECT hpid, hpname, region, duty_eryn FROM er_hospitals h
+WHERE NOT EXISTS (SELECT 1 FROM er_realtime r WHERE r.hpid = h.hpid)
+"""
+
+DIRECTORY_QUALITY_REPORT_SQL = """
+WITH i AS (
+  SELECT hpid, list_filter([
+    CASE WHEN hpid = '' THEN 'empty_hpid' END,
+    CASE WHEN duty_addr = '' THEN 'empty_address' END,
+    CASE WHEN wgs84_lat IS NULL OR wgs84_lon IS NULL THEN 'missing_coordinates' END,
+    CASE WHEN wgs84_lat IS NOT NULL AND wgs84_lon IS NOT NULL AND (wgs84_lat < 33 OR wgs84_lat > 39
+              OR wgs84_lon < 124 OR wgs84_lon > 132) THEN 'outside_korea' END,
+    CASE WHEN duty_eryn IS DISTINCT FROM '1' THEN 'non_er' END,
+    CASE WHEN starts_with(duty_tel, '02') AND NOT starts_with(duty_addr, '서울') THEN 'seoul_phone_outside_seoul' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM er_hospitals)
+SELECT hpid, issues FROM i WHERE len(issues) > 0
+"""
+
+ORPHAN_READINGS_SQL = """
+WITH o AS (
+  SELECT hpid, count(*) AS readings, min(created_at) AS first_seen, max(created_at) AS last_seen
+  FROM er_realtime r WHERE NOT EXISTS (SELECT 1 FROM er_hospitals h WHERE h.hpid = r.hpid)
+  GROUP BY hpid)
+SELECT o.hpid, o.readings, o.first_seen, o.last_seen,
+  coalesce(EXISTS (SELECT 1 FROM er_hospitals h WHERE h.hpid = trim(o.hpid, ' ')), FALSE) AND o.hpid IS NOT NULL AS trimmed_match
+FROM o
+"""
+
+CONFORM_TABLE_SQL = """
+WITH r AS (
+  SELECT CAST(id AS VARCHAR) AS row_id, c.name AS column_name, c.v AS v, c.lim AS max_length
+  FROM er_realtime, (SELECT UNNEST([
+     {'name': 'hpid', 'v': hpid, 'lim': 20}, {'name': 'hpname', 'v': hpname, 'lim': 100},
+     {'name': 'hvctayn', 'v': hvctayn, 'lim': 10}, {'name': 'hvmriayn', 'v': hvmriayn, 'lim': 10},
+     {'name': 'hvangioayn', 'v': hvangioayn, 'lim': 10}, {'name': 'hvventiayn', 'v': hvventiayn, 'lim': 10},
+     {'name': 'data_type', 'v': data_type, 'lim': 20}, {'name': 'duty_tel', 'v': duty_tel, 'lim': 20},
+     {'name': 'region', 'v': region, 'lim': 20}]) AS c)),
+h AS (
+  SELECT hpid AS row_id, c.name AS column_name, c.v AS v, c.lim AS max_length
+  FROM er_hospitals, (SELECT UNNEST([
+     {'name': 'hpid', 'v': hpid, 'lim': 20}, {'name': 'hpname', 'v': hpname, 'lim': 100},
+     {'name': 'duty_addr', 'v': duty_addr, 'lim': 200}, {'name': 'duty_tel', 'v': duty_tel, 'lim': 20},
+     {'name': 'duty_eryn', 'v': duty_eryn, 'lim': 10}, {'name': 'mk_stroke', 'v': mk_stroke, 'lim': 10},
+     {'name': 'mk_cardiac', 'v': mk_cardiac, 'lim': 10}, {'name': 'mk_trauma', 'v': mk_trauma, 'lim': 10},
+     {'name': 'mk_pediatric', 'v': mk_pediatric, 'lim': 10}, {'name': 'region', 'v': region, 'lim': 50}]) AS c))
+SELECT 'er_realtime' AS table_name, row_id, column_name, CAST(length(v) AS INTEGER) AS length, max_length
+FROM r WHERE length(v) > max_length
+UNION ALL
+SELECT 'er_hospitals', row_id, column_name, CAST(length(v) AS INTEGER), max_length
+FROM h WHERE length(v) > max_length
+"""

@@ -121,3 +121,41 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
 def with_stat_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("stat_hour", floor_hour(F.col("created_at")))
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+JOIN_HOSPITALS_SQL = """
+SELECT r.id, r.hpid, r.hvec, r.created_at, h.region, h.duty_eryn
+FROM er_realtime r JOIN er_hospitals h ON r.hpid = h.hpid
+"""
+
+CLASSIFY_STATUS_SQL = """
+SELECT id, hvec, CASE WHEN hvec >= 10 THEN 'available' WHEN hvec >= 0 THEN 'near' WHEN hvec < 0 THEN 'saturated' END AS status
+FROM er_realtime
+"""
+
+LATEST_STATUS_SQL = """
+SELECT hpid, id, created_at, hvec,
+  CASE WHEN hvec >= 10 THEN 'available' WHEN hvec >= 0 THEN 'near' WHEN hvec < 0 THEN 'saturated' END AS status,
+  region
+FROM (SELECT *, row_number() OVER (PARTITION BY hpid ORDER BY created_at DESC, id DESC) AS rn
+      FROM er_realtime WHERE hpid IS NOT NULL)
+WHERE rn = 1
+"""
+
+_REPLAY_ORIGIN_SQL = """
+SELECT *, min(id) OVER (
+  PARTITION BY hpid, hpname, hvec, hvoc, hvgc, hvctayn, hvmriayn, hvangioayn, hvventiayn,
+               notice_msg, data_type, duty_tel, region
+  ORDER BY created_at RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS origin
+FROM er_realtime
+"""
+
+REPLAYED_BATCHES_SQL = f"""
+SELECT id, origin AS original_id, created_at FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin < id
+"""
+
+DEDUPE_READINGS_SQL = f"""
+SELECT id, hpid, hvec, created_at, region FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin >= id
+"""

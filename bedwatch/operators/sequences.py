@@ -151,3 +151,47 @@ def saturation_episodes(readings: DataFrame) -> DataFrame:
         F.col("readings").cast("int").alias("readings"),
         "min_hvec",
     )
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+FEED_GAPS_SQL = """
+SELECT hpid, prev_id AS before_id, id AS after_id, prev_at AS gap_start, created_at AS gap_end,
+       (epoch_us(created_at) - epoch_us(prev_at)) / 60000000.0 AS gap_minutes
+FROM (SELECT hpid, id, created_at,
+             lag(id) OVER w AS prev_id, lag(created_at) OVER w AS prev_at
+      FROM er_realtime WHERE hpid IS NOT NULL
+      WINDOW w AS (PARTITION BY hpid ORDER BY created_at, id))
+WHERE prev_id IS NOT NULL AND epoch_us(created_at) - epoch_us(prev_at) > 15 * 60000000
+"""
+
+HVEC_DROPS_SQL = """
+SELECT hpid, id, created_at, prev_hvec, hvec
+FROM (SELECT hpid, id, created_at, hvec, lag(hvec) OVER (PARTITION BY hpid ORDER BY created_at, id) AS prev_hvec
+      FROM er_realtime WHERE hpid IS NOT NULL AND hvec IS NOT NULL)
+WHERE prev_hvec - hvec >= 10
+"""
+
+NOTICE_CHANGES_SQL = """
+SELECT hpid, id, created_at, old_notice, notice_msg AS new_notice
+FROM (SELECT hpid, id, created_at, notice_msg,
+             lag(notice_msg) OVER w AS old_notice, row_number() OVER w AS rn
+      FROM er_realtime WHERE hpid IS NOT NULL
+      WINDOW w AS (PARTITION BY hpid ORDER BY created_at, id))
+WHERE rn > 1 AND old_notice IS DISTINCT FROM notice_msg
+"""
+
+SATURATION_EPISODES_SQL = """
+WITH s AS (
+  SELECT hpid, id, created_at, hvec,
+         CASE WHEN hvec < 0 AND coalesce(lag(hvec) OVER w >= 0, TRUE) THEN 1 ELSE 0 END AS is_start
+  FROM er_realtime WHERE hpid IS NOT NULL AND hvec IS NOT NULL
+  WINDOW w AS (PARTITION BY hpid ORDER BY created_at, id)),
+e AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY hpid ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS ep
+  FROM s)
+SELECT hpid, arg_min(id, (created_at, id)) AS start_id, arg_max(id, (created_at, id)) AS end_id,
+       min(created_at) AS started_at, max(created_at) AS ended_at,
+       CAST(count(*) AS INTEGER) AS readings, min(hvec) AS min_hvec
+FROM e WHERE hvec < 0 GROUP BY hpid, ep
+"""

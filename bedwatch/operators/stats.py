@@ -141,3 +141,119 @@ def hospital_daily_summary(readings: DataFrame) -> DataFrame:
         rounded_ratio(F.col("sum_hvec"), F.col("n_hvec"), 2).cast("decimal(5,2)").alias("avg_hvec"),
         "saturated",
     )
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+# Rounding is done on integers: sign(a) * ((|a| * 2 * 10^p + n) // (2 * n)), then scaled down.
+
+HOURLY_REGION_STATS_SQL = """
+WITH g AS (
+  SELECT date_trunc('hour', r.created_at) AS stat_hour, h.region,
+         sum(r.hvec) AS s, count(r.hvec) AS n, count(*) FILTER (WHERE r.hvec <= 0) AS z, count(*) AS t
+  FROM er_realtime r JOIN er_hospitals h ON r.hpid = h.hpid
+  GROUP BY 1, 2)
+SELECT stat_hour, region,
+  CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(s) * 200 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS avg_beds,
+  CAST(z AS INTEGER) AS zero_count, CAST(t AS INTEGER) AS total_hospitals,
+  CAST(CAST((z * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS saturation_pct
+FROM g
+"""
+
+HOURLY_PHONE_REGION_STATS_SQL = """
+WITH g AS (
+  SELECT date_trunc('hour', created_at) AS stat_hour, region,
+         sum(hvec) AS s, count(hvec) AS n, count(*) FILTER (WHERE hvec <= 0) AS z, count(*) AS t
+  FROM er_realtime GROUP BY 1, 2)
+SELECT stat_hour, region,
+  CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(s) * 200 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS avg_beds,
+  CAST(z AS INTEGER) AS zero_count, CAST(t AS INTEGER) AS total_hospitals,
+  CAST(CAST((z * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS saturation_pct
+FROM g
+"""
+
+DAILY_REGION_STATS_SQL = """
+WITH g AS (
+  SELECT CAST(r.created_at AS DATE) AS stat_date, h.region,
+         sum(r.hvec) AS s, count(r.hvec) AS n, count(*) FILTER (WHERE r.hvec <= 0) AS z, count(*) AS t,
+         count(DISTINCT r.hpid) AS hosp
+  FROM er_realtime r JOIN er_hospitals h ON r.hpid = h.hpid
+  GROUP BY 1, 2)
+SELECT stat_date, region,
+  CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(s) * 200 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS avg_beds,
+  CAST(z AS INTEGER) AS zero_count, CAST(t AS INTEGER) AS total_hospitals,
+  CAST(CAST((z * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS saturation_pct,
+  CAST(hosp AS INTEGER) AS hospitals
+FROM g
+"""
+
+EQUIPMENT_AVAILABILITY_SQL = """
+WITH g AS (
+  SELECT date_trunc('hour', created_at) AS stat_hour, region, count(*) AS t,
+         count(*) FILTER (WHERE hvctayn = 'Y') AS ct, count(*) FILTER (WHERE hvmriayn = 'Y') AS mri,
+         count(*) FILTER (WHERE hvangioayn = 'Y') AS angio, count(*) FILTER (WHERE hvventiayn = 'Y') AS vent
+  FROM er_realtime GROUP BY 1, 2)
+SELECT stat_hour, region, t AS readings,
+  CAST(CAST((ct * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS ct_pct,
+  CAST(CAST((mri * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS mri_pct,
+  CAST(CAST((angio * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS angio_pct,
+  CAST(CAST((vent * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS vent_pct
+FROM g
+"""
+
+REGION_HOUR_HEATMAP_SQL = """
+WITH g AS (
+  SELECT region, CAST(hour(created_at) AS INTEGER) AS hour_of_day, count(*) AS t,
+         count(*) FILTER (WHERE hvec <= 0) AS z
+  FROM er_realtime GROUP BY 1, 2)
+SELECT region, hour_of_day, t AS readings,
+  CAST(CAST((z * 20000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS saturation_pct
+FROM g
+"""
+
+REGION_SATURATION_SQL = """
+WITH g AS (
+  SELECT region, count(*) AS t, count(*) FILTER (WHERE hvec <= 0) AS z, count(DISTINCT hpid) AS hosp
+  FROM er_realtime GROUP BY 1)
+SELECT region, t AS readings, z AS saturated,
+  CAST(CAST((z * 20000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS saturation_pct,
+  hosp AS hospitals
+FROM g
+"""
+
+SEOUL_DISTRICT_SATURATION_SQL = """
+WITH d AS (
+  SELECT hpid, list_filter(string_split(duty_addr, ' '), lambda w: w LIKE '%구' AND length(w) >= 2)[1] AS district
+  FROM er_hospitals WHERE region = '서울'),
+g AS (
+  SELECT d.district, count(*) AS t, count(*) FILTER (WHERE r.hvec <= 0) AS z, count(DISTINCT r.hpid) AS hosp
+  FROM er_realtime r JOIN d ON r.hpid = d.hpid WHERE d.district IS NOT NULL GROUP BY 1)
+SELECT district, t AS readings, z AS saturated,
+  CAST(CAST((z * 20000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS saturation_pct,
+  hosp AS hospitals
+FROM g
+"""
+
+POLL_COMPLETENESS_SQL = """
+WITH er AS (SELECT DISTINCT hpid FROM er_hospitals WHERE duty_eryn = '1'),
+e AS (SELECT count(*) AS expected FROM er),
+hours AS (SELECT DISTINCT date_trunc('hour', created_at) AS stat_hour FROM er_realtime),
+rep AS (
+  SELECT date_trunc('hour', r.created_at) AS stat_hour, count(DISTINCT r.hpid) AS reporting
+  FROM er_realtime r JOIN er ON r.hpid = er.hpid GROUP BY 1)
+SELECT h.stat_hour, coalesce(rep.reporting, 0) AS reporting, e.expected,
+  CAST(CASE WHEN e.expected > 0 THEN
+    CAST((coalesce(rep.reporting, 0) * 20000 + e.expected) // (2 * e.expected) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS coverage_pct
+FROM hours h CROSS JOIN e LEFT JOIN rep ON h.stat_hour = rep.stat_hour
+"""
+
+HOSPITAL_DAILY_SUMMARY_SQL = """
+WITH g AS (
+  SELECT hpid, CAST(created_at AS DATE) AS stat_date, count(*) AS readings,
+         count(*) FILTER (WHERE hvec IS NULL) AS null_readings, min(hvec) AS min_hvec, max(hvec) AS max_hvec,
+         sum(hvec) AS s, count(hvec) AS n, count(*) FILTER (WHERE hvec <= 0) AS saturated
+  FROM er_realtime WHERE hpid IS NOT NULL GROUP BY 1, 2)
+SELECT hpid, stat_date, readings, null_readings, min_hvec, max_hvec,
+  CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(s) * 200 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS avg_hvec,
+  saturated
+FROM g
+"""
