@@ -364,6 +364,10 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------------------------
 
+def _topic_stream(spark: SparkSession, t: Landed) -> DataFrame:
+    return ingest.file_topic_stream(spark, t.path(TOPIC_RECORDS), partitions=spark.sparkContext.defaultParallelism)
+
+
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
     root = storage.new_work_dir(spark, purpose)
     return f"{root}/output", f"{root}/checkpoint"
@@ -373,7 +377,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest stream over the topic from its earliest record and return the fact it appended."""
     t = Landed(spark, folder)
     fact, ckpt = _stream_dirs(spark, "stream_ingest")
-    rows = ingest.ingest_rows(ingest.file_topic_stream(spark, t.path(TOPIC_RECORDS)))
+    rows = ingest.ingest_rows(_topic_stream(spark, t))
     ingest.start_ingest(rows, fact, ckpt, available_now=True).awaitTermination()
     return ingest.read_fact(spark, fact)
 
@@ -383,7 +387,7 @@ def stream_resume(spark: SparkSession, folder: str, restarts: int = 2) -> DataFr
     t = Landed(spark, folder)
     fact, ckpt = _stream_dirs(spark, "stream_resume")
     for _ in range(restarts):
-        rows = ingest.ingest_rows(ingest.file_topic_stream(spark, t.path(TOPIC_RECORDS)))
+        rows = ingest.ingest_rows(_topic_stream(spark, t))
         ingest.start_ingest(rows, fact, ckpt, available_now=True).awaitTermination()
     return ingest.read_fact(spark, fact)
 
@@ -391,7 +395,7 @@ def stream_resume(spark: SparkSession, folder: str, restarts: int = 2) -> DataFr
 def _run_changelog(spark: SparkSession, folder: str, purpose: str, build) -> str:
     t = Landed(spark, folder)
     log, ckpt = _stream_dirs(spark, purpose)
-    updates = build(ingest.file_topic_stream(spark, t.path(TOPIC_RECORDS)))
+    updates = build(_topic_stream(spark, t))
     stateful.start_changelog(updates, log, ckpt, available_now=True).awaitTermination()
     return log
 
@@ -420,6 +424,6 @@ def stream_saturation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Append alert-relevant records exactly once from the stream, then derive the alerts in order."""
     t = Landed(spark, folder)
     history, ckpt = _stream_dirs(spark, "stream_saturation_alerts")
-    rows = stateful.alert_history_rows(ingest.file_topic_stream(spark, t.path(TOPIC_RECORDS)))
+    rows = stateful.alert_history_rows(_topic_stream(spark, t))
     ingest.start_ingest(rows, history, ckpt, available_now=True).awaitTermination()
     return stateful.saturation_alerts(spark.read.parquet(history).select(*stateful.ALERT_HISTORY_COLUMNS))

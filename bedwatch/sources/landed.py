@@ -30,6 +30,17 @@ HOSPITAL_COLUMNS = (
 )
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Parsing XML and JSON is CPU-bound and a landed file with one row group is
+    read by one task. Large inputs already have many splits and are returned
+    unchanged, so no shuffle is added where the scan is parallel by itself.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -55,10 +66,12 @@ class Landed:
         return self.table(HOSPITALS)
 
     def responses(self) -> DataFrame:
-        return self.table(API_RESPONSES)
+        """Landed responses, spread over the cluster for parsing."""
+        return spread(self.table(API_RESPONSES))
 
     def topic(self) -> DataFrame:
-        return self.table(TOPIC_RECORDS)
+        """Topic records, spread over the cluster for decoding."""
+        return spread(self.table(TOPIC_RECORDS))
 
     def runs(self) -> DataFrame:
         return self.table(ROLLUP_RUNS)

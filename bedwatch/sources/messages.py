@@ -57,48 +57,76 @@ def _parsed(value: Column) -> Column:
     return F.when(is_object, F.try_parse_json(text))
 
 
-def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+_AS_VARIANTS = "struct<" + ",".join(f"`{f}`:variant" for f in MESSAGE_FIELDS) + ">"
 
 
-def _field(v: Column, field: str) -> Column:
-    t = _json_type(v, field)
+def _json_type(fields: Column, field: str) -> Column:
+    """JSON type name of one field (``STRING``, ``BIGINT``, ``VOID`` for null, ...); NULL if absent."""
+    return F.schema_of_variant(fields[field])
+
+
+def _field(fields: Column, field: str) -> Column:
+    t = _json_type(fields, field)
     if field in COUNT_FIELDS:
-        return F.when(t == "BIGINT", F.try_variant_get(v, f"$.{field}", "int"))
-    return F.when(t == "STRING", F.variant_get(v, f"$.{field}", "string"))
+        return F.when(t == "BIGINT", F.try_variant_get(fields[field], "$", "int"))
+    return F.when(t == "STRING", F.variant_get(fields[field], "$", "string"))
 
 
-def decode(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Record bytes to the 13 message fields; columns in ``keep`` are carried along."""
-    v = F.col("_v")
-    return records.withColumn("_v", _parsed(F.col("value"))).select(
-        *keep, *[_field(v, f).alias(f) for f in MESSAGE_FIELDS]
-    )
+def _once(value: Column, build) -> Column:
+    """``build(fields)`` over the record's fields (a struct of variants), parsed once.
 
+    The parse sits inside a one-element ``transform``, so when the optimizer
+    copies this expression (into a pushed-down filter, say) the document is
+    still parsed once per copy rather than once per field.
+    """
+    fields = F.try_variant_get(_parsed(value), "$", _AS_VARIANTS)
+    return F.element_at(F.transform(F.array(fields), build), 1)
 
-def rejects(records: DataFrame) -> DataFrame:
-    """Records that fail decoding, with the reason, as a side output beside the fact.
 
-    ``malformed_json``: not valid UTF-8 text of a JSON object (NULL value included).
-    ``type_mismatch``: a known field present with the wrong JSON type; null is fine.
+def _fields(fields: Column) -> Column:
+    return F.struct(*[_field(fields, f).alias(f) for f in MESSAGE_FIELDS])
+
+
+def _fields_with_time(fields: Column) -> Column:
+    created = _field(fields, "created_at")
+    return F.struct(*[_field(fields, f).alias(f) for f in MESSAGE_FIELDS], parse_local_iso(created).alias("payload_time"))
+
+
+def decode(records: DataFrame, keep=("partition", "offset"), payload_time: bool = False) -> DataFrame:
+    """Record bytes to the 13 message fields; columns in ``keep`` are carried along.
+
+    With ``payload_time`` the payload's ``created_at`` is also read as a local
+    wall-clock timestamp (``payload_time``), NULL when missing or unreadable.
     """
-    v = F.col("_v")
+    build = _fields_with_time if payload_time else _fields
+    return records.select(*keep, _once(F.col("value"), build).alias("_m")).select(*keep, "_m.*")
+
+
+def _reason(fields: Column) -> Column:
     mismatches = []
     for f in MESSAGE_FIELDS:
-        t = _json_type(v, f)
+        t = _json_type(fields, f)
         if f in COUNT_FIELDS:
-            bad = (t != "VOID") & ((t != "BIGINT") | F.try_variant_get(v, f"$.{f}", "int").isNull())
+            bad = (t != "VOID") & ((t != "BIGINT") | F.try_variant_get(fields[f], "$", "int").isNull())
         else:
             bad = (t != "VOID") & (t != "STRING")
         mismatches.append(F.coalesce(bad, F.lit(False)))
     any_mismatch = mismatches[0]
     for m in mismatches[1:]:
         any_mismatch = any_mismatch | m
-    reason = F.when(v.isNull(), "malformed_json").when(any_mismatch, "type_mismatch")
+    return F.when(fields.isNull(), "malformed_json").when(any_mismatch, "type_mismatch")
+
+
+def rejects(records: DataFrame) -> DataFrame:
+    """Records that fail decoding, with the reason, as a side output beside the fact.
+
+    ``malformed_json``: not valid UTF-8 text of a JSON object (NULL value included).
+    ``type_mismatch``: a known field present with the wrong JSON type; null is fine.
+    """
     return (
-        records.withColumn("_v", _parsed(F.col("value")))
-        .select("partition", "offset", "timestamp", reason.alias("reason"), value_text().alias("value"))
+        records.select("partition", "offset", "timestamp", _once(F.col("value"), _reason).alias("reason"), "value")
         .filter(F.col("reason").isNotNull())
+        .select("partition", "offset", "timestamp", "reason", value_text().alias("value"))
     )
 
 

@@ -37,7 +37,9 @@ def to_readings(decoded: DataFrame, created_at: Column) -> DataFrame:
 TRIGGER_SECONDS = 30
 
 
-def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_topic_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, partitions: int | None = None
+) -> DataFrame:
     """Topic records landed as Parquet (same columns as a Kafka source), read as a stream.
 
     ``path`` is a folder of Parquet files, or one Parquet file; a file stream
@@ -51,8 +53,11 @@ def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     parent, _, name = clean.rpartition("/")
     files = spark.read.schema(TOPIC_SCHEMA).parquet(clean).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return reader.option("pathGlobFilter", name).parquet(parent or "/")
-    return reader.parquet(clean)
+        stream = reader.option("pathGlobFilter", name).parquet(parent or "/")
+    else:
+        stream = reader.parquet(clean)
+    # Decoding is CPU-bound; spread each micro-batch when its files are few and large.
+    return stream.repartition(partitions) if partitions else stream
 
 
 def kafka_topic_stream(
@@ -65,6 +70,8 @@ def kafka_topic_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        # Split offset ranges so that decoding uses every core, without a shuffle.
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

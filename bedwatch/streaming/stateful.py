@@ -20,17 +20,20 @@ from bedwatch.functions.regions import phone_region
 from bedwatch.functions.status import bed_status
 from bedwatch.functions.time import LOCAL_TZ, floor_hour, local_to_instant_micros
 from bedwatch.operators.sequences import with_previous
-from bedwatch.sources.messages import decode, value_text, with_payload_time
+from bedwatch.sources.messages import decode, value_text
 from bedwatch.streaming.ingest import TRIGGER_SECONDS, _batch_path
 
 _SEQ = "_batch"
 
 
 def timed_records(records: DataFrame) -> DataFrame:
-    """Decoded records with a readable payload time and a hospital key."""
-    decoded = decode(records, keep=("partition", "offset", "timestamp"))
-    timed = with_payload_time(decoded)
-    return timed.filter(F.col("hpid").isNotNull() & F.col("payload_time").isNotNull())
+    """Decoded records with their payload time; records without a hospital key or a
+    readable payload time are kept here and dropped by the keys below."""
+    return decode(records, keep=("partition", "offset", "timestamp"), payload_time=True)
+
+
+def _usable() -> F.Column:
+    return F.col("hpid").isNotNull() & F.col("payload_time").isNotNull()
 
 
 def start_changelog(
@@ -67,26 +70,31 @@ HOURLY_KEYS = ["stat_hour", "region"]
 
 
 def hourly_region_updates(records: DataFrame) -> DataFrame:
+    """Partial sums per payload hour and phone region. Unusable records fall into the
+    NULL hour, which the result drops; no filter sits below the decoding."""
     rows = timed_records(records).select(
-        floor_hour("payload_time").alias("stat_hour"), phone_region("duty_tel").alias("region"), "hvec"
+        F.when(_usable(), floor_hour("payload_time")).alias("stat_hour"), phone_region("duty_tel").alias("region"), "hvec"
     )
     return rows.groupBy(*HOURLY_KEYS).agg(*saturation_aggs("hvec"))
 
 
 def hourly_region_result(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_changelog(spark, log_path, HOURLY_KEYS).select(*HOURLY_KEYS, *saturation_columns())
+    latest = read_changelog(spark, log_path, HOURLY_KEYS).filter(F.col("stat_hour").isNotNull())
+    return latest.select(*HOURLY_KEYS, *saturation_columns())
 
 
 # --- latest status per hospital -------------------------------------------------------------
 
 def latest_status_updates(records: DataFrame) -> DataFrame:
+    """Latest record per hospital by payload time; records without a readable time
+    have no ordering value and are skipped by ``max_by``."""
     rows = timed_records(records)
-    order = F.struct("payload_time", "timestamp", "partition", "offset")
+    order = F.when(F.col("payload_time").isNotNull(), F.struct("payload_time", "timestamp", "partition", "offset"))
     return rows.groupBy("hpid").agg(F.max_by(F.struct("payload_time", "hvec"), order).alias("s"))
 
 
 def latest_status_result(spark: SparkSession, log_path: str) -> DataFrame:
-    latest = read_changelog(spark, log_path, ["hpid"])
+    latest = read_changelog(spark, log_path, ["hpid"]).filter(F.col("hpid").isNotNull() & F.col("s").isNotNull())
     return latest.select(
         "hpid", F.col("s.payload_time").alias("created_at"), F.col("s.hvec").alias("hvec"),
         bed_status(F.col("s.hvec")).alias("status"),
@@ -98,7 +106,7 @@ def latest_status_result(spark: SparkSession, log_path: str) -> DataFrame:
 def ingest_lag_updates(records: DataFrame, late_seconds: int = 60, tz: str = LOCAL_TZ) -> DataFrame:
     rows = timed_records(records)
     lag_us = F.unix_micros(F.col("timestamp")) - local_to_instant_micros(F.col("payload_time"), tz)
-    rows = rows.select(floor_hour("payload_time").alias("stat_hour"), lag_us.alias("lag_us"))
+    rows = rows.select(F.when(_usable(), floor_hour("payload_time")).alias("stat_hour"), lag_us.alias("lag_us"))
     return rows.groupBy("stat_hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lag_us") > late_seconds * 1_000_000).alias("late_records"),
@@ -107,7 +115,7 @@ def ingest_lag_updates(records: DataFrame, late_seconds: int = 60, tz: str = LOC
 
 
 def ingest_lag_result(spark: SparkSession, log_path: str) -> DataFrame:
-    latest = read_changelog(spark, log_path, ["stat_hour"])
+    latest = read_changelog(spark, log_path, ["stat_hour"]).filter(F.col("stat_hour").isNotNull())
     return latest.select(
         "stat_hour", "records", "late_records", (F.col("max_lag_us") / F.lit(1_000_000.0)).alias("max_lag_seconds")
     )
@@ -136,7 +144,7 @@ ALERT_HISTORY_COLUMNS = ("hpid", "payload_time", "timestamp", "partition", "offs
 
 def alert_history_rows(records: DataFrame) -> DataFrame:
     """Records an alert can depend on: keyed, timed and with a known bed count."""
-    return timed_records(records).filter(F.col("hvec").isNotNull()).select(*ALERT_HISTORY_COLUMNS)
+    return timed_records(records).filter(_usable() & F.col("hvec").isNotNull()).select(*ALERT_HISTORY_COLUMNS)
 
 
 def saturation_alerts(history: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def test_stream_hourly_region_stats_equals_batch(spark, sf0001):
 def test_stream_latest_status_equals_batch(spark, sf0001):
     streamed = ds.stream_latest_status(spark, sf0001)
     topic = spark.read.parquet(os.path.join(sf0001, "er_messages.parquet"))
-    timed = stateful.timed_records(topic)
+    timed = stateful.timed_records(topic).filter(F.col("hpid").isNotNull() & F.col("payload_time").isNotNull())
     latest = timed.groupBy("hpid").agg(
         F.max_by(F.struct("payload_time", "hvec"), F.struct("payload_time", "timestamp", "partition", "offset")).alias("s")
     ).select("hpid", F.col("s.payload_time").alias("created_at"), F.col("s.hvec").alias("hvec"), bed_status("s.hvec").alias("status"))
@@ -99,7 +99,7 @@ def test_stream_latest_status_equals_batch(spark, sf0001):
 def test_stream_ingest_lag_equals_batch(spark, sf0001):
     streamed = ds.stream_ingest_lag(spark, sf0001)
     topic = spark.read.parquet(os.path.join(sf0001, "er_messages.parquet"))
-    timed = stateful.timed_records(topic)
+    timed = stateful.timed_records(topic).filter(F.col("hpid").isNotNull() & F.col("payload_time").isNotNull())
     lag = F.unix_micros("timestamp") - local_to_instant_micros(F.col("payload_time"))
     expected = timed.groupBy(floor_hour("payload_time").alias("stat_hour")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(lag > 60_000_000).alias("late_records"),
