@@ -425,5 +425,5 @@ def stream_saturation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
     history, ckpt = _stream_dirs(spark, "stream_saturation_alerts")
     rows = stateful.alert_history_rows(_topic_stream(spark, t))
-    ingest.start_ingest(rows, history, ckpt, available_now=True).awaitTermination()
+    ingest.start_ingest(rows, history, ckpt, available_now=True, limits=None).awaitTermination()
     return stateful.saturation_alerts(spark.read.parquet(history).select(*stateful.ALERT_HISTORY_COLUMNS))

@@ -29,6 +29,17 @@ def rounded_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(d > 0, (signed / F.lit(scale)).cast(f"decimal(38,{places})"))
 
 
+# Largest magnitude a NUMERIC(5,2) column holds.
+DECIMAL_5_2_MAX = 999.99
+
+
+def to_decimal_5_2(value: Column, what: str) -> Column:
+    """``value`` as ``DECIMAL(5,2)``; a value that does not fit fails the job, naming ``what``,
+    whatever the session's ANSI setting (a silent NULL or truncation is never written)."""
+    msg = F.concat(F.lit(f"{what} does not fit NUMERIC(5,2): "), value.cast("string"))
+    return F.when(F.abs(value) > DECIMAL_5_2_MAX, F.raise_error(msg)).otherwise(value).cast("decimal(5,2)")
+
+
 def saturation_aggs(hvec: Column | str = "hvec") -> list[Column]:
     """Partial sums behind the saturation measures; they add up across groups and batches."""
     h = F.col(hvec) if isinstance(hvec, str) else hvec
@@ -46,11 +57,11 @@ def saturation_columns() -> list[Column]:
     ``avg_beds`` is the mean of non-NULL free beds to 2 places (NULL if none);
     ``zero_count`` counts readings with 0 or fewer free beds; ``total_hospitals``
     counts all readings; ``saturation_pct`` is their ratio in percent to 1 place.
-    A value that does not fit ``DECIMAL(5,2)`` fails under ANSI mode.
+    A value that does not fit ``DECIMAL(5,2)`` fails the job.
     """
     return [
-        rounded_ratio(F.col("sum_hvec"), F.col("n_hvec"), 2).cast("decimal(5,2)").alias("avg_beds"),
+        to_decimal_5_2(rounded_ratio(F.col("sum_hvec"), F.col("n_hvec"), 2), "avg_beds").alias("avg_beds"),
         F.col("n_zero").cast("int").alias("zero_count"),
         F.col("n_rows").cast("int").alias("total_hospitals"),
-        rounded_ratio(F.col("n_zero") * 100, F.col("n_rows"), 1).cast("decimal(5,2)").alias("saturation_pct"),
+        to_decimal_5_2(rounded_ratio(F.col("n_zero") * 100, F.col("n_rows"), 1), "saturation_pct").alias("saturation_pct"),
     ]

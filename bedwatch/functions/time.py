@@ -60,6 +60,22 @@ def floor_hour(ntz: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def iso_text(ntz: Column | str) -> Column:
+    """Wall-clock value as ISO-8601 text with microseconds, built from its own fields."""
+    c = _col(ntz)
+    micros = F.pmod(local_micros(c), F.lit(1_000_000))
+    return F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d.%06d",
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), micros,
+    )
+
+
+def hour_key(ntz: Column | str) -> Column:
+    """``yyyyMMddHH`` of a wall-clock value, for hourly partitions."""
+    c = _col(ntz)
+    return F.format_string("%04d%02d%02d%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c))
+
+
 def parse_local_iso(text: Column | str) -> Column:
     """ISO-8601 local date-time text (fraction optional) to ``TIMESTAMP_NTZ``; NULL when unreadable."""
     t = _col(text)

@@ -14,16 +14,7 @@ from bedwatch.functions.regions import (
     province_region,
 )
 from bedwatch.operators.dimension import bounded_broadcast
-
-# Declared column lengths, in characters, of the reading fact and the directory.
-READING_LIMITS = {
-    "hpid": 20, "hpname": 100, "hvctayn": 10, "hvmriayn": 10, "hvangioayn": 10, "hvventiayn": 10,
-    "data_type": 20, "duty_tel": 20, "region": 20,
-}
-HOSPITAL_LIMITS = {
-    "hpid": 20, "hpname": 100, "duty_addr": 200, "duty_tel": 20, "duty_eryn": 10,
-    "mk_stroke": 10, "mk_cardiac": 10, "mk_trauma": 10, "mk_pediatric": 10, "region": 50,
-}
+from bedwatch.sources.conform import HOSPITAL_LIMITS, READING_LIMITS, length_violations
 
 # Bounding box of South Korea used to flag misplaced coordinates (inclusive).
 KOREA_LAT = (33, 39)
@@ -110,19 +101,6 @@ def orphan_readings(readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
-def length_violations(df: DataFrame, table_name: str, row_id: Column, limits: dict[str, int]) -> DataFrame:
-    """One row per (row, column) whose non-NULL text is longer than its declared limit."""
-    checks = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.length(F.col(c)).cast("int").alias("length"), F.lit(n).alias("max_length"))
-        for c, n in limits.items()
-    ])
-    return (
-        df.select(row_id.cast("string").alias("row_id"), F.explode(checks).alias("v"))
-        .filter(F.col("v.length") > F.col("v.max_length"))
-        .select(F.lit(table_name).alias("table_name"), "row_id", "v.column_name", "v.length", "v.max_length")
-    )
-
-
 def conform_table(readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Every length violation in the reading fact and the directory; values are never truncated."""
     return length_violations(readings, "er_realtime", F.col("id"), READING_LIMITS).unionByName(
@@ -130,21 +108,6 @@ def conform_table(readings: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
-def enforce_limits(df: DataFrame, limits: dict[str, int], table_name: str) -> DataFrame:
-    """``df`` unchanged, except that evaluating a row longer than a limit fails the job,
-    naming the table, column and length. Used by writers before they write.
-    """
-    out = df
-    for c, n in limits.items():
-        if c not in df.columns:
-            continue
-        msg = F.concat(
-            F.lit(f"{table_name}.{c} exceeds {n} characters: length "), F.length(F.col(c)).cast("string")
-        )
-        out = out.withColumn(c, F.when(F.length(F.col(c)) > n, F.raise_error(msg).cast("string")).otherwise(F.col(c)))
-    return out
-
-
 # --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
 
 _PHONE_REGION_SQL = """CASE

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedwatch.functions.arith import rounded_ratio, saturation_aggs, saturation_columns
+from bedwatch.functions.arith import rounded_ratio, saturation_aggs, saturation_columns, to_decimal_5_2
 from bedwatch.functions.regions import SEOUL, district
 from bedwatch.functions.time import floor_hour
 from bedwatch.operators.dimension import bounded_broadcast
@@ -138,7 +138,7 @@ def hospital_daily_summary(readings: DataFrame) -> DataFrame:
     )
     return agg.select(
         "hpid", "stat_date", "readings", "null_readings", "min_hvec", "max_hvec",
-        rounded_ratio(F.col("sum_hvec"), F.col("n_hvec"), 2).cast("decimal(5,2)").alias("avg_hvec"),
+        to_decimal_5_2(rounded_ratio(F.col("sum_hvec"), F.col("n_hvec"), 2), "avg_hvec").alias("avg_hvec"),
         "saturated",
     )
 

@@ -20,36 +20,34 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedwatch.functions.time import LOCAL_TZ, floor_hour, instant_to_local, instant_to_local_hour
+from bedwatch.functions.time import LOCAL_TZ, floor_hour, hour_key, instant_to_local, instant_to_local_hour
 from bedwatch.operators.dimension import bounded_broadcast
 from bedwatch.operators.readings import filter_hour_range
 from bedwatch.operators.stats import hourly_region_stats
+from bedwatch.sources.conform import MART_LIMITS, enforce_limits
 from bedwatch.sources.storage import overwrite_partitions
 
 MART_COLUMNS = (
     "stat_hour", "region", "avg_beds", "zero_count", "total_hospitals", "saturation_pct", "created_at",
 )
 _PARTITION = "hour_key"
-# Largest value that fits the mart's NUMERIC(5,2) columns.
-_DECIMAL_5_2_MAX = 999.99
-
-
-def _checked(stats: DataFrame) -> DataFrame:
-    """Fail (never truncate) when a measure does not fit ``DECIMAL(5,2)``."""
-    too_big = (F.abs(F.col("avg_beds")) > _DECIMAL_5_2_MAX) | (F.abs(F.col("saturation_pct")) > _DECIMAL_5_2_MAX)
-    msg = F.concat(F.lit("er_hourly_status value overflows NUMERIC(5,2) at "), F.col("stat_hour").cast("string"))
-    return stats.withColumn("avg_beds", F.when(too_big, F.raise_error(msg).cast("decimal(5,2)")).otherwise(F.col("avg_beds")))
 
 
 def mart_rows(stats: DataFrame, written_at: F.Column | None = None, tz: str = LOCAL_TZ) -> DataFrame:
-    """Hourly statistics stamped with the local write time, in mart column order."""
+    """Hourly statistics stamped with the local write time, in mart column order.
+
+    The measures were produced by ``saturation_columns``, which fails the job
+    rather than truncate a value that does not fit ``NUMERIC(5,2)``.
+    """
     stamp = instant_to_local(F.current_timestamp(), tz) if written_at is None else written_at
-    return _checked(stats).withColumn("created_at", stamp).select(*MART_COLUMNS)
+    return stats.withColumn("created_at", stamp).select(*MART_COLUMNS)
 
 
 def write_mart(rows: DataFrame, mart_path: str) -> None:
     """Replace the mart's hours present in ``rows``; other hours stay."""
-    keyed = rows.withColumn(_PARTITION, F.date_format(F.col("stat_hour"), "yyyyMMddHH"))
+    keyed = enforce_limits(rows, MART_LIMITS, "er_hourly_status").withColumn(
+        _PARTITION, hour_key(F.col("stat_hour"))
+    )
     overwrite_partitions(keyed.repartition(_PARTITION), mart_path, [_PARTITION])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedwatch.functions.regions import phone_region
-from bedwatch.functions.time import parse_local_iso
+from bedwatch.functions.time import iso_text, parse_local_iso
 
 COUNT_FIELDS = ("hvec", "hvoc", "hvgc")
 TEXT_FIELDS = (
@@ -139,11 +139,6 @@ def with_payload_time(decoded: DataFrame, name: str = "payload_time") -> DataFra
     return decoded.withColumn(name, parse_local_iso(F.col("created_at")))
 
 
-def iso_text(ntz: Column) -> Column:
-    """Wall-clock value as ISO-8601 text with microseconds."""
-    return F.date_format(ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-
-
 def message_json(created_at: Column | None = None) -> Column:
     """UTF-8 JSON object of the 13 message fields; NULLs written, non-ASCII unescaped.
 

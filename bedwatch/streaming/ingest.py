@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bedwatch.functions.regions import phone_region
 from bedwatch.functions.time import LOCAL_TZ, instant_to_local
+from bedwatch.sources.conform import READING_LIMITS, enforce_limits
 from bedwatch.sources.messages import TOPIC_SCHEMA, decode
 
 FACT_COLUMNS = (
@@ -102,18 +103,25 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
+    limits: dict[str, int] | None = READING_LIMITS,
 ) -> StreamingQuery:
     """Append every non-empty micro-batch to the fact, exactly once.
 
     Each batch is written to its own folder with overwrite: a batch replayed
     after a failure (same checkpoint, same batch id) replaces its earlier,
-    possibly partial, output instead of adding to it. Empty batches are skipped.
+    possibly partial, output instead of adding to it. Empty batches are
+    skipped. Text longer than the fact's declared limits fails the batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            out = enforce_limits(batch, limits, "er_realtime") if limits else batch
+            out.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")

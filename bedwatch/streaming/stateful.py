@@ -43,8 +43,7 @@ def start_changelog(
     """Run an update-mode aggregation, writing each batch's changed groups to the change log."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # Written even when empty: checking first would run the stateful batch twice.
         batch.withColumn(_SEQ, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             _batch_path(log_path, checkpoint, batch_id)
         )
