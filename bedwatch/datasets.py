@@ -348,11 +348,19 @@ def directory_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the topic messages from landed responses, publish them to a file topic, return them."""
-    feed = live_feed.build_feed(Landed(spark, folder).responses())
-    path = storage.new_work_dir(spark, "live_feed")
-    feed.write.parquet(path)
-    return spark.read.parquet(path)
+    """Build the topic messages from landed responses and publish them; return what was published.
+
+    Without a broker at hand the topic is a folder laid out like topic records
+    (see :func:`bedwatch.plans.live_feed.publish_to_kafka` for the broker).
+    Rejected bed responses are written beside it with their reason.
+    """
+    responses_df = Landed(spark, folder).responses()
+    root = storage.new_work_dir(spark, "live_feed")
+    live_feed.build_feed(responses_df).write.parquet(f"{root}/messages")
+    published = spark.read.parquet(f"{root}/messages")
+    live_feed.publish_to_files(published, f"{root}/topic")
+    live_feed.rejected_polls(responses_df).write.parquet(f"{root}/rejected")
+    return published
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,12 @@ def _bucket(time_col: str, bucket_micros: int) -> Column:
     return F.floor(local_micros(F.col(time_col)) / F.lit(bucket_micros))
 
 
+def _carry_join(inside: DataFrame, keys: list[str], carried: DataFrame) -> DataFrame:
+    """Attach each bucket's carried value. ``inside`` is already partitioned by
+    (keys, bucket) from its window, so only the small per-bucket table moves."""
+    return inside.join(carried, [*keys, "_bucket"], "left")
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -36,19 +42,25 @@ def with_previous(
     in ``order_cols`` order (NULL for a key's first row).
 
     ``order_cols`` must start with ``time_col`` so that buckets follow the order.
+    One scan and one shuffle of the rows: the window gives each row its
+    predecessor inside its bucket and marks the bucket's last row; those last
+    rows (one per key and bucket) are shifted one bucket on and joined back
+    to the first row of the next non-empty bucket.
     """
     rec = F.struct(*[F.col(c) for c in carry_cols])
-    order = F.struct(*[F.col(c) for c in order_cols])
-    b = df.withColumn("_bucket", _bucket(time_col, bucket_micros))
-    inside = b.withColumn("prev", F.lag(rec).over(Window.partitionBy(key, "_bucket").orderBy(*order_cols)))
-    last_of_bucket = b.groupBy(key, "_bucket").agg(F.max_by(rec, order).alias("_last"))
-    carried = last_of_bucket.select(
-        key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry")
+    w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
+    inside = (
+        df.withColumn("_bucket", _bucket(time_col, bucket_micros))
+        .withColumn("prev", F.lag(rec).over(w))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    carried = inside.filter(F.col("_is_last")).select(
+        key, "_bucket", F.lag(rec).over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry")
     )
     return (
-        inside.join(carried, [key, "_bucket"], "left")
+        _carry_join(inside, [key], carried)
         .withColumn("prev", F.coalesce(F.col("prev"), F.col("_carry")))
-        .drop("_bucket", "_carry")
+        .drop("_bucket", "_carry", "_is_last")
     )
 
 
@@ -62,30 +74,25 @@ def with_last_marker(
     bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """Add ``name``: the last non-NULL ``marker`` at or before each row of the same ``key``
-    in ``order_cols`` order. ``key=None`` scans all rows as one sequence.
+    in ``order_cols`` order. ``key=None`` scans all rows as one sequence (its
+    per-bucket table then holds one row per bucket).
     """
     keys = [key] if key else []
-    order = F.struct(*[F.col(c) for c in order_cols])
-    b = df.withColumn("_bucket", _bucket(time_col, bucket_micros)).withColumn("_marker", marker)
-    upto = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    inside = b.withColumn("_in", F.last("_marker", ignorenulls=True).over(upto))
-    last_of_bucket = (
-        b.filter(F.col("_marker").isNotNull())
-        .groupBy(*keys, "_bucket")
-        .agg(F.max_by("_marker", order).alias("_last"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    inside = (
+        df.withColumn("_bucket", _bucket(time_col, bucket_micros))
+        .withColumn("_marker", marker)
+        .withColumn("_in", F.last("_marker", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     )
-    # Every bucket (with or without a marker of its own) carries the last marker of earlier buckets.
-    bucket_keys = b.select(*keys, "_bucket").distinct()
-    every_bucket = bucket_keys.join(last_of_bucket, [*keys, "_bucket"], "left").select(
-        *keys, "_bucket",
-        F.last("_last", ignorenulls=True)
-        .over(Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = inside.filter(F.col("_is_last")).select(
+        *keys, "_bucket", F.last("_in", ignorenulls=True).over(before).alias("_carry")
     )
     return (
-        inside.join(every_bucket, [*keys, "_bucket"], "left")
+        _carry_join(inside, keys, carried)
         .withColumn(name, F.coalesce(F.col("_in"), F.col("_carry")))
-        .drop("_bucket", "_marker", "_in", "_carry")
+        .drop("_bucket", "_marker", "_in", "_carry", "_is_last")
     )
 
 
@@ -128,25 +135,28 @@ def notice_changes(readings: DataFrame) -> DataFrame:
 
 
 def saturation_episodes(readings: DataFrame) -> DataFrame:
-    """Maximal runs of a hospital's consecutive known readings with negative free beds."""
+    """Maximal runs of a hospital's consecutive known readings with negative free beds.
+
+    A run is the set of negative readings after the same last non-negative
+    reading (or before any), so one ordered scan that carries "the last
+    non-negative reading so far" labels every run; an aggregation then
+    summarises each run.
+    """
     rows = readings.filter(F.col("hpid").isNotNull() & F.col("hvec").isNotNull()).select("hpid", "id", "created_at", "hvec")
-    p = with_previous(rows, "hpid", ["created_at", "id"], ["hvec"])
-    starts = F.when(
-        (F.col("hvec") < 0) & (F.col("prev").isNull() | (F.col("prev.hvec") >= 0)),
-        F.struct("created_at", "id"),
-    )
-    m = with_last_marker(p.withColumn("_start", starts).drop("prev"), "hpid", ["created_at", "id"], F.col("_start"), "episode")
-    negative = m.filter(F.col("hvec") < 0)
-    agg = negative.groupBy("hpid", "episode").agg(
+    calm = F.when(F.col("hvec") >= 0, F.struct("created_at", "id"))
+    labelled = with_last_marker(rows, "hpid", ["created_at", "id"], calm, "after")
+    negative = labelled.filter(F.col("hvec") < 0)
+    agg = negative.groupBy("hpid", "after").agg(
+        F.min(F.struct("created_at", "id")).alias("_start"),
         F.max(F.struct("created_at", "id")).alias("_end"),
         F.count(F.lit(1)).alias("readings"),
         F.min("hvec").alias("min_hvec"),
     )
     return agg.select(
         "hpid",
-        F.col("episode.id").alias("start_id"),
+        F.col("_start.id").alias("start_id"),
         F.col("_end.id").alias("end_id"),
-        F.col("episode.created_at").alias("started_at"),
+        F.col("_start.created_at").alias("started_at"),
         F.col("_end.created_at").alias("ended_at"),
         F.col("readings").cast("int").alias("readings"),
         "min_hvec",
