@@ -174,6 +174,11 @@ def capped_result(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.capped_result(hourly_region_stats(spark, folder), ["stat_hour", "region"])
 
 
+def current_region_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return dashboard.current_region_capacity(t.readings(), t.hospitals())
+
+
 def nearest_open_er(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
     return dashboard.nearest_open_er(t.readings(), t.hospitals())

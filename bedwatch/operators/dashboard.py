@@ -249,3 +249,35 @@ p AS (
 SELECT hpid, nearest_hpid, distance_km, nearest_hvec FROM (
   SELECT *, row_number() OVER (PARTITION BY hpid ORDER BY distance_km, nearest_hpid) AS rn FROM p) WHERE rn = 1
 """
+
+
+def current_region_capacity(readings: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Free ER beds right now per directory region.
+
+    Each hospital counts with its latest reading that has a known bed count
+    (greatest ``created_at``, ties by greatest ``id``), joined to the directory
+    on exact ``hpid``. Per region: reporting hospitals, the sum of their free
+    beds (negatives included), how many are saturated (< 0) or available
+    (>= 10), and the oldest of those latest readings, which shows staleness.
+    """
+    latest = latest_per_hospital(readings.select("id", "hpid", "hvec", "created_at"), require_hvec=True)
+    joined = latest.join(hospitals.select("hpid", "region"), "hpid")
+    return joined.groupBy("region").agg(
+        F.count(F.lit(1)).alias("hospitals"),
+        F.sum(F.col("hvec").cast("long")).alias("free_beds"),
+        F.count_if(F.col("hvec") < 0).alias("saturated"),
+        F.count_if(F.col("hvec") >= 10).alias("available"),
+        F.min("created_at").alias("oldest_reading"),
+    )
+
+
+CURRENT_REGION_CAPACITY_SQL = """
+WITH l AS (
+  SELECT hpid, hvec, created_at FROM (
+    SELECT hpid, hvec, created_at, row_number() OVER (PARTITION BY hpid ORDER BY created_at DESC, id DESC) AS rn
+    FROM er_realtime WHERE hpid IS NOT NULL AND hvec IS NOT NULL) WHERE rn = 1)
+SELECT h.region, count(*) AS hospitals, sum(l.hvec) AS free_beds,
+       count(*) FILTER (WHERE l.hvec < 0) AS saturated, count(*) FILTER (WHERE l.hvec >= 10) AS available,
+       min(l.created_at) AS oldest_reading
+FROM l JOIN er_hospitals h ON l.hpid = h.hpid GROUP BY h.region
+"""

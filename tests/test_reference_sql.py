@@ -40,6 +40,7 @@ CASES = {
     "hospital_map": (ds.hospital_map, dashboard.HOSPITAL_MAP_SQL),
     "capped_result": (ds.capped_result, dashboard.CAPPED_RESULT_SQL),
     "nearest_open_er": (ds.nearest_open_er, dashboard.NEAREST_OPEN_ER_SQL),
+    "current_region_capacity": (ds.current_region_capacity, dashboard.CURRENT_REGION_CAPACITY_SQL),
 }
 
 
