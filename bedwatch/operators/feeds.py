@@ -17,6 +17,7 @@ from bedwatch.functions.text import parse_count, parse_flag, parse_plain_decimal
 from bedwatch.functions.time import LOCAL_TZ, instant_to_local
 from bedwatch.sources import responses as rsp
 from bedwatch.sources.landed import BEDS_ENDPOINT, DIRECTORY_ENDPOINT, NOTICES_ENDPOINT
+from bedwatch.operators.dimension import bounded_broadcast
 from bedwatch.operators.sequences import with_last_marker
 
 READING_FIELDS = (
@@ -125,33 +126,43 @@ def notices_as_of(snapshot: DataFrame, notices: DataFrame) -> DataFrame:
     ``''``: a notice is never carried past a refresh that lacks it.
 
     Both as-of lookups are ordered scans over poll and call times (see
-    :mod:`bedwatch.operators.sequences`), so no pairs of polls and calls are formed.
+    :mod:`bedwatch.operators.sequences`), so no pairs of polls and calls are
+    formed. The readings, the refreshes and the poll-to-refresh map are
+    checkpointed to the shared checkpoint folder, so each is computed once.
     """
+    day = 24 * 3_600_000_000
+    # The readings serve twice (poll times and the final join): parse the responses once.
+    snapshot = snapshot.checkpoint(eager=True)
     polls = snapshot.select(F.col("fetched_at").alias("t")).distinct()
     calls = notices.select(F.col("fetched_at").alias("t"), "request_hpid", "notice_msg")
-    timeline = polls.select("t", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("request_hpid"),
-                            F.lit(None).cast("string").alias("notice_msg")).unionByName(
+    no_text = F.lit(None).cast("string")
+    timeline = polls.select("t", F.lit(0).alias("kind"), no_text.alias("request_hpid"), no_text.alias("notice_msg")).unionByName(
         calls.select("t", F.lit(1).alias("kind"), "request_hpid", "notice_msg")
-    )
-    timeline = timeline.withColumn("_local", instant_to_local(F.col("t"), "UTC"))
+    ).withColumn("_local", instant_to_local(F.col("t"), "UTC"))
     tagged = with_last_marker(
-        timeline, None, ["_local", "kind"], F.when(F.col("kind") == 0, F.col("t")), "refresh", time_col="_local",
-        bucket_micros=24 * 3_600_000_000,
+        timeline, None, ["_local", "kind"], F.when(F.col("kind") == 0, F.col("t")), "refresh",
+        time_col="_local", bucket_micros=day,
     )
     refreshed = (
         tagged.filter((F.col("kind") == 1) & F.col("refresh").isNotNull())
         .groupBy("refresh", "request_hpid")
         .agg(F.max(F.struct("t", "notice_msg")).alias("n"))
         .select("refresh", "request_hpid", F.col("n.notice_msg").alias("notice_msg"))
+        .checkpoint(eager=True)
+    )
+    poll_line = polls.select("t", F.lit(1).alias("kind")).unionByName(
+        refreshed.select(F.col("refresh").alias("t")).distinct().select("t", F.lit(0).alias("kind"))
+    ).withColumn("_local", instant_to_local(F.col("t"), "UTC"))
+    poll_refresh = (
+        with_last_marker(
+            poll_line, None, ["_local", "kind"], F.when(F.col("kind") == 0, F.col("t")), "refresh",
+            time_col="_local", bucket_micros=day,
+        )
+        .filter(F.col("kind") == 1)
+        .select(F.col("t").alias("fetched_at"), "refresh")
+        .checkpoint(eager=True)
     )
-    refresh_times = refreshed.select(F.col("refresh").alias("t")).distinct()
-    poll_line = polls.select("t", F.lit(1).alias("kind")).unionByName(refresh_times.select("t", F.lit(0).alias("kind")))
-    poll_line = poll_line.withColumn("_local", instant_to_local(F.col("t"), "UTC"))
-    poll_refresh = with_last_marker(
-        poll_line, None, ["_local", "kind"], F.when(F.col("kind") == 0, F.col("t")), "refresh", time_col="_local",
-        bucket_micros=24 * 3_600_000_000,
-    ).filter(F.col("kind") == 1).select(F.col("t").alias("fetched_at"), "refresh")
-    with_refresh = snapshot.join(poll_refresh, "fetched_at", "left")
+    with_refresh = snapshot.join(bounded_broadcast(poll_refresh), "fetched_at", "left")
     out = with_refresh.join(
         refreshed.withColumnRenamed("refresh", "_r"),
         (F.col("refresh") == F.col("_r")) & (F.col("hpid") == F.col("request_hpid")),

@@ -122,7 +122,10 @@ def accepted_items(responses: DataFrame, endpoint: str, item_tags) -> DataFrame:
     with the text of the item's first child of that name, untouched.
     """
     p = parse(responses.filter(F.col("endpoint") == endpoint).select("fetched_at", "page_no", "xml"), item_tags)
-    exploded = p.filter(accepted()).select("fetched_at", "page_no", F.posexplode(items()).alias("pos", "item"))
+    # Rejected documents explode to nothing; no filter is needed, so the
+    # optimizer has no predicate to copy below the parse (which would parse twice).
+    only_accepted = F.when(accepted(), items())
+    exploded = p.select("fetched_at", "page_no", F.posexplode(only_accepted).alias("pos", "item"))
     return exploded.select(
         "fetched_at", "page_no", F.col("pos").cast("int").alias("pos"),
         *[first(F.col(f"item.{t}")).alias(t) for t in dict.fromkeys(item_tags)],
