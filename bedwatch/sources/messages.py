@@ -122,11 +122,12 @@ def rejects(records: DataFrame) -> DataFrame:
 
     ``malformed_json``: not valid UTF-8 text of a JSON object (NULL value included).
     ``type_mismatch``: a known field present with the wrong JSON type; null is fine.
+    Each record yields a zero- or one-element array of reasons that is
+    exploded, so there is no filter for the optimizer to copy below the parse.
     """
-    return (
-        records.select("partition", "offset", "timestamp", _once(F.col("value"), _reason).alias("reason"), "value")
-        .filter(F.col("reason").isNotNull())
-        .select("partition", "offset", "timestamp", "reason", value_text().alias("value"))
+    reasons = _once(F.col("value"), lambda fields: F.filter(F.array(_reason(fields)), lambda r: r.isNotNull()))
+    return records.select("partition", "offset", "timestamp", "value", F.explode(reasons).alias("reason")).select(
+        "partition", "offset", "timestamp", "reason", value_text().alias("value")
     )
 
 
