@@ -440,3 +440,46 @@ def stream_saturation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     rows = stateful.alert_history_rows(_topic_stream(spark, t))
     ingest.start_ingest(rows, history, ckpt, available_now=True, limits=None).awaitTermination()
     return stateful.saturation_alerts(spark.read.parquet(history).select(*stateful.ALERT_HISTORY_COLUMNS))
+
+
+# --- storage building blocks, each run over the landed tables ----------------------------------
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading fact as stored, with its declared column order and types."""
+    return Landed(spark, folder).readings_declared()
+
+
+def stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records as the stream source delivers them, landed once (exactly once) and read back."""
+    t = Landed(spark, folder)
+    landed, ckpt = _stream_dirs(spark, "stream_source")
+    records = _topic_stream(spark, t).select("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
+    ingest.start_ingest(records, landed, ckpt, available_now=True, limits=None).awaitTermination()
+    return spark.read.parquet(landed).select("topic", "partition", "offset", "timestamp", "timestampType", "key", "value")
+
+
+def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the live feed as unkeyed topic records and return the published records."""
+    root = storage.new_work_dir(spark, "publish_stream")
+    live_feed.build_feed(Landed(spark, folder).responses()).write.parquet(f"{root}/messages")
+    live_feed.publish_to_files(spark.read.parquet(f"{root}/messages"), f"{root}/topic")
+    return spark.read.parquet(f"{root}/topic")
+
+
+def append_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact sink on its own: decode the topic in one batch and append it as one
+    micro-batch would be appended (replacing, on a rerun, what that batch wrote)."""
+    t = Landed(spark, folder)
+    fact = storage.new_work_dir(spark, "append_readings")
+    rows = ingest.ingest_rows(t.topic())
+    ingest.append_batch(rows, fact, "batch-replay", 0)
+    ingest.append_batch(rows, fact, "batch-replay", 0)
+    return ingest.read_fact(spark, fact)
+
+
+def write_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every hour's regional statistics to a fresh mart, stamped with the write time."""
+    t = Landed(spark, folder)
+    mart = storage.new_work_dir(spark, "hourly_mart")
+    rollup.write_mart(rollup.mart_rows(stats.hourly_region_stats(t.readings(), t.hospitals())), mart)
+    return rollup.read_mart(spark, mart)

@@ -8,6 +8,7 @@ pushdown reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 API_RESPONSES = "api_responses"
 TOPIC_RECORDS = "er_messages"
@@ -24,6 +25,12 @@ READING_COLUMNS = (
     "id", "hpid", "hpname", "hvec", "hvoc", "hvgc", "hvctayn", "hvmriayn", "hvangioayn",
     "hvventiayn", "notice_msg", "data_type", "created_at", "duty_tel", "region",
 )
+READING_TYPES = {
+    "id": "bigint", "hpid": "string", "hpname": "string", "hvec": "int", "hvoc": "int", "hvgc": "int",
+    "hvctayn": "string", "hvmriayn": "string", "hvangioayn": "string", "hvventiayn": "string",
+    "notice_msg": "string", "data_type": "string", "created_at": "timestamp_ntz", "duty_tel": "string",
+    "region": "string",
+}
 HOSPITAL_COLUMNS = (
     "hpid", "hpname", "duty_addr", "duty_tel", "duty_eryn", "wgs84_lat", "wgs84_lon", "hpbdn",
     "mk_stroke", "mk_cardiac", "mk_trauma", "mk_pediatric", "region", "updated_at",
@@ -62,6 +69,12 @@ class Landed:
     def readings(self) -> DataFrame:
         return self.table(READINGS)
 
+    def readings_declared(self) -> DataFrame:
+        """The fact in its declared column order and types."""
+        return self.table(READINGS).select(
+            *[F.col(c).cast(t).alias(c) for c, t in READING_TYPES.items()]
+        )
+
     def hospitals(self) -> DataFrame:
         return self.table(HOSPITALS)
 

@@ -114,20 +114,27 @@ def start_ingest(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            out = enforce_limits(batch, limits, "er_realtime") if limits else batch
-            out.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
-        finally:
-            batch.unpersist()
+        append_batch(batch, fact_path, checkpoint, batch_id, limits)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 
+def append_batch(
+    batch: DataFrame, fact_path: str, checkpoint: str, batch_id: int, limits: dict[str, int] | None = READING_LIMITS
+) -> None:
+    """Append one micro-batch to the fact: skipped when empty, replaced when replayed."""
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return
+        out = enforce_limits(batch, limits, "er_realtime") if limits else batch
+        out.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
+    finally:
+        batch.unpersist()
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact written by :func:`start_ingest` (all runs and batches)."""
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)

@@ -162,3 +162,14 @@ def test_filter_hour_range_example(spark):
     # 18:20 to 19:20 Seoul is 09:20 to 10:20 UTC.
     got = filter_hour_range(df, dt.datetime(2026, 4, 6, 9, 20, tzinfo=UTC), dt.datetime(2026, 4, 6, 10, 20, tzinfo=UTC))
     assert [r.id for r in got.collect()] == [1]
+
+
+def test_write_hourly_stores_every_hour(spark, sf001):
+    mart = ds.write_hourly(spark, sf001)
+    assert table_rows(mart, MART_VALUES) == table_rows(ds.hourly_region_stats(spark, sf001), MART_VALUES)
+
+
+def test_scan_table_keeps_declared_types(spark, sf0001):
+    df = ds.scan_table(spark, sf0001)
+    types = dict(df.dtypes)
+    assert types["id"] == "bigint" and types["created_at"] == "timestamp_ntz" and types["hvec"] == "int"

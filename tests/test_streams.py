@@ -128,3 +128,27 @@ def test_saturation_alerts_follow_payload_order(spark):
     )
     got = sorted((r.hpid, r.offset, r.prev_hvec) for r in stateful.saturation_alerts(history).collect())
     assert got == [("A1", 4, 5), ("A1", 6, 2), ("B2", 7, None)]
+
+
+def test_stream_source_lands_every_record_once(spark, sf0001):
+    landed = ds.stream_source(spark, sf0001)
+    topic = spark.read.parquet(os.path.join(sf0001, "er_messages.parquet"))
+    assert landed.exceptAll(topic).count() == 0 and topic.exceptAll(landed).count() == 0
+
+
+def test_append_readings_replaced_on_rerun(spark, sf0001):
+    fact = ds.append_readings(spark, sf0001)
+    batch = ds.replay_topic_batch(spark, sf0001)
+    cols = [c for c in ingest.FACT_COLUMNS if c != "created_at"]
+    assert rows(fact, cols) == rows(batch, cols)
+
+
+def test_publish_stream_records_decode_to_the_feed(spark, sf0001):
+    from bedwatch.sources.messages import decode
+
+    published = ds.publish_stream(spark, sf0001)
+    assert published.filter(F.col("key").isNotNull()).count() == 0
+    assert published.select("topic").distinct().collect()[0][0] == "er-realtime"
+    decoded = decode(published.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
+    feed = ds.live_feed_publish(spark, sf0001)
+    assert rows(decoded, ["hpid", "hvec", "notice_msg"]) == rows(feed, ["hpid", "hvec", "notice_msg"])
