@@ -1,4 +1,4 @@
-"""Column functions on hand-made edge cases."""
+"""Column functions on hand-made edge cases; all values below are made up for the test."""
 
 from __future__ import annotations
 
