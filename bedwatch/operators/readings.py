@@ -7,6 +7,7 @@ NULL ``hpid`` (a malformed message) matches nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from bedwatch.functions.time import (
     instant_to_local_hour,
     local_literal,
     local_micros,
+    micros_to_ntz,
 )
 from bedwatch.operators.dimension import bounded_broadcast
 
@@ -55,21 +57,47 @@ def classify_status(readings: DataFrame, high: int = 10, low: int = 0) -> DataFr
     return readings.select("id", "hvec", bed_status(F.col("hvec"), high, low).alias("status"))
 
 
+_ID_SHIFT = Decimal(2**63)
+_ID_SPAN = Decimal(10**20)
+
+
+def order_code(created_at, id_col) -> F.Column:
+    """A ``DECIMAL(38,0)`` that sorts exactly like ``(created_at, id)``.
+
+    A single fixed-width ordering value lets ``max`` run as a hash aggregation
+    (a struct ordering forces a sort-based one over every input row).
+    """
+    micros = local_micros(created_at).cast("decimal(38,0)")
+    shifted = id_col.cast("decimal(38,0)") + F.lit(_ID_SHIFT).cast("decimal(38,0)")
+    return (micros * F.lit(_ID_SPAN).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
+def id_of(code: F.Column) -> F.Column:
+    """The ``id`` part of an :func:`order_code`."""
+    return (F.pmod(code, F.lit(_ID_SPAN).cast("decimal(38,0)")) - F.lit(_ID_SHIFT).cast("decimal(38,0)")).cast("long")
+
+
+def time_of(code: F.Column) -> F.Column:
+    """The ``created_at`` part of an :func:`order_code`."""
+    span = F.lit(_ID_SPAN).cast("decimal(38,0)")
+    micros = ((code - F.pmod(code, span)) / span).cast("long")
+    return micros_to_ntz(micros)
+
+
 def latest_per_hospital(readings: DataFrame, require_hvec: bool = False) -> DataFrame:
     """Each non-NULL ``hpid``'s row with the greatest ``created_at``, ties by greatest ``id``.
 
-    An aggregate (``max_by``) rather than a window, so a hospital that sends a
-    large share of all readings is reduced map-side and never lands whole in
-    one task.
+    The winner's id comes from a hash aggregation of one fixed-width ordering
+    value per row (reduced map-side, so a hospital that sends a large share of
+    all readings never lands whole in one task); the winning rows are then
+    picked out of the fact by id with a size-checked broadcast.
     """
     rows = readings.filter(F.col("hpid").isNotNull())
     if require_hvec:
         rows = rows.filter(F.col("hvec").isNotNull())
-    others = [c for c in rows.columns if c != "hpid"]
-    latest = rows.groupBy("hpid").agg(
-        F.max_by(F.struct(*others), F.struct("created_at", "id")).alias("r")
-    )
-    return latest.select("hpid", *[F.col(f"r.{c}").alias(c) for c in others])
+    winners = rows.groupBy("hpid").agg(F.max(order_code(F.col("created_at"), F.col("id"))).alias("_code"))
+    ids = winners.select(id_of(F.col("_code")).alias("id"))
+    return rows.join(bounded_broadcast(ids), "id", "left_semi").select("hpid", *[c for c in rows.columns if c != "hpid"])
 
 
 def latest_status(readings: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bedwatch.functions.time import local_micros
+from bedwatch.operators.readings import id_of, order_code, time_of
 
 HOUR_MICROS = 3_600_000_000
 
@@ -143,21 +144,22 @@ def saturation_episodes(readings: DataFrame) -> DataFrame:
     summarises each run.
     """
     rows = readings.filter(F.col("hpid").isNotNull() & F.col("hvec").isNotNull()).select("hpid", "id", "created_at", "hvec")
-    calm = F.when(F.col("hvec") >= 0, F.struct("created_at", "id"))
+    code = order_code(F.col("created_at"), F.col("id"))
+    calm = F.when(F.col("hvec") >= 0, code)
     labelled = with_last_marker(rows, "hpid", ["created_at", "id"], calm, "after")
-    negative = labelled.filter(F.col("hvec") < 0)
+    negative = labelled.filter(F.col("hvec") < 0).withColumn("_code", code)
     agg = negative.groupBy("hpid", "after").agg(
-        F.min(F.struct("created_at", "id")).alias("_start"),
-        F.max(F.struct("created_at", "id")).alias("_end"),
+        F.min("_code").alias("_start"),
+        F.max("_code").alias("_end"),
         F.count(F.lit(1)).alias("readings"),
         F.min("hvec").alias("min_hvec"),
     )
     return agg.select(
         "hpid",
-        F.col("_start.id").alias("start_id"),
-        F.col("_end.id").alias("end_id"),
-        F.col("_start.created_at").alias("started_at"),
-        F.col("_end.created_at").alias("ended_at"),
+        id_of(F.col("_start")).alias("start_id"),
+        id_of(F.col("_end")).alias("end_id"),
+        time_of(F.col("_start")).alias("started_at"),
+        time_of(F.col("_end")).alias("ended_at"),
         F.col("readings").cast("int").alias("readings"),
         "min_hvec",
     )
