@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 from bedwatch.functions.status import bed_status
 from bedwatch.functions.time import (
     LOCAL_TZ,
-    floor_hour,
     instant_to_local_hour,
     local_literal,
     local_micros,
@@ -147,10 +146,6 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return o.filter(F.col("_origin") >= F.col("id")).drop("_origin")
 
 
-def with_stat_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("stat_hour", floor_hour(F.col("created_at")))
-
-
 # --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
 
 JOIN_HOSPITALS_SQL = """

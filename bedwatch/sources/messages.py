@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bedwatch.functions.regions import phone_region
 from bedwatch.functions.time import iso_text, parse_local_iso
 
 COUNT_FIELDS = ("hvec", "hvoc", "hvgc")
@@ -131,15 +130,6 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def with_phone_region(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("region", phone_region(F.col("duty_tel")))
-
-
-def with_payload_time(decoded: DataFrame, name: str = "payload_time") -> DataFrame:
-    """The payload's own ``created_at`` text read as a local wall-clock timestamp."""
-    return decoded.withColumn(name, parse_local_iso(F.col("created_at")))
-
-
 def message_json(created_at: Column | None = None) -> Column:
     """UTF-8 JSON object of the 13 message fields; NULLs written, non-ASCII unescaped.
 

@@ -130,7 +130,3 @@ def accepted_items(responses: DataFrame, endpoint: str, item_tags) -> DataFrame:
         "fetched_at", "page_no", F.col("pos").cast("int").alias("pos"),
         *[first(F.col(f"item.{t}")).alias(t) for t in dict.fromkeys(item_tags)],
     )
-
-
-def explode_bed_items(responses: DataFrame, endpoint: str) -> DataFrame:
-    return accepted_items(responses, endpoint, BED_TAGS)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
