@@ -130,7 +130,7 @@ def notices_as_of(snapshot: DataFrame, notices: DataFrame) -> DataFrame:
     formed. The readings, the refreshes and the poll-to-refresh map are
     checkpointed to the shared checkpoint folder, so each is computed once.
     """
-    day = 24 * 3_600_000_000
+    hour = 3_600_000_000
     # The readings serve twice (poll times and the final join): parse the responses once.
     snapshot = snapshot.checkpoint(eager=True)
     polls = snapshot.select(F.col("fetched_at").alias("t")).distinct()
@@ -141,7 +141,7 @@ def notices_as_of(snapshot: DataFrame, notices: DataFrame) -> DataFrame:
     ).withColumn("_local", instant_to_local(F.col("t"), "UTC"))
     tagged = with_last_marker(
         timeline, None, ["_local", "kind"], F.when(F.col("kind") == 0, F.col("t")), "refresh",
-        time_col="_local", bucket_micros=day,
+        time_col="_local", bucket_micros=hour,
     )
     refreshed = (
         tagged.filter((F.col("kind") == 1) & F.col("refresh").isNotNull())
@@ -156,7 +156,7 @@ def notices_as_of(snapshot: DataFrame, notices: DataFrame) -> DataFrame:
     poll_refresh = (
         with_last_marker(
             poll_line, None, ["_local", "kind"], F.when(F.col("kind") == 0, F.col("t")), "refresh",
-            time_col="_local", bucket_micros=day,
+            time_col="_local", bucket_micros=hour,
         )
         .filter(F.col("kind") == 1)
         .select(F.col("t").alias("fetched_at"), "refresh")

@@ -68,14 +68,12 @@ def hourly_rollup(
     window = filter_hour_range(readings.select("hpid", "hvec", "created_at"), start, end, tz)
     rows = mart_rows(hourly_region_stats(window, hospitals), tz=tz)
     write_mart(rows, mart_path)
-    return read_mart(spark, mart_path).filter(
-        (F.col("stat_hour") >= F.lit(_local_hour_text(start, tz)).cast("timestamp_ntz"))
-        & (F.col("stat_hour") < F.lit(_local_hour_text(end, tz)).cast("timestamp_ntz"))
+    s, e = instant_to_local_hour(start, tz), instant_to_local_hour(end, tz)
+    # Filtering on the partition column prunes the mart to the interval's hours.
+    written = spark.read.parquet(mart_path).filter(
+        (F.col(_PARTITION) >= s.strftime("%Y%m%d%H")) & (F.col(_PARTITION) < e.strftime("%Y%m%d%H"))
     )
-
-
-def _local_hour_text(value: _dt.datetime, tz: str) -> str:
-    return instant_to_local_hour(value, tz).strftime("%Y-%m-%d %H:%M:%S")
+    return written.select(*MART_COLUMNS)
 
 
 def covered_hours(runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
