@@ -124,15 +124,14 @@ def start_ingest(
 def append_batch(
     batch: DataFrame, fact_path: str, checkpoint: str, batch_id: int, limits: dict[str, int] | None = READING_LIMITS
 ) -> None:
-    """Append one micro-batch to the fact: skipped when empty, replaced when replayed."""
-    batch = batch.persist()
-    try:
-        if batch.isEmpty():
-            return
-        out = enforce_limits(batch, limits, "er_realtime") if limits else batch
-        out.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
-    finally:
-        batch.unpersist()
+    """Append one micro-batch to the fact: skipped when empty, replaced when replayed.
+
+    The emptiness check reads at most one row, so the batch is not cached.
+    """
+    if batch.isEmpty():
+        return
+    out = enforce_limits(batch, limits, "er_realtime") if limits else batch
+    out.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
