@@ -281,3 +281,23 @@ SELECT h.region, count(*) AS hospitals, sum(l.hvec) AS free_beds,
        min(l.created_at) AS oldest_reading
 FROM l JOIN er_hospitals h ON l.hpid = h.hpid GROUP BY h.region
 """
+
+
+def _peak_rankings_sql() -> str:
+    from bedwatch.operators.directory import DISTRICT_ER_COUNTS_SQL
+    from bedwatch.operators.stats import REGION_SATURATION_SQL
+
+    return f"""
+WITH hod AS ({HOUR_OF_DAY_PROFILE_SQL}), reg AS ({REGION_SATURATION_SQL}), dis AS ({DISTRICT_ER_COUNTS_SQL}),
+r AS (
+  SELECT 'hour' AS ranking, CAST(rank() OVER (ORDER BY saturation_pct DESC) AS INTEGER) AS rnk,
+         CAST(hour_of_day AS VARCHAR) AS item, CAST(saturation_pct AS DOUBLE) AS value FROM hod
+  UNION ALL
+  SELECT 'region', CAST(rank() OVER (ORDER BY saturation_pct DESC) AS INTEGER), region, CAST(saturation_pct AS DOUBLE) FROM reg
+  UNION ALL
+  SELECT 'district', CAST(rank() OVER (ORDER BY hospitals DESC) AS INTEGER), district, CAST(hospitals AS DOUBLE) FROM dis)
+SELECT ranking, rnk, item, value FROM r WHERE rnk <= 3
+"""
+
+
+PEAK_RANKINGS_SQL = _peak_rankings_sql()

@@ -41,6 +41,7 @@ CASES = {
     "capped_result": (ds.capped_result, dashboard.CAPPED_RESULT_SQL),
     "nearest_open_er": (ds.nearest_open_er, dashboard.NEAREST_OPEN_ER_SQL),
     "current_region_capacity": (ds.current_region_capacity, dashboard.CURRENT_REGION_CAPACITY_SQL),
+    "peak_rankings": (ds.peak_rankings, dashboard.PEAK_RANKINGS_SQL),
 }
 
 
