@@ -88,3 +88,10 @@ class VersionedTable:
         )
         entry.coalesce(1).write.mode("append").parquet(self._log())
         return version
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000) -> None:
+    """Append ``df`` to a database table over JDBC in batched inserts (at least once:
+    a replayed micro-batch appends again, so prefer the Parquet sinks where
+    exactly-once matters). Credentials come from ``properties`` and are never logged."""
+    df.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
