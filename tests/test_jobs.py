@@ -171,3 +171,63 @@ def test_scan_table_keeps_declared_types(spark, sf0001):
     df = ds.scan_table(spark, sf0001)
     types = dict(df.dtypes)
     assert types["id"] == "bigint" and types["created_at"] == "timestamp_ntz" and types["hvec"] == "int"
+
+
+def _directory_doc(items, code="00"):
+    body = "".join(
+        "<item>" + "".join(f"<{k}>{v}</{k}>" for k, v in item.items()) + "</item>" for item in items
+    )
+    return f"<response><header><resultCode>{code}</resultCode></header><body><items>{body}</items></body></response>"
+
+
+def test_directory_load_equals_upserts_applied_in_time_order(spark):
+    # Made-up directory responses: a later one changes A1, a rejected one would delete data if applied,
+    # and the empty key and a repeated key within one response are handled like any other key.
+    t0 = dt.datetime(2026, 4, 1, 20, 0, tzinfo=UTC)
+    docs = [
+        (t0, _directory_doc([{"hpid": "A1", "dutyName": "one", "dutyAddr": " 서울특별시 중구 1\n", "hpbdn": "10"},
+                             {"hpid": "A2", "dutyName": "two", "wgs84Lat": "37.5", "wgs84Lon": "1d"}])),
+        (t0 + dt.timedelta(days=1), _directory_doc([{"hpid": "A1", "dutyName": "one b"}, {"hpid": "", "dutyName": "blank"},
+                                                    {"hpid": "A3", "dutyName": "x"}, {"hpid": "A3", "dutyName": "three"}])),
+        (t0 + dt.timedelta(days=2), _directory_doc([{"hpid": "A2", "dutyName": "gone"}], code="22")),
+    ]
+    responses = spark.createDataFrame(
+        [("getEgytBassInfoInqire", when, None, 1, xml) for when, xml in docs],
+        "endpoint string, fetched_at timestamp, request_hpid string, page_no int, xml string",
+    )
+    current = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
+        ("hpid", "string"), ("hpname", "string"), ("duty_addr", "string"), ("duty_tel", "string"), ("duty_eryn", "string"),
+        ("wgs84_lat", "decimal(10,7)"), ("wgs84_lon", "decimal(10,7)"), ("hpbdn", "int"), ("mk_stroke", "string"),
+        ("mk_cardiac", "string"), ("mk_trauma", "string"), ("mk_pediatric", "string"), ("region", "string"),
+        ("updated_at", "timestamp_ntz")]))
+    now = F.lit(dt.datetime(2026, 4, 6)).cast("timestamp_ntz")
+    loaded = directory_plan.directory_load(current, responses, now)
+    sequential = current
+    for when, _ in docs[:2]:
+        sequential = directory_plan.upsert_response(sequential, responses, when, 1, now)
+    with pytest.raises(directory_plan.DirectoryLoadError):
+        directory_plan.upsert_response(sequential, responses, docs[2][0], 1, now)
+    assert directory_rows(loaded) == directory_rows(sequential)
+    got = {r.hpid: r for r in loaded.collect()}
+    assert set(got) == {"A1", "A2", "A3", ""}
+    assert got["A1"].hpname == "one b" and got["A1"].hpbdn is None and got["A1"].duty_addr == ""
+    assert got["A2"].hpname == "two" and got["A2"].wgs84_lon is None and str(got["A2"].wgs84_lat) == "37.5000000"
+    assert got["A3"].hpname == "three"
+
+
+def test_directory_changes_against_python(spark, sf001):
+    t = Landed(spark, sf001)
+    incoming = directory_plan.incoming_rows(directory_plan.latest_incoming(t.responses()))
+    inc = {r.hpid: r for r in incoming.collect()}
+    cur = {r.hpid: r for r in t.hospitals().collect()}
+    want = {}
+    for h in set(inc) | set(cur):
+        if h not in cur:
+            want[h] = ("added", [])
+        elif h not in inc:
+            want[h] = ("absent", [])
+        else:
+            diff = [c for c in directory_plan.ATTRIBUTES if inc[h][c] != cur[h][c]]
+            want[h] = ("changed", diff) if diff else ("unchanged", [])
+    got = {r.hpid: (r.change_type, list(r.changed_columns)) for r in ds.directory_changes(spark, sf001).collect()}
+    assert got == want
