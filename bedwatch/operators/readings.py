@@ -43,13 +43,26 @@ def join_hospitals(readings: DataFrame, hospitals: DataFrame, extra=("duty_eryn"
     return facts.join(bounded_broadcast(dim), "hpid", "inner")
 
 
-def filter_hour_range(readings: DataFrame, start: _dt.datetime, end: _dt.datetime, tz: str = LOCAL_TZ) -> DataFrame:
+def filter_hour_range(
+    readings: DataFrame,
+    start: _dt.datetime,
+    end: _dt.datetime,
+    tz: str = LOCAL_TZ,
+    date_column: str = "created_date",
+) -> DataFrame:
     """Readings with ``s <= created_at < e``, where ``s`` and ``e`` are the interval's
     bounds converted to local time and floored to the hour (18:20-19:20 keeps 18:00-19:00).
+
+    Both bounds are literals, so they reach the Parquet scan as pushed filters.
+    A fact partitioned by local date (``date_column``) is also pruned to the
+    interval's dates.
     """
     s = instant_to_local_hour(start, tz)
     e = instant_to_local_hour(end, tz)
-    return readings.filter((F.col("created_at") >= local_literal(s)) & (F.col("created_at") < local_literal(e)))
+    cond = (F.col("created_at") >= local_literal(s)) & (F.col("created_at") < local_literal(e))
+    if date_column in readings.columns:
+        cond = cond & F.col(date_column).between(F.lit(s.date()), F.lit(e.date()))
+    return readings.filter(cond)
 
 
 def classify_status(readings: DataFrame, high: int = 10, low: int = 0) -> DataFrame:

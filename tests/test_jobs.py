@@ -231,3 +231,23 @@ def test_directory_changes_against_python(spark, sf001):
             want[h] = ("changed", diff) if diff else ("unchanged", [])
     got = {r.hpid: (r.change_type, list(r.changed_columns)) for r in ds.directory_changes(spark, sf001).collect()}
     assert got == want
+
+
+def test_hour_range_prunes_a_date_partitioned_fact(spark):
+    from bedwatch.operators.readings import filter_hour_range
+
+    path = storage.new_work_dir(spark, "test_partitioned_fact")
+    rows = [(i, dt.datetime(2026, 4, d, 18, 30)) for i, d in enumerate((5, 6, 7))]
+    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz").withColumn("created_date", F.to_date("created_at"))
+    df.write.partitionBy("created_date").parquet(path)
+    fact = spark.read.parquet(path)
+    got = filter_hour_range(fact, dt.datetime(2026, 4, 6, 9, 20, tzinfo=UTC), dt.datetime(2026, 4, 6, 10, 20, tzinfo=UTC))
+    assert [r.id for r in got.collect()] == [1]
+    assert "PartitionFilters: [isnotnull(created_date" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shuffle_partitions_sizing():
+    from bedwatch.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10) == 8
+    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
