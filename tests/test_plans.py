@@ -33,3 +33,17 @@ def test_no_python_evaluation(spark, sf0001, name):
 def test_hour_range_filter_reaches_the_scan(spark, sf001):
     p = plan(ds.filter_hour_range(spark, sf001))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in p
+
+
+def test_broadcast_only_after_the_size_check(spark):
+    from bedwatch.operators.dimension import bounded_broadcast
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan(facts.join(bounded_broadcast(small), "k"))
+        assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(small, max_bytes=100), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
