@@ -129,15 +129,17 @@ def replay_origins(readings: DataFrame, window_micros: int = HOUR_MICROS) -> Dat
     """
     t = local_micros(F.col("created_at"))
     base = readings.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / F.lit(window_micros)))
-    own = base.withColumn("_own", F.lit(True))
-    ahead = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
+    # Each row once in its own bucket and once, as a look-back candidate, in the next one (one scan).
+    both = base.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")).select(
+        *base.columns[:-1], (F.col("_bucket") + F.col("_shift")).alias("_bucket"), (F.col("_shift") == 0).alias("_own")
+    )
     w = (
         Window.partitionBy(*VALUE_COLUMNS, "_bucket")
         .orderBy("_t")
         .rangeBetween(-window_micros, Window.currentRow)
     )
     return (
-        own.unionByName(ahead)
+        both
         .withColumn("_origin", F.min("id").over(w))
         .filter(F.col("_own"))
         .drop("_t", "_bucket", "_own")
