@@ -8,7 +8,6 @@ hourly statistics are computed once and reused by the datasets built on them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bedwatch.operators import dashboard, directory, stats
 from bedwatch.sources.landed import Landed
@@ -16,12 +15,15 @@ from bedwatch.sources.storage import VersionedTable
 
 
 def refresh(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the dashboard datasets under ``out_path``; one row per dataset: name, rows, version."""
+    """Write the dashboard datasets under ``out_path``; one row per dataset: name, rows, path.
+
+    Row counts are observed while each dataset is written, so nothing is read twice.
+    """
     t = Landed(spark, folder)
     readings, hospitals = t.readings(), t.hospitals()
-    hourly_path = f"{out_path}/hourly_region_stats"
-    VersionedTable(spark, hourly_path).publish(stats.hourly_region_stats(readings, hospitals))
-    hourly = VersionedTable(spark, hourly_path).read()
+    hourly_table = VersionedTable(spark, f"{out_path}/hourly_region_stats")
+    hourly_version, hourly_rows = hourly_table.publish_counted(stats.hourly_region_stats(readings, hospitals))
+    hourly = spark.read.parquet(hourly_table.version_path(hourly_version))
     region_rates = stats.region_saturation(readings)
     districts = directory.district_er_counts(hospitals)
     profile = dashboard.hour_of_day_profile(hourly)
@@ -36,17 +38,9 @@ def refresh(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
         "peak_rankings": dashboard.peak_rankings(profile, region_rates, districts),
         "capped_result": dashboard.capped_result(hourly, ["stat_hour", "region"]),
     }
-    written = [("hourly_region_stats", hourly_path)]
+    written = [("hourly_region_stats", hourly_rows, hourly_table.version_path(hourly_version))]
     for name, df in datasets.items():
-        path = f"{out_path}/{name}"
-        VersionedTable(spark, path).publish(df)
-        written.append((name, path))
-    summaries = [
-        VersionedTable(spark, path).read().select(F.lit(name).alias("dataset"), F.lit(path).alias("path"))
-        .groupBy("dataset", "path").count().withColumnRenamed("count", "rows")
-        for name, path in written
-    ]
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out.select("dataset", "rows", "path")
+        table = VersionedTable(spark, f"{out_path}/{name}")
+        version, rows = table.publish_counted(df)
+        written.append((name, rows, table.version_path(version)))
+    return spark.createDataFrame(written, "dataset string, rows bigint, path string")

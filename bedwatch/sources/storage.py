@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _ROOT = "bedwatch"
@@ -79,15 +79,24 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version under {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
+    def version_path(self, version: str) -> str:
+        return f"{self.path}/v={version}"
+
     def publish(self, df: DataFrame) -> str:
         """Write ``df`` as a new version, then publish it; returns the version id."""
+        return self.publish_counted(df)[0]
+
+    def publish_counted(self, df: DataFrame) -> tuple[str, int]:
+        """Like :meth:`publish`, also returning the number of rows written, observed
+        during the write itself (no second pass over the data)."""
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:6]
-        df.write.mode("errorifexists").parquet(f"{self.path}/v={version}")
+        seen = Observation(f"rows_{version}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self.version_path(version))
         entry = self.spark.createDataFrame(
             [(version, _dt.datetime.now(_dt.timezone.utc))], "version string, published_at timestamp"
         )
         entry.coalesce(1).write.mode("append").parquet(self._log())
-        return version
+        return version, seen.get["rows"]
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000) -> None:
