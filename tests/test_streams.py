@@ -119,7 +119,7 @@ def test_stream_dedupe_retries_keeps_the_earliest_copy(spark, sf0001):
 def test_saturation_alerts_follow_payload_order(spark):
     t = dt.datetime(2026, 4, 6, 1, 0)
     sent = dt.datetime(2026, 4, 5, 16, 0, tzinfo=dt.timezone.utc)
-    # (hpid, minutes after t, offset, hvec); the record at +10 arrives last but belongs second.
+    # Made-up records (hpid, minutes after t, offset, hvec); the one at +10 arrives last but belongs second.
     made_up = [("A1", 0, 1, 5), ("A1", 20, 2, -1), ("A1", 30, 3, -2), ("A1", 10, 4, -3), ("A1", 90, 5, 2), ("A1", 95, 6, -4),
                ("B2", 0, 7, -1)]
     history = spark.createDataFrame(
