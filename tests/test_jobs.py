@@ -71,6 +71,7 @@ def test_rollup_backfill_covers_only_logged_hours(spark, sf001):
 
 
 def test_mart_overflow_fails_rather_than_truncates(spark):
+    # A made-up reading whose mean does not fit NUMERIC(5,2).
     df = spark.createDataFrame([("x", 1000)], "region string, hvec int").withColumn("stat_hour", F.lit(dt.datetime(2026, 1, 1)))
     with pytest.raises(Exception):
         rollup.mart_rows(stats.saturation_stats(df, ["stat_hour", "region"])).collect()
@@ -85,6 +86,7 @@ def test_upsert_replaces_whole_rows_and_deletes_none(spark):
            "wgs84_lon decimal(10,7), hpbdn int, mk_stroke string, mk_cardiac string, mk_trauma string, " \
            "mk_pediatric string, region string, updated_at timestamp_ntz"
     old = dt.datetime(2026, 1, 1)
+    # Made-up directory rows for the test.
     current = spark.createDataFrame([
         ("A1", "one", "서울 1", "02", "1", None, None, 10, "", "", "", "", "서울", old),
         ("A2", "two", "서울 2", "02", "1", None, None, 20, "", "", "", "", "서울", old),

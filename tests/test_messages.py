@@ -123,6 +123,7 @@ def test_encode_then_decode_gives_back_the_row(spark, folder):
 
 
 def test_encoded_json_writes_nulls_and_unescaped_korean(spark):
+    # A made-up reading for the test.
     df = spark.createDataFrame(
         [("A1", "병원", None, dt.datetime(2026, 4, 6, 0, 0, 0, 5))],
         "hpid string, hpname string, hvec int, created_at timestamp_ntz",
