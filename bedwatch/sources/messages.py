@@ -138,3 +138,75 @@ def message_json(created_at: Column | None = None) -> Column:
     ts = iso_text(F.col("created_at")) if created_at is None else created_at
     fields = [ts.alias("created_at") if f == "created_at" else F.col(f) for f in MESSAGE_FIELDS]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+_DECODED_SQL = """
+WITH t AS (SELECT "partition", "offset", CASE WHEN value IS NOT NULL THEN decode(value) END AS s FROM er_messages),
+j AS (SELECT "partition", "offset", CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS v FROM t)
+SELECT "partition", "offset",
+  CASE WHEN json_type(v, '$.hpid') = 'VARCHAR' THEN json_extract_string(v, '$.hpid') END AS hpid,
+  CASE WHEN json_type(v, '$.hpname') = 'VARCHAR' THEN json_extract_string(v, '$.hpname') END AS hpname,
+  CASE WHEN json_type(v, '$.hvec') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.hvec') AS INTEGER) END AS hvec,
+  CASE WHEN json_type(v, '$.hvoc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.hvoc') AS INTEGER) END AS hvoc,
+  CASE WHEN json_type(v, '$.hvgc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.hvgc') AS INTEGER) END AS hvgc,
+  CASE WHEN json_type(v, '$.hvctayn') = 'VARCHAR' THEN json_extract_string(v, '$.hvctayn') END AS hvctayn,
+  CASE WHEN json_type(v, '$.hvventiayn') = 'VARCHAR' THEN json_extract_string(v, '$.hvventiayn') END AS hvventiayn,
+  CASE WHEN json_type(v, '$.hvmriayn') = 'VARCHAR' THEN json_extract_string(v, '$.hvmriayn') END AS hvmriayn,
+  CASE WHEN json_type(v, '$.hvangioayn') = 'VARCHAR' THEN json_extract_string(v, '$.hvangioayn') END AS hvangioayn,
+  CASE WHEN json_type(v, '$.notice_msg') = 'VARCHAR' THEN json_extract_string(v, '$.notice_msg') END AS notice_msg,
+  CASE WHEN json_type(v, '$.duty_tel') = 'VARCHAR' THEN json_extract_string(v, '$.duty_tel') END AS duty_tel,
+  CASE WHEN json_type(v, '$.data_type') = 'VARCHAR' THEN json_extract_string(v, '$.data_type') END AS data_type,
+  CASE WHEN json_type(v, '$.created_at') = 'VARCHAR' THEN json_extract_string(v, '$.created_at') END AS created_at
+FROM j
+"""
+
+DECODE_JSON_SQL = _DECODED_SQL
+
+_PHONE_REGION_SQL = """CASE
+  WHEN starts_with(duty_tel, '02') THEN '서울' WHEN starts_with(duty_tel, '031') THEN '경기'
+  WHEN starts_with(duty_tel, '032') THEN '인천' WHEN starts_with(duty_tel, '033') THEN '강원'
+  WHEN starts_with(duty_tel, '041') THEN '충남' WHEN starts_with(duty_tel, '042') THEN '대전'
+  WHEN starts_with(duty_tel, '043') THEN '충북' WHEN starts_with(duty_tel, '044') THEN '세종'
+  WHEN starts_with(duty_tel, '051') THEN '부산' WHEN starts_with(duty_tel, '052') THEN '울산'
+  WHEN starts_with(duty_tel, '053') THEN '대구' WHEN starts_with(duty_tel, '054') THEN '경북'
+  WHEN starts_with(duty_tel, '055') THEN '경남' WHEN starts_with(duty_tel, '061') THEN '전남'
+  WHEN starts_with(duty_tel, '062') THEN '광주' WHEN starts_with(duty_tel, '063') THEN '전북'
+  WHEN starts_with(duty_tel, '064') THEN '제주' ELSE '기타' END"""
+
+REGION_FROM_PHONE_SQL = f"""
+SELECT "partition", "offset", duty_tel, {_PHONE_REGION_SQL} AS region FROM ({_DECODED_SQL})
+"""
+
+REPLAY_TOPIC_BATCH_SQL = f"""
+SELECT "partition", "offset", hpid, hpname, hvec, hvoc, hvgc, hvctayn, hvmriayn, hvangioayn, hvventiayn,
+  notice_msg, duty_tel, data_type,
+  CASE WHEN regexp_full_match(created_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?')
+       THEN TRY_CAST(replace(created_at, 'T', ' ') AS TIMESTAMP) END AS created_at,
+  {_PHONE_REGION_SQL} AS region
+FROM ({_DECODED_SQL})
+"""
+
+STAMP_INGEST_TIME_SQL = """
+SELECT "partition", "offset", TIMESTAMP '2026-03-23 00:30:00' AS created_at FROM er_messages
+"""
+
+
+def _mismatch_sql(field: str) -> str:
+    t = f"json_type(v, '$.{field}')"
+    if field in COUNT_FIELDS:
+        return (f"({t} IS NOT NULL AND {t} <> 'NULL' AND ({t} NOT IN ('BIGINT', 'UBIGINT') "
+                f"OR TRY_CAST(json_extract_string(v, '$.{field}') AS INTEGER) IS NULL))")
+    return f"({t} IS NOT NULL AND {t} NOT IN ('NULL', 'VARCHAR'))"
+
+
+MESSAGE_REJECTS_SQL = f"""
+WITH t AS (SELECT "partition", "offset", "timestamp", CASE WHEN value IS NOT NULL THEN decode(value) END AS s FROM er_messages),
+j AS (SELECT *, CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS v FROM t),
+r AS (SELECT "partition", "offset", "timestamp", s,
+        CASE WHEN v IS NULL THEN 'malformed_json'
+             WHEN {' OR '.join(_mismatch_sql(f) for f in MESSAGE_FIELDS)} THEN 'type_mismatch' END AS reason
+      FROM j)
+SELECT "partition", "offset", "timestamp", reason, s AS value FROM r WHERE reason IS NOT NULL
+"""

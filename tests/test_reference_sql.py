@@ -6,6 +6,7 @@ import pytest
 
 from bedwatch import datasets as ds
 from bedwatch.operators import dashboard, directory, readings, sequences, stats
+from bedwatch.sources import messages
 from tests.compare import assert_same
 
 CASES = {
@@ -42,6 +43,11 @@ CASES = {
     "nearest_open_er": (ds.nearest_open_er, dashboard.NEAREST_OPEN_ER_SQL),
     "current_region_capacity": (ds.current_region_capacity, dashboard.CURRENT_REGION_CAPACITY_SQL),
     "peak_rankings": (ds.peak_rankings, dashboard.PEAK_RANKINGS_SQL),
+    "decode_json": (ds.decode_json, messages.DECODE_JSON_SQL),
+    "region_from_phone": (ds.region_from_phone, messages.REGION_FROM_PHONE_SQL),
+    "replay_topic_batch": (ds.replay_topic_batch, messages.REPLAY_TOPIC_BATCH_SQL),
+    "stamp_ingest_time": (ds.stamp_ingest_time, messages.STAMP_INGEST_TIME_SQL),
+    "message_rejects": (ds.message_rejects, messages.MESSAGE_REJECTS_SQL),
 }
 
 
