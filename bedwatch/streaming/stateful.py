@@ -157,3 +157,61 @@ def saturation_alerts(history: DataFrame) -> DataFrame:
         "hpid", F.col("payload_time").alias("created_at"), "partition", "offset", "hvec",
         F.col("prev.hvec").alias("prev_hvec"),
     )
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+def _timed_sql() -> str:
+    from bedwatch.sources.messages import REPLAY_TOPIC_BATCH_SQL
+
+    return f"""
+SELECT d.*, m."timestamp" FROM ({REPLAY_TOPIC_BATCH_SQL}) d
+JOIN (SELECT "partition", "offset", "timestamp" FROM er_messages) m USING ("partition", "offset")
+WHERE d.hpid IS NOT NULL AND d.created_at IS NOT NULL
+"""
+
+
+STREAM_HOURLY_REGION_STATS_SQL = f"""
+WITH g AS (
+  SELECT date_trunc('hour', created_at) AS stat_hour, region,
+         sum(hvec) AS s, count(hvec) AS n, count(*) FILTER (WHERE hvec <= 0) AS z, count(*) AS t
+  FROM ({_timed_sql()}) GROUP BY 1, 2)
+SELECT stat_hour, region,
+  CAST(CASE WHEN n > 0 THEN CAST(sign(s) * ((abs(s) * 200 + n) // (2 * n)) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(5,2)) AS avg_beds,
+  CAST(z AS INTEGER) AS zero_count, CAST(t AS INTEGER) AS total_hospitals,
+  CAST(CAST((z * 2000 + t) // (2 * t) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,2)) AS saturation_pct
+FROM g
+"""
+
+STREAM_LATEST_STATUS_SQL = f"""
+SELECT hpid, created_at, hvec,
+  CASE WHEN hvec >= 10 THEN 'available' WHEN hvec >= 0 THEN 'near' WHEN hvec < 0 THEN 'saturated' END AS status
+FROM (SELECT *, row_number() OVER (PARTITION BY hpid ORDER BY created_at DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM ({_timed_sql()}))
+WHERE rn = 1
+"""
+
+STREAM_INGEST_LAG_SQL = f"""
+WITH l AS (
+  SELECT date_trunc('hour', created_at) AS stat_hour,
+         epoch_us("timestamp") - epoch_us(timezone('Asia/Seoul', created_at)) AS lag_us
+  FROM ({_timed_sql()}))
+SELECT stat_hour, count(*) AS records, count(*) FILTER (WHERE lag_us > 60000000) AS late_records,
+       max(lag_us) / 1000000.0 AS max_lag_seconds
+FROM l GROUP BY 1
+"""
+
+STREAM_DEDUPE_RETRIES_SQL = """
+SELECT "partition", "offset", "timestamp", decode(value) AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM er_messages WHERE value IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAM_SATURATION_ALERTS_SQL = f"""
+SELECT hpid, created_at, "partition", "offset", hvec, prev_hvec
+FROM (SELECT *, lag(hvec) OVER (PARTITION BY hpid ORDER BY created_at, "timestamp", "partition", "offset") AS prev_hvec,
+             row_number() OVER (PARTITION BY hpid ORDER BY created_at, "timestamp", "partition", "offset") AS rn
+      FROM ({_timed_sql()}) WHERE hvec IS NOT NULL)
+WHERE hvec < 0 AND (rn = 1 OR prev_hvec >= 0)
+"""

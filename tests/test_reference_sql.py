@@ -7,6 +7,7 @@ import pytest
 from bedwatch import datasets as ds
 from bedwatch.operators import dashboard, directory, readings, sequences, stats
 from bedwatch.sources import messages
+from bedwatch.streaming import stateful
 from tests.compare import assert_same
 
 CASES = {
@@ -48,6 +49,11 @@ CASES = {
     "replay_topic_batch": (ds.replay_topic_batch, messages.REPLAY_TOPIC_BATCH_SQL),
     "stamp_ingest_time": (ds.stamp_ingest_time, messages.STAMP_INGEST_TIME_SQL),
     "message_rejects": (ds.message_rejects, messages.MESSAGE_REJECTS_SQL),
+    "stream_hourly_region_stats": (ds.stream_hourly_region_stats, stateful.STREAM_HOURLY_REGION_STATS_SQL),
+    "stream_latest_status": (ds.stream_latest_status, stateful.STREAM_LATEST_STATUS_SQL),
+    "stream_ingest_lag": (ds.stream_ingest_lag, stateful.STREAM_INGEST_LAG_SQL),
+    "stream_dedupe_retries": (ds.stream_dedupe_retries, stateful.STREAM_DEDUPE_RETRIES_SQL),
+    "stream_saturation_alerts": (ds.stream_saturation_alerts, stateful.STREAM_SATURATION_ALERTS_SQL),
 }
 
 
