@@ -197,3 +197,17 @@ SELECT id, origin AS original_id, created_at FROM ({_REPLAY_ORIGIN_SQL}) WHERE o
 DEDUPE_READINGS_SQL = f"""
 SELECT id, hpid, hvec, created_at, region FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin >= id
 """
+
+# The registered hour-range dataset uses the most recently queued run's interval.
+FILTER_HOUR_RANGE_SQL = """
+WITH run AS (SELECT data_interval_start AS s, data_interval_end AS e FROM rollup_runs
+             ORDER BY queued_at DESC, run_id DESC LIMIT 1),
+b AS (SELECT date_trunc('hour', timezone('Asia/Seoul', s)) AS lo, date_trunc('hour', timezone('Asia/Seoul', e)) AS hi FROM run)
+SELECT id, hpid, hvec, created_at, region FROM er_realtime, b WHERE created_at >= lo AND created_at < hi
+"""
+
+SCAN_TABLE_SQL = """
+SELECT id, hpid, hpname, hvec, hvoc, hvgc, hvctayn, hvmriayn, hvangioayn, hvventiayn, notice_msg, data_type,
+       created_at, duty_tel, region
+FROM er_realtime
+"""

@@ -21,6 +21,8 @@ CASES = {
     "poll_completeness": (ds.poll_completeness, stats.POLL_COMPLETENESS_SQL),
     "hospital_daily_summary": (ds.hospital_daily_summary, stats.HOSPITAL_DAILY_SUMMARY_SQL),
     "join_hospitals": (ds.join_hospitals, readings.JOIN_HOSPITALS_SQL),
+    "filter_hour_range": (ds.filter_hour_range, readings.FILTER_HOUR_RANGE_SQL),
+    "scan_table": (ds.scan_table, readings.SCAN_TABLE_SQL),
     "classify_status": (ds.classify_status, readings.CLASSIFY_STATUS_SQL),
     "latest_status_per_hospital": (ds.latest_status_per_hospital, readings.LATEST_STATUS_SQL),
     "replayed_batches": (ds.replayed_batches, readings.REPLAYED_BATCHES_SQL),
