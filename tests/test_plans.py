@@ -47,3 +47,27 @@ def test_broadcast_only_after_the_size_check(spark):
         assert "BroadcastHashJoin" not in plan(facts.join(bounded_broadcast(small, max_bytes=100), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_each_payload_is_parsed_once(spark, sf0001):
+    decode = plan(ds.decode_json(spark, sf0001))
+    assert decode.count("parseJson") == 1
+    rejects = plan(ds.message_rejects(spark, sf0001))
+    assert rejects.count("parseJson") == 1
+    beds = plan(ds.normalize_beds(spark, sf0001))
+    assert beds.count("from_xml") + beds.count("XmlToStructs") == 1
+
+
+@pytest.mark.parametrize("name", ["hourly_region_stats", "saturation_episodes", "replayed_batches", "feed_gaps"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, name):
+    from tests.compare import rows_of_spark
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows_of_spark(getattr(ds, name)(spark, sf001))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rows_of_spark(getattr(ds, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert one == many
