@@ -13,6 +13,7 @@ Layout:
   live feed, dashboard refresh).
 * ``streaming`` - Structured Streaming jobs over the topic.
 * ``datasets``  - every named dataset as a function of (spark, tables folder).
+* ``session``   - a Spark session configured the way the jobs expect.
 """
 
 __all__ = ["datasets"]
