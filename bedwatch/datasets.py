@@ -179,6 +179,16 @@ def current_region_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.current_region_capacity(t.readings(), t.hospitals())
 
 
+def regional_capacity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return dashboard.regional_capacity_trend(t.readings(), t.hospitals())
+
+
+def stale_hospitals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return dashboard.stale_hospitals(t.readings(), t.hospitals())
+
+
 def nearest_open_er(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
     return dashboard.nearest_open_er(t.readings(), t.hospitals())

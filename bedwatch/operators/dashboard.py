@@ -301,3 +301,65 @@ SELECT ranking, rnk, item, value FROM r WHERE rnk <= 3
 
 
 PEAK_RANKINGS_SQL = _peak_rankings_sql()
+
+
+def regional_capacity_trend(readings: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Free ER beds per hour and directory region, for a capacity-over-time chart.
+
+    Each hospital counts once per hour with its last reading of that hour that
+    has a known bed count (greatest ``created_at``, ties by greatest ``id``);
+    per hour and region: reporting hospitals and the sum of their free beds.
+    The per-hospital pick is a hash aggregation (``max_by`` on a fixed-width
+    ordering code), so no hospital's hour is sorted whole in one task.
+    """
+    from bedwatch.functions.time import floor_hour
+    from bedwatch.operators.dimension import bounded_broadcast
+    from bedwatch.operators.readings import order_code
+
+    rows = readings.filter(F.col("hpid").isNotNull() & F.col("hvec").isNotNull())
+    last = rows.groupBy("hpid", floor_hour("created_at").alias("stat_hour")).agg(
+        F.max_by("hvec", order_code(F.col("created_at"), F.col("id"))).alias("hvec")
+    )
+    joined = last.join(bounded_broadcast(hospitals.select("hpid", "region")), "hpid")
+    return joined.groupBy("stat_hour", "region").agg(
+        F.count(F.lit(1)).alias("hospitals"), F.sum(F.col("hvec").cast("long")).alias("free_beds")
+    )
+
+
+REGIONAL_CAPACITY_TREND_SQL = """
+WITH l AS (
+  SELECT hpid, date_trunc('hour', created_at) AS stat_hour, hvec,
+         row_number() OVER (PARTITION BY hpid, date_trunc('hour', created_at) ORDER BY created_at DESC, id DESC) AS rn
+  FROM er_realtime WHERE hpid IS NOT NULL AND hvec IS NOT NULL)
+SELECT l.stat_hour, h.region, count(*) AS hospitals, sum(l.hvec) AS free_beds
+FROM l JOIN er_hospitals h ON l.hpid = h.hpid WHERE l.rn = 1 GROUP BY 1, 2
+"""
+
+
+def stale_hospitals(readings: DataFrame, hospitals: DataFrame, threshold_minutes: int = 30) -> DataFrame:
+    """Directory ER hospitals (``duty_eryn = '1'``) whose latest reading under their exact
+    id is more than ``threshold_minutes`` older than the newest reading of the fact,
+    or that never reported (``last_reading`` and ``age_minutes`` NULL).
+    """
+    from bedwatch.functions.time import local_micros
+
+    newest = readings.select(F.max("created_at")).scalar()
+    last = readings.filter(F.col("hpid").isNotNull()).groupBy("hpid").agg(F.max("created_at").alias("last_reading"))
+    er = hospitals.filter(F.col("duty_eryn") == "1").select("hpid", "hpname", "region")
+    age = (local_micros(newest) - local_micros(F.col("last_reading"))) / F.lit(60_000_000.0)
+    return (
+        er.join(last, "hpid", "left")
+        .withColumn("age_minutes", age)
+        .filter(F.col("last_reading").isNull() | (F.col("age_minutes") > threshold_minutes))
+        .select("hpid", "hpname", "region", "last_reading", "age_minutes")
+    )
+
+
+STALE_HOSPITALS_SQL = """
+WITH n AS (SELECT max(created_at) AS newest FROM er_realtime),
+l AS (SELECT hpid, max(created_at) AS last_reading FROM er_realtime WHERE hpid IS NOT NULL GROUP BY 1)
+SELECT h.hpid, h.hpname, h.region, l.last_reading,
+       (epoch_us(n.newest) - epoch_us(l.last_reading)) / 60000000.0 AS age_minutes
+FROM er_hospitals h CROSS JOIN n LEFT JOIN l ON h.hpid = l.hpid
+WHERE h.duty_eryn = '1' AND (l.last_reading IS NULL OR (epoch_us(n.newest) - epoch_us(l.last_reading)) / 60000000.0 > 30)
+"""

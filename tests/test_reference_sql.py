@@ -46,6 +46,8 @@ CASES = {
     "nearest_open_er": (ds.nearest_open_er, dashboard.NEAREST_OPEN_ER_SQL),
     "current_region_capacity": (ds.current_region_capacity, dashboard.CURRENT_REGION_CAPACITY_SQL),
     "peak_rankings": (ds.peak_rankings, dashboard.PEAK_RANKINGS_SQL),
+    "regional_capacity_trend": (ds.regional_capacity_trend, dashboard.REGIONAL_CAPACITY_TREND_SQL),
+    "stale_hospitals": (ds.stale_hospitals, dashboard.STALE_HOSPITALS_SQL),
     "decode_json": (ds.decode_json, messages.DECODE_JSON_SQL),
     "region_from_phone": (ds.region_from_phone, messages.REGION_FROM_PHONE_SQL),
     "replay_topic_batch": (ds.replay_topic_batch, messages.REPLAY_TOPIC_BATCH_SQL),
