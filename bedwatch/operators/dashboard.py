@@ -8,7 +8,11 @@ from pyspark.sql.window import Window
 
 from bedwatch.functions.arith import rounded_ratio
 from bedwatch.functions.status import bed_status
-from bedwatch.operators.readings import latest_per_hospital
+from bedwatch.functions.time import floor_hour, local_micros
+from bedwatch.operators.dimension import bounded_broadcast
+from bedwatch.operators.directory import DISTRICT_ER_COUNTS_SQL
+from bedwatch.operators.readings import latest_per_hospital, order_code
+from bedwatch.operators.stats import REGION_SATURATION_SQL
 
 # Dashboard row limit.
 ROW_LIMIT = 5000
@@ -284,9 +288,6 @@ FROM l JOIN er_hospitals h ON l.hpid = h.hpid GROUP BY h.region
 
 
 def _peak_rankings_sql() -> str:
-    from bedwatch.operators.directory import DISTRICT_ER_COUNTS_SQL
-    from bedwatch.operators.stats import REGION_SATURATION_SQL
-
     return f"""
 WITH hod AS ({HOUR_OF_DAY_PROFILE_SQL}), reg AS ({REGION_SATURATION_SQL}), dis AS ({DISTRICT_ER_COUNTS_SQL}),
 r AS (
@@ -312,10 +313,6 @@ def regional_capacity_trend(readings: DataFrame, hospitals: DataFrame) -> DataFr
     The per-hospital pick is a hash aggregation (``max_by`` on a fixed-width
     ordering code), so no hospital's hour is sorted whole in one task.
     """
-    from bedwatch.functions.time import floor_hour
-    from bedwatch.operators.dimension import bounded_broadcast
-    from bedwatch.operators.readings import order_code
-
     rows = readings.filter(F.col("hpid").isNotNull() & F.col("hvec").isNotNull())
     last = rows.groupBy("hpid", floor_hour("created_at").alias("stat_hour")).agg(
         F.max_by("hvec", order_code(F.col("created_at"), F.col("id"))).alias("hvec")
@@ -341,8 +338,6 @@ def stale_hospitals(readings: DataFrame, hospitals: DataFrame, threshold_minutes
     id is more than ``threshold_minutes`` older than the newest reading of the fact,
     or that never reported (``last_reading`` and ``age_minutes`` NULL).
     """
-    from bedwatch.functions.time import local_micros
-
     newest = readings.select(F.max("created_at")).scalar()
     last = readings.filter(F.col("hpid").isNotNull()).groupBy("hpid").agg(F.max("created_at").alias("last_reading"))
     er = hospitals.filter(F.col("duty_eryn") == "1").select("hpid", "hpname", "region")

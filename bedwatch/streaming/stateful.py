@@ -20,7 +20,7 @@ from bedwatch.functions.regions import phone_region
 from bedwatch.functions.status import bed_status
 from bedwatch.functions.time import LOCAL_TZ, floor_hour, local_to_instant_micros
 from bedwatch.operators.sequences import with_previous
-from bedwatch.sources.messages import decode, value_text
+from bedwatch.sources.messages import REPLAY_TOPIC_BATCH_SQL, decode, value_text
 from bedwatch.streaming.ingest import TRIGGER_SECONDS, _batch_path
 
 _SEQ = "_batch"
@@ -162,8 +162,6 @@ def saturation_alerts(history: DataFrame) -> DataFrame:
 # --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
 
 def _timed_sql() -> str:
-    from bedwatch.sources.messages import REPLAY_TOPIC_BATCH_SQL
-
     return f"""
 SELECT d.*, m."timestamp" FROM ({REPLAY_TOPIC_BATCH_SQL}) d
 JOIN (SELECT "partition", "offset", "timestamp" FROM er_messages) m USING ("partition", "offset")
