@@ -50,3 +50,30 @@ def test_live_feed_messages_decode_to_their_columns(spark, sf0001):
     snapshot = ds.dedupe_snapshot(spark, sf0001)
     assert feed.count() == snapshot.count()
     assert feed.filter(F.col("notice_msg").isNull()).count() == 0
+
+
+def test_notices_as_of_matches_a_python_walk_over_the_landed_responses(spark, sf001):
+    import bisect
+
+    snap = ds.dedupe_snapshot(spark, sf001).select("fetched_at", "page_no", "hpid").collect()
+    notices = ds.extract_notices(spark, sf001).collect()
+    polls = sorted({r.fetched_at for r in snap})
+    refresh_of_call = {}
+    for n in notices:
+        i = bisect.bisect_right(polls, n.fetched_at) - 1
+        if i >= 0:
+            refresh_of_call.setdefault(polls[i], {})
+            best = refresh_of_call[polls[i]].get(n.request_hpid)
+            if best is None or (n.fetched_at, n.notice_msg) > best:
+                refresh_of_call[polls[i]][n.request_hpid] = (n.fetched_at, n.notice_msg)
+    refreshes = sorted(refresh_of_call)
+    want = {}
+    for r in snap:
+        i = bisect.bisect_right(refreshes, r.fetched_at) - 1
+        text = ""
+        if i >= 0:
+            hit = refresh_of_call[refreshes[i]].get(r.hpid)
+            text = hit[1] if hit else ""
+        want[(r.fetched_at, r.page_no, r.hpid)] = text
+    got = {(r.fetched_at, r.page_no, r.hpid): r.notice_msg for r in ds.notices_as_of(spark, sf001).collect()}
+    assert got == want
