@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +36,8 @@ def to_readings(decoded: DataFrame, created_at: Column) -> DataFrame:
 # --- the ingest stream --------------------------------------------------------------
 
 TRIGGER_SECONDS = 30
+# Folder, inside the fact, of per-batch row counts; its leading underscore keeps it out of fact reads.
+BATCH_LOG = "_batches"
 
 
 def file_topic_stream(
@@ -131,7 +133,20 @@ def append_batch(
     if batch.isEmpty():
         return
     out = enforce_limits(batch, limits, "er_realtime") if limits else batch
-    out.write.mode("overwrite").parquet(_batch_path(fact_path, checkpoint, batch_id))
+    seen = Observation(f"batch_{batch_id}")
+    out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        _batch_path(fact_path, checkpoint, batch_id)
+    )
+    # One row per written batch, counted during the write; replays overwrite their own row.
+    log = batch.sparkSession.createDataFrame(
+        [(run_id(checkpoint), batch_id, seen.get["rows"])], "run string, batch_id long, rows long"
+    ).withColumn("written_at", F.current_timestamp())
+    log.coalesce(1).write.mode("overwrite").parquet(_batch_path(f"{fact_path.rstrip('/')}/{BATCH_LOG}", checkpoint, batch_id))
+
+
+def read_batch_log(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Rows appended per micro-batch (empty batches are skipped and not logged)."""
+    return spark.read.parquet(f"{fact_path.rstrip('/')}/{BATCH_LOG}").select("run", "batch_id", "rows", "written_at")
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

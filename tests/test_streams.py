@@ -152,3 +152,14 @@ def test_publish_stream_records_decode_to_the_feed(spark, sf0001):
     decoded = decode(published.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)))
     feed = ds.live_feed_publish(spark, sf0001)
     assert rows(decoded, ["hpid", "hvec", "notice_msg"]) == rows(feed, ["hpid", "hvec", "notice_msg"])
+
+
+def test_ingest_logs_rows_per_batch(spark, sf0001):
+    source = split_topic(spark, sf0001, 3)
+    root = storage.new_work_dir(spark, "test_batch_log")
+    fact, ckpt = f"{root}/fact", f"{root}/checkpoint"
+    stream = ingest.ingest_rows(ingest.file_topic_stream(spark, source, max_files_per_trigger=1))
+    ingest.start_ingest(stream, fact, ckpt, available_now=True).awaitTermination()
+    log = ingest.read_batch_log(spark, fact).collect()
+    assert len(log) == 3
+    assert sum(r.rows for r in log) == ingest.read_fact(spark, fact).count()
