@@ -39,8 +39,8 @@ _SLICE = 500
 _tables: dict[int, vocab.WordTable] = {}
 
 
-def _id_bytes(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class IdWriter:

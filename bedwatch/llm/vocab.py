@@ -9,6 +9,7 @@ the other, so each worker encodes a word once and looks it up from then on.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from pyspark import Broadcast
@@ -19,6 +20,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 MAX_KEPT = 1_000_000  # words a worker keeps before it starts anew
 MAX_KEPT_BYTES = 64  # longer words are encoded each time
 
+_PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
 _loaded: dict[int, Tokenizer] = {}
 
 
@@ -45,21 +47,32 @@ def load(content: bytes) -> Tokenizer:
 
 
 class WordTable(dict):
-    """What ``make`` gives for the encoding of each word; emptied when it holds over MAX_KEPT."""
+    """What ``make`` gives for the ids of each word; emptied when it holds over MAX_KEPT."""
 
-    def __init__(self, tokenizer: Tokenizer, make: Callable):
+    def __init__(self, tokenizer: Tokenizer, make: Callable[[list[int]], object]):
         super().__init__()
         self.tokenizer = tokenizer
         self.make = make
+        # Where case is dropped and letters part from punctuation, the model alone encodes plain words much faster.
+        self.plain = tokenizer.encode("Ab.", add_special_tokens=False).ids == self._model_ids("ab") + self._model_ids(".")
+
+    def _model_ids(self, piece: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(piece)]
 
     def cover(self, words: set[bytes]) -> set[bytes]:
         """Hold all ``words``, encoding those that are new; returns these."""
         if len(self) > MAX_KEPT:
             self.clear()
-        if new := list(words.difference(self)):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.update(zip(new, map(self.make, found)))
-        return set(new)
+        new, other = words.difference(self), []
+        marks = {mark: self._model_ids(mark) if mark else [] for mark in ("", ".", ",")}
+        for word in new:
+            if self.plain and (m := _PLAIN.fullmatch(word)):
+                self[word] = self.make(self._model_ids(m[1].decode().lower()) + marks[m[2].decode()])
+            else:
+                other.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        self.update((w, self.make(e.ids)) for w, e in zip(other, found))
+        return new
 
     def forget_long(self, words: set[bytes]) -> None:
         for w in words:
