@@ -1,19 +1,22 @@
 """Group documents whose sets of word shingles overlap by 75 % or more.
 
 1. Sets that may be similar are brought together: two sets with a Jaccard similarity of s share one of the first
-   n - ceil(s * n) + 1 shingles of each, in any order common to all. The order here is rare shingles first, so
-   passages that many documents quote bring nobody together. Documents that meet form clusters.
+   n - ceil(s * n) + 1 shingles of each, in any order common to all. The order here starts with shingles of rare
+   words and ends with those that many documents hold, so neither chance nor a passage that is quoted everywhere
+   brings documents together. Documents that meet form clusters.
 2. Clusters are compared in tiles: bands of similar size, cut into blocks where a cluster is large. Each set has a
    bitmap of the parity of its hashed shingles. Bits that differ between two bitmaps are shingles that differ, which
    bounds the overlap from above; only pairs that can still reach s have their sorted arrays intersected.
 3. The links found are joined to components.
 
-Equal sets count as one from the start. Shingles and sets are known by 64-bit hashes.
+Equal sets count as one from the start. Sets are known by 64-bit hashes, shingles by 56 bits below a byte for their
+place in the order, so a sorted set is in that order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,10 @@ from bedwatch.sources.landed import read_table
 WORDS = 5
 PERCENT = 75
 TILE_ROWS = 1_024
-COMMON_SHINGLES = 500_000
+COMMON = 500_000  # shingles and words that the order knows
 COUNTED = 4_000_000  # shingles that a task counts at a time
 SEEN_OFTEN = 4  # times in so many shingles, for a shingle to be common
+WORD_SLOTS, SHINGLE_SLOTS = 2**20, 2**22  # sizes of the two tables of the order, whatever the corpus
 _SLICE = 500
 
 _random = np.random.default_rng(5)
@@ -59,8 +63,32 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, _mixed((sums[ends] - sums[starts]) * _powers[1, starts])
 
 
-def shingle_sets(texts: list[bytes], size: int = WORDS) -> list[np.ndarray]:
-    """Sorted hashes of the distinct shingles of ``size`` words of each text; a shorter text is one shingle, an empty one none."""
+@dataclass
+class Order:
+    """Which shingles come last: a number for words and for shingles, found by hash and larger for frequent ones.
+
+    Hashes that share a slot share its number. That costs a little time and no result: any order serves.
+    """
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Table, shingles: pa.Table) -> Order:
+        tables = []
+        for found, slots in ((words, WORD_SLOTS), (shingles, SHINGLE_SLOTS)):
+            table = np.zeros(slots, np.uint8)
+            size = np.log2(found.column("n").to_numpy().astype(float)) if found.num_rows else np.zeros(0)
+            np.maximum.at(table, found.column("hash").to_numpy() & (slots - 1), np.minimum(size, 40).astype(np.uint8))
+            tables.append(table)
+        return cls(*tables)
+
+
+def shingle_sets(texts: list[bytes], order: Order | None = None, size: int = WORDS) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct shingles of ``size`` words of each text, sorted, and the hashes of all words.
+
+    A text of fewer words is one shingle, one without words has none.
+    """
     data = np.frombuffer(b" ".join(texts), np.uint8)
     starts, words = _word_hashes(data)
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
@@ -68,15 +96,24 @@ def shingle_sets(texts: list[bytes], size: int = WORDS) -> list[np.ndarray]:
     full = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size):
         full += words[i:len(full) + i] * _PLACES[i]
-    full, out = _mixed(full), []
+    full = _mixed(full) >> np.uint64(8)
+    if order:
+        each = order.words[(words & np.uint64(WORD_SLOTS - 1)).astype(np.int64)]
+        place = np.zeros(len(full), np.uint8)
+        for i in range(size):
+            place += each[i:len(full) + i]  # at most 5 * 40
+        often = order.shingles[(full & np.uint64(SHINGLE_SLOTS - 1)).astype(np.int64)]
+        place = np.where(often > 0, 200 + often, place)
+        full |= place.astype(np.uint64) << np.uint64(56)
+    out = []
     for low, high in zip(bounds[:-1], bounds[1:]):
         if high - low >= size:
             out.append(np.unique(full[low:high - size + 1]))
         elif high > low:
-            out.append(_mixed((words[low:high] * _PLACES[:high - low]).sum(keepdims=True, dtype=np.uint64) + _PLACES[size:] * np.array([high - low], np.uint64)))
+            out.append(_mixed((words[low:high] * _PLACES[:high - low]).sum(keepdims=True, dtype=np.uint64) + _PLACES[size:] * np.array([high - low], np.uint64)) >> np.uint64(8))
         else:
             out.append(np.zeros(0, np.uint64))
-    return out
+    return out, words
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -86,33 +123,37 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(_mixed(np.array([(_mixed(shingles + np.uint64(_BASE))).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _slices(batches: Iterator[pa.RecordBatch], order: Order | None = None) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     for batch in batches:
         for at in range(0, batch.num_rows, _SLICE):
             part = batch.slice(at, _SLICE)
-            yield part, shingle_sets([t or b"" for t in part.column("text").to_pylist()])
+            yield part, *shingle_sets([t or b"" for t in part.column("text").to_pylist()], order)
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several different sets of the task hold, with their number."""
+    """Words, and shingles that several different sets hold, that are frequent in a part of the task, with their number."""
     held: dict[int | None, np.ndarray] = {}
+    words: list[np.ndarray] = []
     size = 0
 
-    def counted() -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate([*held.values(), np.zeros(0, np.uint64)]), return_counts=True)
-        often = n >= SEEN_OFTEN
-        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["shingle", "n"])
+    def counted() -> Iterator[pa.RecordBatch]:
+        for is_word, parts in ((True, words), (False, list(held.values()))):
+            found, n = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]), return_counts=True)
+            often = n >= (max(SEEN_OFTEN, n.sum() / 200_000) if is_word else SEEN_OFTEN)
+            columns = [pa.array(np.full(often.sum(), is_word)), pa.array(found[often].view(np.int64)), pa.array(n[often].astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["is_word", "hash", "n"])
 
-    for _, sets in _slices(batches):
+    for _, sets, own in _slices(batches):
+        words.append(own)
         for shingles in sets:
             node = _node(shingles)
             if node not in held:
                 held[node] = shingles
                 size += len(shingles)
         if size >= COUNTED:
-            yield counted()
-            held, size = {}, 0
-    yield counted()
+            yield from counted()
+            held, words, size = {}, [], 0
+    yield from counted()
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,31 +222,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark, shelf = docs.sparkSession, Shelf(docs, "near-copies")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    common = texts.select("text").mapInArrow(_common, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    listed = common.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()  # any order serves; this one keeps clusters small
-    values, counts = listed.column("shingle").to_numpy().view(np.uint64), listed.column("n").to_numpy()
-    by_value = np.argsort(values)
-    shared = spark.sparkContext.broadcast((values[by_value], counts[by_value]))
+    common = shelf.keep(texts.select("text").mapInArrow(_common, "is_word boolean, hash bigint, n bigint").groupBy("is_word", "hash").agg(F.sum("n").alias("n")))
+    most = [common.filter(F.col("is_word") == w).orderBy(F.desc("n"), "hash").limit(COMMON).select("hash", "n").toArrow() for w in (True, False)]
+    shared = spark.sparkContext.broadcast(Order.of(*most))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row (id, n, node) for each text, and rows (shingle, n, node) for the first shingles of each new set."""
-        often, times = shared.value
         known: set[int] = set()
-        for part, sets in _slices(batches):
+        for part, sets, _ in _slices(batches, shared.value):
             nodes, firsts, of = [_node(s) for s in sets], [], []
             for node, shingles in zip(nodes, sets):
-                if node is None or node in known:
-                    continue
-                known.add(node)
-                wanted = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
-                at = np.minimum(np.searchsorted(often, shingles), max(0, len(often) - 1))
-                is_common = often[at] == shingles if len(often) else np.zeros(len(shingles), bool)
-                rare = shingles[~is_common][:wanted]
-                if len(rare) < wanted:
-                    rest = shingles[is_common]
-                    rare = np.concatenate([rare, rest[np.argsort(times[at[is_common]], kind="stable")][:wanted - len(rare)]])
-                firsts.append(rare)
-                of.append((node, len(shingles)))
+                if node is not None and node not in known:
+                    known.add(node)
+                    firsts.append(shingles[:len(shingles) - -(-PERCENT * len(shingles) // 100) + 1])
+                    of.append((node, len(shingles)))
             if len(known) > 1_000_000:
                 known.clear()
             sizes = [len(f) for f in firsts]
@@ -226,7 +256,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     chosen = shelf.keep(members.join(sizes, "root").join(first, "node").select("id", "node", "root", "blocks"))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in _slices(batches):
+        for part, sets, _ in _slices(batches, shared.value):
             same = [_node(s) == node for s, node in zip(sets, part.column("node").to_pylist())]  # rows may share an id
             part = part.drop_columns(["text"]).append_column("n", pa.array([len(s) for s in sets], pa.int32())).append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
             yield part.filter(pa.array(same))
