@@ -129,7 +129,8 @@ def fit(texts: list[bytes], labels: list[int], steps: int = STEPS) -> LineField:
     """The field for documents labelled 1 (good) or 0. Without any, every score is a half."""
     if not texts:
         return LineField(np.zeros(line_features([b""])[0].shape[1]), np.zeros((2, 2)), 0.0, 0.0)
-    features, sizes, lines = line_features(texts)
+    parts = [line_features(texts[at:at + 50]) for at in range(0, len(texts), 50)]  # the sums over bytes take far more room than the features
+    features, sizes, lines = map(np.concatenate, zip(*parts))
     label = np.asarray(labels)
     own, width = np.repeat(label, lines), features.shape[1]
     inner = np.ones(len(own), bool)
