@@ -6,8 +6,8 @@
    brings documents together. Documents that meet form clusters.
 2. Clusters are compared in tiles: bands of similar size, cut into blocks where a cluster is large. Each set has a
    bitmap of the parity of its hashed shingles. Bits that differ between two bitmaps are shingles that differ, which
-   bounds the overlap from above; only pairs that can still reach s have their sorted arrays intersected.
-3. The links found are joined to components.
+   bounds the overlap from above. Pairs that can still reach s by this bound make smaller clusters.
+3. Only these are compared again by the sorted arrays themselves, in tiles as before. Links are joined to components.
 
 Equal sets count as one from the start. Sets are known by 64-bit hashes, shingles by 56 bits below a byte for their
 place in the order, so a sorted set is in that order.
@@ -31,9 +31,9 @@ PERCENT = 75
 TILE_ROWS = 1_024
 COMMON = 500_000  # shingles and words that the order knows
 COUNTED = 4_000_000  # shingles that a task counts at a time
-SEEN_OFTEN = 4  # times in so many shingles, for a shingle to be common
+SEEN_OFTEN = 2  # times in so many shingles, for a shingle to be common
 WORD_SLOTS, SHINGLE_SLOTS = 2**20, 2**22  # sizes of the two tables of the order, whatever the corpus
-_SLICE = 500
+_SLICE = 200
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(1, 2**63, 256, np.uint64)
@@ -188,31 +188,61 @@ def linked(left: np.ndarray, right: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(left) + len(right) - both)
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = max(64, 1 << min(13, int(max(map(len, sets))).bit_length()))
-    return np.stack([np.packbits(np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1) for s in sets]).view(np.uint64)
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """Parities of the numbers of shingles by their last bits, about a bit for each shingle, 64 to 8,192 in all."""
+    bits = 1 << min(13, max(6, len(shingles).bit_length()))
+    return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _aligned(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of equal length: halves of longer ones are folded together, which keeps their parities."""
+    shortest, out = min(map(len, bitmaps)), []
+    for bitmap in bitmaps:
+        out.append(np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, shortest // 8), axis=0))
+    return np.stack(out)
 
 
 def _tile_links(tile: pa.Table) -> pa.Table:
-    """Links (a, b) that join all similar sets of a tile; pairs that are joined already are not compared."""
-    order = np.argsort(tile.column("node").to_numpy())
-    nodes, rows = tile.column("node").to_numpy()[order], tile.column("shingles").to_pylist()
-    sets = [np.frombuffer(rows[i], np.uint64) for i in order]
-    n, group, found = np.array([len(s) for s in sets]), np.arange(len(sets)), []
-    bitmaps = _bitmaps(sets) if len(sets) > 2 else None
-    for i in range(len(sets) - 1):
-        later = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
-        total = n[later] + n[i]
-        differ = np.bitwise_count(bitmaps[later] ^ bitmaps[i]).sum(axis=1, dtype=np.int64) if bitmaps is not None else np.abs(n[later] - n[i])
-        most = (total - np.maximum(differ, np.abs(n[later] - n[i]))) // 2
-        for j in later[100 * most >= PERCENT * (total - most)]:
-            if group[j] != group[i] and linked(sets[i], sets[j]):
-                found.append((nodes[i], nodes[j]))
-                group[group == group[j]] = group[i]
+    """Pairs (a, b) that join all sets of a tile that are similar or, without their shingles, can be.
+
+    Pairs that are joined already are not compared.
+    """
+    tile = tile.sort_by([("n", "ascending"), ("node", "ascending")])
+    nodes, n, found = tile.column("node").to_numpy(), tile.column("n").to_numpy().astype(np.int64), []
+    bits, group = tile.column("bits").to_pylist(), np.arange(len(nodes))
+    sets = [np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()] if "shingles" in tile.column_names else None
+    ends = np.searchsorted(n, 100 * n // PERCENT, side="right")  # sets beyond are too large to be similar
+    for low in range(0, len(nodes), 64):  # rows of near sizes share the width of their bitmaps
+        high = min(len(nodes), low + 64)
+        rows = _aligned(bits[low:ends[high - 1]])
+        for i in range(low, high):
+            later = np.flatnonzero(group[i + 1:ends[i]] != group[i]) + i + 1
+            total = n[later] + n[i]
+            differ = np.bitwise_count(rows[later - low] ^ rows[i - low]).sum(axis=1, dtype=np.int64)
+            most = (total - np.maximum(differ, n[later] - n[i])) // 2
+            for j in later[100 * most >= PERCENT * (total - most)]:
+                if group[j] != group[i] and (sets is None or linked(sets[i], sets[j])):
+                    found.append((nodes[i], nodes[j]))
+                    group[group == group[j]] = group[i]
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _compared(sets: DataFrame, clusters: DataFrame, shelf: Shelf) -> DataFrame:
+    """Components by :func:`_tile_links` of the ``sets`` (node, n, bits and maybe shingles) within each of the ``clusters``."""
+    members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
+    blocks = shelf.keep(members.groupBy("root").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks")))
+    placed = sets.join(shelf.keep(members.join(blocks, "root")), "node")
+    band = F.when(F.col("blocks") > 1, F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)).otherwise(0).cast("int")
+    tiles = (
+        placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("band", F.explode(F.when(F.col("blocks") > 1, F.array(band, band - 1)).otherwise(F.array(band))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("root", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *sets.columns)
+    )
+    return components(tiles.groupBy("root", "band", "low", "high").applyInArrow(_tile_links, "a bigint, b bigint"), shelf)
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_shingles and component_id, the smallest id reachable by links, its own included.
 
@@ -251,27 +281,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     met = rows.filter("shingle is not null").select("shingle", "n", "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
     clusters = components(met.mapInArrow(_meetings, "a bigint, b bigint"), shelf)
 
-    members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    sizes = shelf.keep(members.groupBy("root").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks")))
-    chosen = shelf.keep(members.join(sizes, "root").join(first, "node").select("id", "node", "root", "blocks"))
+    members = clusters.select("node").union(clusters.select("root").distinct())
+    chosen = members.join(first, "node").select("id", "node")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets, _ in _slices(batches, shared.value):
-            same = [_node(s) == node for s, node in zip(sets, part.column("node").to_pylist())]  # rows may share an id
-            part = part.drop_columns(["text"]).append_column("n", pa.array([len(s) for s in sets], pa.int32())).append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
-            yield part.filter(pa.array(same))
+            own = [(node, len(s), _bitmap(s), s.tobytes()) for s, node in zip(sets, part.column("node").to_pylist()) if _node(s) == node]  # rows may share an id
+            if own:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*own), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["node", "n", "bits", "shingles"])
 
-    sets = texts.join(chosen, "id").select("node", "root", "blocks", "text").mapInArrow(with_sets, "node bigint, root bigint, blocks int, n int, shingles binary")
-    band = F.when(F.col("blocks") > 1, F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)).otherwise(0).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    tiles = (
-        sets.withColumn("own", block)
-        .withColumn("band", F.explode(F.when(F.col("blocks") > 1, F.array(band, band - 1)).otherwise(F.array(band))))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles")
-    )
-    links = tiles.groupBy("root", "band", "low", "high").applyInArrow(_tile_links, "a bigint, b bigint")
-    joined = first.join(components(links, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    sets = shelf.keep(texts.join(chosen, "id").select("node", "text").mapInArrow(with_sets, "node bigint, n int, bits binary, shingles binary"))  # copies of a set do no harm
+    possible = _compared(sets.drop("shingles"), clusters, shelf)
+    joined = first.join(_compared(sets, possible, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = shelf.keep(joined.groupBy("root").agg(F.min("id").alias("component_id")))
     labels = shelf.keep(joined.join(lowest, "root").select("node", "component_id"))
     return own.join(labels, "node", "left").select(F.col("id").alias(id_col), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
