@@ -23,7 +23,7 @@ from bedwatch.sources.landed import read_table
 SAMPLE_DOCUMENTS = 3_000
 KEEP_FROM = 0.3
 STEPS = 150
-_SLICE = 500
+_SLICE = 100
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-MAX_KEPT = 1_000_000  # words a worker keeps before it starts anew
+MAX_KEPT = 500_000  # words a worker keeps before it starts anew
 MAX_KEPT_BYTES = 64  # longer words are encoded each time
 
 _PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
