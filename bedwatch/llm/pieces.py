@@ -27,7 +27,8 @@ from bedwatch.sources.landed import read_table
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in the vocabulary
 DROPOUT = 0.1
-VARIANTS = 4
+VARIANTS = 2
+MAX_KEPT = 1_000_000  # words a worker keeps over all variants
 UNITS = re.compile(rb"\n| *[^ \n]+| +")
 _NEVER = np.iinfo(np.int32).max
 _SLICE = 500
@@ -128,9 +129,10 @@ class PieceCodec:
     def encode(self, texts: list[bytes], variants: list[int]) -> list[bytes]:
         """Ids of each text, as little-endian 4-byte numbers."""
         words = [UNITS.findall(b" " + t) if t else [] for t in texts]
-        for v, known in enumerate(self.known):
-            if len(known) > vocab.MAX_KEPT // len(self.known):
+        if sum(map(len, self.known)) > MAX_KEPT:
+            for known in self.known:
                 known.clear()
+        for v, known in enumerate(self.known):
             own = [w for w, x in zip(words, variants) if x == v]
             if new := set().union(*own).difference(known):
                 self._learn(list(new), v)
