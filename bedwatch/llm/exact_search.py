@@ -98,6 +98,7 @@ def _search_shard(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
             found += [(query_id, -minus, score) for score, minus in hits]
         return pa.table([pa.array(x, pa.int64()) for x in zip(*found)], schema=HITS) if found else HITS.empty_table()
 
+    queries, rows = (x.toDF(*x.columns) for x in (queries, rows))  # both come from one table; new names keep their columns apart
     return queries.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
 
