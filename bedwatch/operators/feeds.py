@@ -97,8 +97,7 @@ def extract_notices(responses: DataFrame) -> DataFrame:
         responses.filter(F.col("endpoint") == NOTICES_ENDPOINT).select("request_hpid", "fetched_at", "xml"),
         rsp.NOTICE_TAGS,
     )
-    messages = F.flatten(F.array_compact(rsp.items()["symBlkMsg"]))
-    first_msg = F.when(rsp.accepted(), rsp.first(messages))
+    first_msg = F.when(rsp.accepted(), rsp.first(rsp.notice_texts()))
     return p.select("request_hpid", "fetched_at", F.coalesce(first_msg, F.lit("")).alias("notice_msg"))
 
 

@@ -43,16 +43,25 @@ def mart_rows(stats: DataFrame, written_at: F.Column | None = None, tz: str = LO
     return stats.withColumn("created_at", stamp).select(*MART_COLUMNS)
 
 
-def write_mart(rows: DataFrame, mart_path: str) -> None:
-    """Replace the mart's hours present in ``rows``; other hours stay."""
-    keyed = enforce_limits(rows, MART_LIMITS, "er_hourly_status").withColumn(
-        _PARTITION, hour_key(F.col("stat_hour"))
-    )
+def write_mart(rows: DataFrame, mart_path: str, hours: DataFrame | None = None) -> None:
+    """Replace all ``hours`` (column stat_hour; default: those of ``rows``) of the mart by ``rows``; other hours stay.
+
+    Each hour also gets a row without a region, which readers skip, so an hour that has no
+    readings any more loses the rows of an earlier run.
+    """
+    checked = enforce_limits(rows, MART_LIMITS, "er_hourly_status")
+    covered = (rows if hours is None else hours).select("stat_hour").distinct()
+    marks = covered.select(*[F.col(c) if c == "stat_hour" else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in MART_COLUMNS])
+    keyed = checked.unionByName(marks).withColumn(_PARTITION, hour_key(F.col("stat_hour")))
     overwrite_partitions(keyed.repartition(_PARTITION), mart_path, [_PARTITION])
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    return spark.read.parquet(mart_path).select(*MART_COLUMNS)
+    return _with_hours(spark, mart_path).select(*MART_COLUMNS)
+
+
+def _with_hours(spark: SparkSession, mart_path: str) -> DataFrame:
+    return spark.read.parquet(mart_path).filter(F.col("region").isNotNull())
 
 
 def hourly_rollup(
@@ -67,10 +76,11 @@ def hourly_rollup(
     """Roll one interval up into the mart and return the rows written."""
     window = filter_hour_range(readings.select("hpid", "hvec", "created_at"), start, end, tz)
     rows = mart_rows(hourly_region_stats(window, hospitals), tz=tz)
-    write_mart(rows, mart_path)
     s, e = instant_to_local_hour(start, tz), instant_to_local_hour(end, tz)
+    hours = [(s + _dt.timedelta(hours=i),) for i in range(int((e - s).total_seconds() // 3600))]
+    write_mart(rows, mart_path, spark.createDataFrame(hours, "stat_hour timestamp_ntz"))
     # Filtering on the partition column prunes the mart to the interval's hours.
-    written = spark.read.parquet(mart_path).filter(
+    written = _with_hours(spark, mart_path).filter(
         (F.col(_PARTITION) >= s.strftime("%Y%m%d%H")) & (F.col(_PARTITION) < e.strftime("%Y%m%d%H"))
     )
     return written.select(*MART_COLUMNS)
@@ -101,5 +111,5 @@ def rollup_backfill(
         bounded_broadcast(hours), "stat_hour", "left_semi"
     )
     rows = mart_rows(hourly_region_stats(in_scope.drop("stat_hour"), hospitals), tz=tz)
-    write_mart(rows, mart_path)
+    write_mart(rows, mart_path, hours)
     return read_mart(spark, mart_path)

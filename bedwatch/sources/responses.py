@@ -33,6 +33,10 @@ DIRECTORY_TAGS = (
 )
 
 _CORRUPT = "_corrupt_record"
+_NOTICE = "symBlkMsg"
+_ENVELOPE = ("resultCode", "resultMsg", "totalCount")
+# Anything but white space, comments and instructions after the root element.
+_TRAILING = r"(?s)</response\s*>\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*+\S"
 _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "mode": "PERMISSIVE",
@@ -45,16 +49,18 @@ def _texts() -> T.ArrayType:
 
 
 def response_schema(item_tags) -> T.StructType:
-    item = T.StructType([T.StructField(t, _texts()) for t in dict.fromkeys(item_tags)])
+    """Codes, items and notice texts wherever responses carry them: in their usual place, straight under
+    ``body`` or the root, or in several ``items`` blocks."""
+    tags = dict.fromkeys(item_tags)
+    item = T.StructType([T.StructField(t, _texts()) for t in tags])
+    loose = [T.StructField(_NOTICE, _texts())] if _NOTICE in tags else []
+    envelope = [T.StructField(t, _texts()) for t in _ENVELOPE]
+    here = [T.StructField("item", T.ArrayType(item)), *loose]
+    blocks = T.StructField("items", T.ArrayType(T.StructType(here)))
     return T.StructType([
-        T.StructField("header", T.StructType([
-            T.StructField("resultCode", _texts()),
-            T.StructField("resultMsg", _texts()),
-        ])),
-        T.StructField("body", T.StructType([
-            T.StructField("items", T.StructType([T.StructField("item", T.ArrayType(item))])),
-            T.StructField("totalCount", _texts()),
-        ])),
+        T.StructField("header", T.StructType(envelope)),
+        T.StructField("body", T.StructType([blocks, *here, *envelope])),
+        blocks, *here, *envelope,
         T.StructField(_CORRUPT, T.StringType()),
     ])
 
@@ -69,12 +75,17 @@ def parse(responses: DataFrame, item_tags=BED_TAGS + DIRECTORY_TAGS + NOTICE_TAG
     doc = F.from_xml(F.col("xml"), response_schema(item_tags), _XML_OPTIONS)
     return (
         responses.withColumn("doc", doc)
-        .withColumn("parse_ok", F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull())
+        .withColumn("parse_ok", F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull() & ~F.col("xml").rlike(_TRAILING))
     )
 
 
+def envelope(tag: str) -> Column:
+    """First text of an envelope tag, from the header, else the body, else the root."""
+    return F.when(F.col("parse_ok"), F.coalesce(*[first(F.col(f"doc.{place}{tag}")) for place in ("header.", "body.", "")]))
+
+
 def result_code() -> Column:
-    return F.when(F.col("parse_ok"), first(F.col("doc.header.resultCode")))
+    return envelope("resultCode")
 
 
 def accepted() -> Column:
@@ -86,21 +97,31 @@ def rejection_reason() -> Column:
     return F.when(~F.col("parse_ok"), "parse_error").when(~accepted(), "bad_code")
 
 
+def _everywhere(tag: str) -> Column:
+    """The elements of an array tag in all places, as one array."""
+    places = [F.flatten(F.array_compact(F.col(f"doc.{at}items.{tag}"))) for at in ("body.", "")] + [F.col(f"doc.{at}{tag}") for at in ("body.", "")]
+    return F.flatten(F.array_compact(F.array(*places)))
+
+
 def items() -> Column:
-    """The item array of a parsed document; empty when the body has none."""
-    return F.coalesce(F.col("doc.body.items.item"), F.array())
+    """All items of a parsed document; empty when it has none."""
+    return F.coalesce(_everywhere("item"), F.array())
+
+
+def notice_texts() -> Column:
+    """All notice texts of a parsed document, those of items first."""
+    return F.concat(F.coalesce(F.flatten(F.array_compact(items()[_NOTICE])), F.array()), F.coalesce(_everywhere(_NOTICE), F.array()))
 
 
 def scan_responses(responses: DataFrame) -> DataFrame:
     """Envelope of every landed response: parse status, code, message, declared total, item count."""
     p = parse(responses, item_tags=("hpid",))
-    ok = F.col("parse_ok")
     return p.select(
         "endpoint", "fetched_at", "request_hpid", "page_no", "parse_ok",
-        F.when(ok, first(F.col("doc.header.resultCode"))).alias("result_code"),
-        F.when(ok, first(F.col("doc.header.resultMsg"))).alias("result_msg"),
-        F.when(ok, first(F.col("doc.body.totalCount"))).alias("total_count"),
-        F.when(ok, F.size(items())).cast("int").alias("item_count"),
+        envelope("resultCode").alias("result_code"),
+        envelope("resultMsg").alias("result_msg"),
+        envelope("totalCount").alias("total_count"),
+        F.when(F.col("parse_ok"), F.size(items())).cast("int").alias("item_count"),
     )
 
 

@@ -253,3 +253,12 @@ def test_shuffle_partitions_sizing():
 
     assert shuffle_partitions_for(10) == 8
     assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
+
+
+def test_an_hour_without_readings_loses_its_old_rows(spark, sf001):
+    t, mart = Landed(spark, sf001), storage.new_work_dir(spark, "test_mart_emptied")
+    start = dt.datetime(2026, 4, 6, 0, 0, tzinfo=UTC)
+    args = (t.hospitals(), start, start + dt.timedelta(hours=1), mart)
+    assert rollup.hourly_rollup(spark, t.readings(), *args).count() > 0
+    assert rollup.hourly_rollup(spark, t.readings().limit(0), *args).count() == 0
+    assert rollup.read_mart(spark, mart).count() == 0

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from bedwatch import datasets as ds
 from bedwatch.operators import feeds
@@ -226,3 +227,22 @@ def test_first_notice_of_several(spark):
     bad = "<response><header><resultCode>03</resultCode></header><body><items><item><symBlkMsg>x</symBlkMsg></item></items></body></response>"
     df = docs_frame(spark, [doc, none, bad], endpoint=NOTICES)
     assert [r.notice_msg for r in feeds.extract_notices(df).orderBy("fetched_at").collect()] == ["first ", "", ""]
+
+
+def test_codes_items_and_notices_are_found_wherever_they_stand(spark):
+    # Made-up responses, laid out in other ways than usual.
+    item = "<item><hpid>A{0}</hpid></item>"
+    made = {
+        1: f"<response><resultCode>00</resultCode><body>{item.format(1)}{item.format(2)}</body></response>",
+        2: f"<response><header><resultCode>00</resultCode></header><body><items>{item.format(1)}</items><items>{item.format(2)}</items></body></response>",
+        3: "<response><header><resultCode>00</resultCode></header><body><symBlkMsg>closed</symBlkMsg></body></response>",
+        4: "<response><header><resultCode>00</resultCode></header></response> more",
+        5: "<response><header><resultCode>00</resultCode></header></response><response/>",
+        6: "<response><header><resultCode>00</resultCode></header></response>\n<!-- end -->\n",
+    }
+    rows = spark.createDataFrame([(i, x) for i, x in made.items()], "page_no int, xml string").selectExpr(
+        "'e' AS endpoint", "timestamp'2026-04-06 00:00:00' AS fetched_at", "'A1' AS request_hpid", "page_no", "xml")
+    found = {r.page_no: (r.parse_ok, r.result_code, r.item_count) for r in rsp.scan_responses(rows).collect()}
+    assert found == {1: (True, "00", 2), 2: (True, "00", 2), 3: (True, "00", 0), 4: (False, None, None), 5: (False, None, None), 6: (True, "00", 0)}
+    notices = feeds.extract_notices(rows.withColumn("endpoint", F.lit(NOTICES)).filter("page_no = 3"))
+    assert [r.notice_msg for r in notices.collect()] == ["closed"]
