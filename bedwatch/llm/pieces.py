@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,7 @@ class PieceCodec:
                 self.chars[ord(piece)] = i
         self.chars[ord(" ")] = plain[SPACE]
         self.known: list[dict[bytes, bytes]] = [{} for _ in range(variants)]
+        self.older: list[dict[bytes, bytes]] = [{} for _ in range(variants)]  # full tables, from which words in use move on
 
     def _rank(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray) -> np.ndarray:
         """Rank of the piece that two neighbours make, or _NEVER if there is none or the merge is skipped."""
@@ -71,7 +73,7 @@ class PieceCodec:
             x = key + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + rank.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
             x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
             x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-            rank = np.where((x >> np.uint64(11)).astype(float) < self.dropout * 2.0**53, _NEVER, rank)
+            rank = np.where(x < np.uint64(self.dropout * 2.0**64), _NEVER, rank)
         return rank
 
     def _segment(self, words: list[str], keys: np.ndarray) -> list[bytes]:
@@ -83,31 +85,39 @@ class PieceCodec:
         pieces[filled] = self.chars[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         start[:] = np.arange(wide)
         ranks = self._rank(pieces[:, :-1], pieces[:, 1:], start[:, :-1], keys[:, None])
-        out: list[bytes] = [b""] * len(words)
         rows = np.arange(len(words))
+        ids, counts, spelled = np.zeros(filled.shape, np.int32), np.zeros(len(words), np.int64), {}
         while len(rows):
             at = np.argmin(ranks, axis=1)
             best = ranks[np.arange(len(rows)), at]
             if (done := best == _NEVER).any():
-                for row, own, begins, n in zip(rows[done], pieces[done], start[done], lengths[done]):
-                    out[row] = own[:n].tobytes() if own[:n].min() >= 0 else self._with_bytes(words[row], own[:n], begins)
+                own, n, wide = pieces[done], lengths[done], pieces.shape[1]
+                ids[rows[done], :wide], counts[rows[done]] = own, n
+                for i in np.flatnonzero(((own < 0) & (np.arange(wide) < n[:, None])).any(axis=1)):
+                    row = rows[done][i]
+                    spelled[row] = self._with_bytes(words[row], own[i, :n[i]], start[done][i])
                 go = ~done
-                rows, pieces, start, ranks, lengths, keys, at, best = (x[go] for x in (rows, pieces, start, ranks, lengths, keys, at, best))
+                rows, lengths, keys, at, best = (x[go] for x in (rows, lengths, keys, at, best))
                 if not len(rows):
                     break
+                wide = int(lengths.max()) + 1
+                pieces, start, ranks = pieces[go, :wide], start[go, :wide], ranks[go, :wide - 1]
             line = np.arange(len(rows))
             pieces[line, at] = self.by_rank[best]
             after = np.arange(pieces.shape[1] - 1) > at[:, None]
-            for x in (pieces, start):
-                x[:, :-1] = np.where(after, x[:, 1:], x[:, :-1])
-                x[:, -1] = -1 if x is pieces else 0
-            ranks[:, :-1] = np.where(after[:, :-1], ranks[:, 1:], ranks[:, :-1])
-            ranks[:, -1] = _NEVER
+            np.copyto(pieces[:, :-1], pieces[:, 1:].copy(), where=after)
+            np.copyto(start[:, :-1], start[:, 1:].copy(), where=after)
+            np.copyto(ranks[:, :-1], ranks[:, 1:].copy(), where=after[:, :-1])
+            pieces[:, -1], start[:, -1], ranks[:, -1] = -1, 0, _NEVER
             lengths = lengths - 1
             ranks[line, at] = self._rank(pieces[line, at], pieces[line, at + 1], start[line, at], keys)
             before = np.maximum(at - 1, 0)
-            fresh = self._rank(pieces[line, before], pieces[line, before + 1], start[line, before], keys)
-            ranks[line, before] = fresh
+            ranks[line, before] = self._rank(pieces[line, before], pieces[line, before + 1], start[line, before], keys)
+        data = ids[np.arange(ids.shape[1]) < counts[:, None]].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(counts)).tolist()
+        out = [data[begin:end] for begin, end in zip([0, *ends], ends)]
+        for row, own in spelled.items():
+            out[row] = own
         return out
 
     def _with_bytes(self, word: str, pieces: np.ndarray, starts: np.ndarray) -> bytes:
@@ -120,7 +130,7 @@ class PieceCodec:
         words.sort(key=len)
         at = 0
         while at < len(words):
-            n = max(1, min(4096, 200_000 // (len(words[min(len(words), at + 4096) - 1]) + 1)))
+            n = max(1, min(8192, 200_000 // (len(words[min(len(words), at + 8192) - 1]) + 1)))
             part = words[at:at + n]
             keys = np.array([zlib.crc32(w, self.seed) * 2**20 + variant for w in part], np.uint64)
             self.known[variant].update(zip(part, self._segment([w.decode() for w in part], keys)))
@@ -129,17 +139,20 @@ class PieceCodec:
     def encode(self, texts: list[bytes], variants: list[int]) -> list[bytes]:
         """Ids of each text, as little-endian 4-byte numbers."""
         words = [UNITS.findall(b" " + t) if t else [] for t in texts]
-        if sum(map(len, self.known)) > MAX_KEPT:
-            for known in self.known:
-                known.clear()
-        for v, known in enumerate(self.known):
-            own = [w for w, x in zip(words, variants) if x == v]
-            if new := set().union(*own).difference(known):
-                self._learn(list(new), v)
+        long = []
+        for v in range(len(self.known)):
+            if len(self.known[v]) > MAX_KEPT // (2 * len(self.known)):
+                self.older[v], self.known[v] = self.known[v], {}
+            known, older = self.known[v], self.older[v]
+            new = set(filterfalse(known.__contains__, chain.from_iterable(w for w, x in zip(words, variants) if x == v)))
+            moved = {w: older[w] for w in new if w in older}
+            known.update(moved)
+            new.difference_update(moved)
+            self._learn(list(new), v)
+            long += [(known, w) for w in new if len(w) > vocab.MAX_KEPT_BYTES]
         out = [b"".join(map(self.known[v].__getitem__, w)) for w, v in zip(words, variants)]
-        for known in self.known:
-            for w in [w for w in set().union(*words) if len(w) > vocab.MAX_KEPT_BYTES]:
-                known.pop(w, None)
+        for known, w in long:
+            del known[w]
         return out
 
     def decode(self, ids: list[int]) -> bytes:
