@@ -1,7 +1,7 @@
 """Topic records: decoding and encoding the JSON message of one reading.
 
 A record's value is UTF-8 JSON with 13 fields. Decoding parses the text once
-into a variant and reads each field only when its JSON type is right: a count
+into variants and reads each field only when its JSON type is right: a count
 must be a JSON integer that fits 32 bits, every other field a JSON string.
 Anything else (a count sent as ``"5"``, truncated JSON, a non-object) becomes
 NULL instead of failing the batch.
@@ -49,14 +49,19 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+_AS_VARIANTS = "array<struct<" + ",".join(f"`{f}`:variant" for f in MESSAGE_FIELDS) + ">>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _parsed(value: Column) -> Column:
-    """Variant of a record that is valid UTF-8 text of a JSON object; NULL otherwise."""
+    """The JSON array of a record and an empty object, as structs of variants; NULL unless the record starts an object.
+
+    Only a record that is one whole object gives two elements: text after the object breaks the array, ends it early
+    or adds to it. Of repeated keys the last counts.
+    """
     text = value.cast("string")
     is_object = F.is_valid_utf8(text) & text.rlike(_JSON_OBJECT_START)
-    return F.when(is_object, F.try_parse_json(text))
-
-
-_AS_VARIANTS = "struct<" + ",".join(f"`{f}`:variant" for f in MESSAGE_FIELDS) + ">"
+    return F.when(is_object, F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _AS_VARIANTS, _STRICT))
 
 
 def _json_type(fields: Column, field: str) -> Column:
@@ -78,8 +83,8 @@ def _once(value: Column, build) -> Column:
     copies this expression (into a pushed-down filter, say) the document is
     still parsed once per copy rather than once per field.
     """
-    fields = F.try_variant_get(_parsed(value), "$", _AS_VARIANTS)
-    return F.element_at(F.transform(F.array(fields), build), 1)
+    fields = F.transform(F.array(_parsed(value)), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0))))
+    return F.element_at(F.transform(fields, build), 1)
 
 
 def _fields(fields: Column) -> Column:

@@ -144,3 +144,17 @@ def test_decode_edge_cases(spark):
     df = spark.createDataFrame([(i, v.encode() if v else None) for i, v in enumerate(values)], "offset long, value binary")
     got = [(r.hpid, r.hvec) for r in messages.decode(df, keep=("offset",)).orderBy("offset").collect()]
     assert got == [("A1", None), (None, None), (None, None), (" A2 ", -3), (None, None), (None, None)]
+
+
+def test_only_whole_objects_are_decoded(spark):
+    """Records made up for this test: text around the object, repeated keys, other JSON and near-JSON."""
+    texts = [
+        '{"hpid": "A1"}', ' \n{"hpid": "A1"}\t', '{"hpid": "A1"} junk', '{"hpid": "A1"}{"hvec": 1}', '{"hpid": "A1"},{"hvec": 1}',
+        '{"hpid": "A1"},', '{"hpid": "A1"}]', '{"hpid": "A1"}],[{"hvec": 1}', '{"hpid": "A1", "hpid": "A2"}', '{"hpid": "A1", "hpid": null}',
+        '{"other": {"a": 1, "a": 2}, "hvec": 3}', '{"hpid": "]"}', "{'hpid': 'A1'}", '{"hpid": "A1"', '{"hpid": "A1", "hvec": ', "{}", "[]",
+        '[{"hpid": "A1"}]', "", "null", '{"hvec": "5", "hpid": "A1"}', '{"hvec": 1.0}', '{"hvec": 3000000000}', '{"hvec": null}',
+    ]
+    rows = spark.createDataFrame([(0, i, None, bytearray(t.encode())) for i, t in enumerate(texts)], "partition int, offset bigint, timestamp timestamp, value binary")
+    same(messages.decode(rows), [(0, i, *[field(obj(t.encode()), f) for f in FIELDS]) for i, t in enumerate(texts)])
+    malformed = {r["offset"] for r in messages.rejects(rows).filter("reason = 'malformed_json'").collect()}
+    assert malformed == {i for i, t in enumerate(texts) if obj(t.encode()) is None}

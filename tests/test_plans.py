@@ -51,9 +51,9 @@ def test_broadcast_only_after_the_size_check(spark):
 
 def test_each_payload_is_parsed_once(spark, sf0001):
     decode = plan(ds.decode_json(spark, sf0001))
-    assert decode.count("parseJson") == 1
+    assert decode.count("from_json") == 1
     rejects = plan(ds.message_rejects(spark, sf0001))
-    assert rejects.count("parseJson") == 1
+    assert rejects.count("from_json") == 1
     beds = plan(ds.normalize_beds(spark, sf0001))
     assert beds.count("from_xml") + beds.count("XmlToStructs") == 1
 
