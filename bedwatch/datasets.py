@@ -386,8 +386,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------------------------
 
+FILES_PER_BATCH = 1_000  # of the landed topic, so that a long backlog is taken in batches
+
+
 def _topic_stream(spark: SparkSession, t: Landed) -> DataFrame:
-    return ingest.file_topic_stream(spark, t.path(TOPIC_RECORDS), partitions=spark.sparkContext.defaultParallelism)
+    return ingest.file_topic_stream(
+        spark, t.path(TOPIC_RECORDS), max_files_per_trigger=FILES_PER_BATCH, partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -476,13 +481,11 @@ def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact sink on its own: decode the topic in one batch and append it as one
-    micro-batch would be appended (replacing, on a rerun, what that batch wrote)."""
+    """The fact sink on its own: decode the topic in one batch and append it as one micro-batch would be appended."""
     t = Landed(spark, folder)
     fact = storage.new_work_dir(spark, "append_readings")
     rows = ingest.ingest_rows(t.topic())
     ingest.append_batch(rows, fact, "batch-replay", 0)
-    ingest.append_batch(rows, fact, "batch-replay", 0)
     return ingest.read_fact(spark, fact)
 
 

@@ -96,24 +96,27 @@ def time_of(code: F.Column) -> F.Column:
     return micros_to_ntz(micros)
 
 
-def latest_per_hospital(readings: DataFrame, require_hvec: bool = False) -> DataFrame:
-    """Each non-NULL ``hpid``'s row with the greatest ``created_at``, ties by greatest ``id``.
+def latest_per_hospital(readings: DataFrame, require_hvec: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    """hpid, id, hvec, created_at and the columns ``also`` of each non-NULL ``hpid``'s row with the greatest
+    ``created_at``, ties by greatest ``id``.
 
-    The winner's id comes from a hash aggregation of one fixed-width ordering
-    value per row (reduced map-side, so a hospital that sends a large share of
-    all readings never lands whole in one task); the winning rows are then
-    picked out of the fact by id with a size-checked broadcast.
+    One scan and a hash aggregation of fixed-width values, reduced map-side, so a hospital that sends a large
+    share of all readings never lands whole in one task. Text columns in ``also`` (few values per hospital) are
+    grouped by first, and the latest group is picked from these.
     """
     rows = readings.filter(F.col("hpid").isNotNull())
     if require_hvec:
         rows = rows.filter(F.col("hvec").isNotNull())
-    winners = rows.groupBy("hpid").agg(F.max(order_code(F.col("created_at"), F.col("id"))).alias("_code"))
-    ids = winners.select(id_of(F.col("_code")).alias("id"))
-    return rows.join(bounded_broadcast(ids), "id", "left_semi").select("hpid", *[c for c in rows.columns if c != "hpid"])
+    code = order_code(F.col("created_at"), F.col("id"))
+    latest = rows.groupBy("hpid", *also).agg(F.max(code).alias("_code"), F.max_by("hvec", code).alias("hvec"))
+    if also:
+        latest = latest.groupBy("hpid").agg(F.max("_code").alias("_code"), F.max_by(F.struct("hvec", *also), "_code").alias("_v"))
+        latest = latest.select("hpid", "_code", "_v.*")
+    return latest.select("hpid", id_of(F.col("_code")).alias("id"), "hvec", time_of(F.col("_code")).alias("created_at"), *also)
 
 
 def latest_status(readings: DataFrame) -> DataFrame:
-    latest = latest_per_hospital(readings.select("id", "hpid", "created_at", "hvec", "region"))
+    latest = latest_per_hospital(readings, also=("region",))
     return latest.select("hpid", "id", "created_at", "hvec", bed_status(F.col("hvec")).alias("status"), "region")
 
 

@@ -25,6 +25,11 @@ def _bucket(time_col: str, bucket_micros: int) -> Column:
     return F.floor(local_micros(F.col(time_col)) / F.lit(bucket_micros))
 
 
+def _order(order_cols: list[str]) -> Column:
+    """One value that sorts like ``order_cols``; fixed-width for (created_at, id), which keeps the aggregation hash-based."""
+    return order_code(*map(F.col, order_cols)) if order_cols == ["created_at", "id"] else F.struct(*order_cols)
+
+
 def _carry_join(inside: DataFrame, keys: list[str], carried: DataFrame) -> DataFrame:
     """Attach each bucket's carried value. ``inside`` is already partitioned by
     (keys, bucket) from its window, so only the small per-bucket table moves."""
@@ -43,25 +48,24 @@ def with_previous(
     in ``order_cols`` order (NULL for a key's first row).
 
     ``order_cols`` must start with ``time_col`` so that buckets follow the order.
-    One scan and one shuffle of the rows: the window gives each row its
-    predecessor inside its bucket and marks the bucket's last row; those last
-    rows (one per key and bucket) are shifted one bucket on and joined back
-    to the first row of the next non-empty bucket.
+    The rows are shuffled once: the window gives each row its predecessor
+    inside its bucket. Each bucket's last values come from an aggregation of
+    their own (reduced before its shuffle), are shifted to the next non-empty
+    bucket and joined back to its first row.
     """
     rec = F.struct(*[F.col(c) for c in carry_cols])
     w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    inside = (
-        df.withColumn("_bucket", _bucket(time_col, bucket_micros))
-        .withColumn("prev", F.lag(rec).over(w))
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-    )
-    carried = inside.filter(F.col("_is_last")).select(
+    rows = df.withColumn("_bucket", _bucket(time_col, bucket_micros))
+    inside = rows.withColumn("prev", F.lag(rec).over(w))
+    last = rows.groupBy(key, "_bucket").agg(*[F.max_by(c, _order(order_cols)).alias(f"_last_{c}") for c in carry_cols])
+    rec = F.struct(*[F.col(f"_last_{c}").alias(c) for c in carry_cols])
+    carried = last.select(
         key, "_bucket", F.lag(rec).over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry")
     )
     return (
         _carry_join(inside, [key], carried)
         .withColumn("prev", F.coalesce(F.col("prev"), F.col("_carry")))
-        .drop("_bucket", "_carry", "_is_last")
+        .drop("_bucket", "_carry")
     )
 
 
@@ -80,20 +84,19 @@ def with_last_marker(
     """
     keys = [key] if key else []
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-    inside = (
-        df.withColumn("_bucket", _bucket(time_col, bucket_micros))
-        .withColumn("_marker", marker)
-        .withColumn("_in", F.last("_marker", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    rows = df.withColumn("_bucket", _bucket(time_col, bucket_micros)).withColumn("_marker", marker)
+    inside = rows.withColumn("_in", F.last("_marker", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    last = rows.groupBy(*keys, "_bucket").agg(
+        F.max_by("_marker", F.when(F.col("_marker").isNotNull(), _order(order_cols))).alias("_last")
     )
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = inside.filter(F.col("_is_last")).select(
-        *keys, "_bucket", F.last("_in", ignorenulls=True).over(before).alias("_carry")
+    carried = last.select(
+        *keys, "_bucket", F.last("_last", ignorenulls=True).over(before).alias("_carry")
     )
     return (
         _carry_join(inside, keys, carried)
         .withColumn(name, F.coalesce(F.col("_in"), F.col("_carry")))
-        .drop("_bucket", "_marker", "_in", "_carry", "_is_last")
+        .drop("_bucket", "_marker", "_in", "_carry")
     )
 
 

@@ -20,7 +20,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedwatch.functions.time import LOCAL_TZ, floor_hour, hour_key, instant_to_local, instant_to_local_hour
+from bedwatch.functions.time import LOCAL_TZ, floor_hour, hour_key, instant_to_local, instant_to_local_hour, local_literal
 from bedwatch.operators.dimension import bounded_broadcast
 from bedwatch.operators.readings import filter_hour_range
 from bedwatch.operators.stats import hourly_region_stats
@@ -107,6 +107,10 @@ def rollup_backfill(
 ) -> DataFrame:
     """Apply every logged run (retries and manual runs included) and return the mart."""
     hours = covered_hours(runs, tz)
+    span = hours.agg(F.min("stat_hour").alias("first"), F.max("stat_hour").alias("last")).first()
+    if span["first"]:  # literal bounds reach the scan, so time outside the log is not read
+        end = span["last"] + _dt.timedelta(hours=1)
+        readings = readings.filter((F.col("created_at") >= local_literal(span["first"])) & (F.col("created_at") < local_literal(end)))
     in_scope = readings.select("hpid", "hvec", "created_at").withColumn("stat_hour", floor_hour("created_at")).join(
         bounded_broadcast(hours), "stat_hour", "left_semi"
     )

@@ -28,9 +28,9 @@ def length_violations(df: DataFrame, table_name: str, row_id: Column, limits: di
         F.struct(F.lit(c).alias("column_name"), F.length(F.col(c)).cast("int").alias("length"), F.lit(n).alias("max_length"))
         for c, n in limits.items()
     ])
+    too_long = F.filter(checks, lambda v: v["length"] > v["max_length"])
     return (
-        df.select(row_id.cast("string").alias("row_id"), F.explode(checks).alias("v"))
-        .filter(F.col("v.length") > F.col("v.max_length"))
+        df.select(row_id.cast("string").alias("row_id"), F.explode(too_long).alias("v"))
         .select(F.lit(table_name).alias("table_name"), "row_id", "v.column_name", "v.length", "v.max_length")
     )
 

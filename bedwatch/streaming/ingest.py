@@ -47,20 +47,22 @@ def file_topic_stream(
 
     ``path`` is a folder of Parquet files, or one Parquet file; a file stream
     source watches folders, so a single file is watched through its folder
-    with a file-name filter.
+    with a file-name filter. ``partitions`` is the least number of tasks that
+    should decode a batch.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     clean = path.rstrip("/")
     parent, _, name = clean.rpartition("/")
-    files = spark.read.schema(TOPIC_SCHEMA).parquet(clean).inputFiles()
+    landed = spark.read.schema(TOPIC_SCHEMA).parquet(clean)
+    files = landed.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
         stream = reader.option("pathGlobFilter", name).parquet(parent or "/")
     else:
         stream = reader.parquet(clean)
-    # Decoding is CPU-bound; spread each micro-batch when its files are few and large.
-    return stream.repartition(partitions) if partitions else stream
+    # Decoding is CPU-bound; records are dealt out only when the files give fewer splits than that.
+    return stream.repartition(partitions) if partitions and landed.rdd.getNumPartitions() < partitions else stream
 
 
 def kafka_topic_stream(

@@ -11,6 +11,8 @@ whose state must hold every distinct payload to stay exact at any delay.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,11 +42,15 @@ def start_changelog(
     updates: DataFrame, log_path: str, checkpoint: str, available_now: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
 ) -> StreamingQuery:
-    """Run an update-mode aggregation, writing each batch's changed groups to the change log."""
+    """Run an update-mode aggregation, writing each batch's changed groups to the change log.
+
+    Versions are numbered by start of the stream, then batch: a new checkpoint counts its batches from 0 again.
+    """
+    started = time.time_ns()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Written even when empty: checking first would run the stateful batch twice.
-        batch.withColumn(_SEQ, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.withColumn(_SEQ, F.struct(F.lit(started).alias("started"), F.lit(batch_id).cast("long").alias("batch"))).write.mode("overwrite").parquet(
             _batch_path(log_path, checkpoint, batch_id)
         )
 

@@ -77,3 +77,14 @@ def test_notices_as_of_matches_a_python_walk_over_the_landed_responses(spark, sf
         want[(r.fetched_at, r.page_no, r.hpid)] = text
     got = {(r.fetched_at, r.page_no, r.hpid): r.notice_msg for r in ds.notices_as_of(spark, sf001).collect()}
     assert got == want
+
+
+def test_latest_notice_is_attached_to_each_reading(spark):
+    """Made-up notices: two for A1 of which the later counts, an empty one for B2, none for C3."""
+    snapshot = spark.createDataFrame([("A1", 1), ("A1", 2), ("B2", 3), ("C3", 4)], "hpid string, hvec int")
+    notices = spark.createDataFrame(
+        [("A1", T0, "old"), ("A1", T0 + dt.timedelta(hours=1), "new"), ("B2", T0, ""), ("D4", T0, "elsewhere")],
+        "request_hpid string, fetched_at timestamp, notice_msg string",
+    )
+    got = sorted(tuple(r) for r in feeds.attach_notices(snapshot, notices).select("hpid", "hvec", "notice_msg").collect())
+    assert got == [("A1", 1, "new"), ("A1", 2, "new"), ("B2", 3, ""), ("C3", 4, "")]

@@ -71,3 +71,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["hospital_map", "most_overloaded_latest", "current_region_capacity", "latest_status_per_hospital"])
+def test_latest_readings_take_one_scan_of_the_fact(spark, sf001, name):
+    assert plan(getattr(ds, name)(spark, sf001)).count("er_realtime.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["feed_gaps", "hvec_drops", "saturation_episodes"])
+def test_ordered_scans_carry_values_by_hash_aggregation(spark, sf001, name):
+    """Each bucket's last values come from a hash aggregation, which moves one row per bucket and task."""
+    p = plan(getattr(ds, name)(spark, sf001))
+    assert "SortAggregate" not in p and "ObjectHashAggregate" not in p

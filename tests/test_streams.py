@@ -14,6 +14,7 @@ from bedwatch.functions.arith import saturation_aggs, saturation_columns
 from bedwatch.functions.status import bed_status
 from bedwatch.functions.time import floor_hour, local_to_instant_micros
 from bedwatch.sources import storage
+from bedwatch.sources.landed import Landed
 from bedwatch.streaming import ingest, stateful
 from tests.compare import _norm
 
@@ -137,10 +138,25 @@ def test_stream_source_lands_every_record_once(spark, sf0001):
 
 
 def test_append_readings_replaced_on_rerun(spark, sf0001):
-    fact = ds.append_readings(spark, sf0001)
     batch = ds.replay_topic_batch(spark, sf0001)
     cols = [c for c in ingest.FACT_COLUMNS if c != "created_at"]
-    assert rows(fact, cols) == rows(batch, cols)
+    assert rows(ds.append_readings(spark, sf0001), cols) == rows(batch, cols)
+    fact = storage.new_work_dir(spark, "append_twice")
+    decoded = ingest.ingest_rows(Landed(spark, sf0001).topic())
+    for _ in range(2):
+        ingest.append_batch(decoded, fact, "same-checkpoint", 0)
+    assert rows(ingest.read_fact(spark, fact), cols) == rows(batch, cols)
+
+
+def test_a_new_checkpoint_replaces_what_the_old_run_logged(spark, tmp_path):
+    """Made-up counts: the first run logs three batches, the second, with a new checkpoint, only one."""
+    source, log = str(tmp_path / "source"), str(tmp_path / "log")
+    for run, batches in (("old", 3), ("new", 1)):
+        for n in range(batches):
+            spark.createDataFrame([("A1",)], "k string").coalesce(1).write.mode("append").parquet(source)
+            counts = spark.readStream.schema("k string").parquet(source).groupBy("k").agg(F.concat(F.lit(f"{run}:"), F.count("*")).alias("v"))
+            stateful.start_changelog(counts, log, str(tmp_path / run), available_now=True).awaitTermination()
+    assert [tuple(r) for r in stateful.read_changelog(spark, log, ["k"]).collect()] == [("A1", "new:4")]
 
 
 def test_publish_stream_records_decode_to_the_feed(spark, sf0001):
