@@ -22,11 +22,9 @@ from bedwatch.plans import directory as directory_plan
 from bedwatch.plans import dashboard_refresh as refresh
 from bedwatch.plans import live_feed, rollup
 from bedwatch.sources import messages, responses, storage
-from bedwatch.sources.landed import DIRECTORY_ENDPOINT, TOPIC_RECORDS, Landed
+from bedwatch.sources.landed import DIRECTORY_ENDPOINT, READING_TYPES, TOPIC_RECORDS, Landed
 from bedwatch.streaming import ingest, stateful
 
-_READING_KEY_COLUMNS = ("id", "hpid", "hvec", "created_at", "region")
-
 
 def _utc(micros: int) -> _dt.datetime:
     return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
@@ -91,7 +89,7 @@ def replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.dedupe_readings(Landed(spark, folder).readings()).select(*_READING_KEY_COLUMNS)
+    return rd.dedupe_readings(Landed(spark, folder).readings_declared())
 
 
 # --- ordered scans ----------------------------------------------------------
@@ -316,7 +314,7 @@ def filter_hour_range(spark: SparkSession, folder: str, start: _dt.datetime | No
     t = Landed(spark, folder)
     if start is None or end is None:
         start, end = _latest_run_interval(t)
-    return rd.filter_hour_range(t.readings(), start, end).select(*_READING_KEY_COLUMNS)
+    return rd.filter_hour_range(t.readings(), start, end).select(*READING_TYPES)
 
 
 def hourly_rollup(spark: SparkSession, folder: str, start: _dt.datetime | None = None, end: _dt.datetime | None = None) -> DataFrame:
@@ -352,10 +350,15 @@ def upsert_hospitals(spark: SparkSession, folder: str, fetched_at: _dt.datetime
 
 
 def directory_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every landed directory response in time order and publish the new version."""
+    """Apply every landed directory response in time order and publish the new version.
+
+    Responses whose load fails change nothing; they are written beside the directory with their reason.
+    """
     t = Landed(spark, folder)
+    root = storage.new_work_dir(spark, "directory")
+    directory_plan.failed_loads(t.responses()).write.parquet(f"{root}/failed_loads")
     loaded = directory_plan.directory_load(t.hospitals(), t.responses(), directory_plan.load_clock())
-    return directory_plan.publish(spark, loaded, storage.new_work_dir(spark, "directory"))
+    return directory_plan.publish(spark, loaded, root)
 
 
 def directory_changes(spark: SparkSession, folder: str) -> DataFrame:

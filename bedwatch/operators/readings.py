@@ -121,47 +121,45 @@ def latest_status(readings: DataFrame) -> DataFrame:
 
 
 def replay_origins(readings: DataFrame, window_micros: int = HOUR_MICROS) -> DataFrame:
-    """For every reading, the smallest id of a row with equal content stored at most
-    ``window_micros`` earlier (the row itself when there is none).
-
-    Equal content means equal values in every column but ``id`` and
-    ``created_at``, NULL equal to NULL. The search is a range window over
-    content groups split by hour: each row also visits the next hour's
-    partition as a look-back candidate, so no group ever spans more than two
-    hours of data, and no pairs are materialised.
+    """Contents that were stored again within ``window_micros``: _content, _at (time of the repetition) and
+    _origin (the smallest id of an equal row stored before it, but not at the same instant).
+
+    Equal content means equal values in every column but ``id`` and ``created_at``, NULL equal to NULL. Rows of
+    one content and time are reduced to their smallest and greatest id before they are shuffled, so content that
+    many rows share, as malformed messages do, is one row per instant. The search is a range window over contents
+    split by hour: each instant also visits the next hour's partition as a look-back candidate.
     """
-    t = local_micros(F.col("created_at"))
-    base = readings.withColumn("_t", t).withColumn("_bucket", F.floor(F.col("_t") / F.lit(window_micros)))
-    # Each row once in its own bucket and once, as a look-back candidate, in the next one (one scan).
-    both = base.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")).select(
-        *base.columns[:-1], (F.col("_bucket") + F.col("_shift")).alias("_bucket"), (F.col("_shift") == 0).alias("_own")
-    )
-    w = (
-        Window.partitionBy(*VALUE_COLUMNS, "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-window_micros, Window.currentRow)
+    bucket = F.floor(F.col("_t") / F.lit(window_micros))
+    instants = (
+        readings.filter(F.col("created_at").isNotNull())
+        .groupBy(F.struct(*VALUE_COLUMNS).alias("_content"), F.col("created_at").alias("_at"))
+        .agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+        .withColumn("_t", local_micros(F.col("_at")))
+        .withColumn("_bucket", F.explode(F.array(bucket, bucket + 1)))
     )
+    earlier = Window.partitionBy("_content", "_bucket").orderBy("_t").rangeBetween(-window_micros, -1)
     return (
-        both
-        .withColumn("_origin", F.min("id").over(w))
-        .filter(F.col("_own"))
-        .drop("_t", "_bucket", "_own")
+        instants.withColumn("_origin", F.min("_first").over(earlier))
+        .filter((F.col("_bucket") == bucket) & (F.col("_origin") < F.col("_last")))
+        .select("_content", "_at", "_origin")
     )
 
 
+def _with_origins(readings: DataFrame, how: str) -> DataFrame:
+    same = (F.struct(*VALUE_COLUMNS) == F.col("_content")) & (F.col("created_at") == F.col("_at"))
+    return readings.join(replay_origins(readings), same, how)
+
+
 def replayed_batches(readings: DataFrame) -> DataFrame:
-    """Replay copies: rows whose content repeats an earlier row stored at most an hour before."""
-    cols = list(dict.fromkeys(["id", "created_at", *VALUE_COLUMNS]))
-    o = replay_origins(readings.select(*cols))
-    return o.filter(F.col("_origin") < F.col("id")).select(
-        "id", F.col("_origin").alias("original_id"), "created_at"
-    )
+    """Replay copies: rows whose content repeats a row of smaller id stored up to an hour before."""
+    copies = _with_origins(readings.select("id", "created_at", *VALUE_COLUMNS), "inner").filter(F.col("_origin") < F.col("id"))
+    return copies.select("id", F.col("_origin").alias("original_id"), "created_at")
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """The fact without replay copies; the first stored copy of each reading stays."""
-    o = replay_origins(readings)
-    return o.filter(F.col("_origin") >= F.col("id")).drop("_origin")
+    is_copy = F.coalesce(F.col("_origin") < F.col("id"), F.lit(False))
+    return _with_origins(readings, "left").filter(~is_copy).select(*readings.columns)
 
 
 # --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
@@ -189,16 +187,18 @@ _REPLAY_ORIGIN_SQL = """
 SELECT *, min(id) OVER (
   PARTITION BY hpid, hpname, hvec, hvoc, hvgc, hvctayn, hvmriayn, hvangioayn, hvventiayn,
                notice_msg, data_type, duty_tel, region
-  ORDER BY created_at RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS origin
+  ORDER BY created_at RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS origin
 FROM er_realtime
 """
 
 REPLAYED_BATCHES_SQL = f"""
-SELECT id, origin AS original_id, created_at FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin < id
+SELECT id, origin AS original_id, created_at FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin < id AND created_at IS NOT NULL
 """
 
 DEDUPE_READINGS_SQL = f"""
-SELECT id, hpid, hvec, created_at, region FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin >= id
+SELECT id, hpid, hpname, hvec, hvoc, hvgc, hvctayn, hvmriayn, hvangioayn, hvventiayn, notice_msg, data_type,
+       created_at, duty_tel, region
+FROM ({_REPLAY_ORIGIN_SQL}) WHERE origin IS NULL OR origin >= id OR created_at IS NULL
 """
 
 # The registered hour-range dataset uses the most recently queued run's interval.
@@ -206,7 +206,9 @@ FILTER_HOUR_RANGE_SQL = """
 WITH run AS (SELECT data_interval_start AS s, data_interval_end AS e FROM rollup_runs
              ORDER BY queued_at DESC, run_id DESC LIMIT 1),
 b AS (SELECT date_trunc('hour', timezone('Asia/Seoul', s)) AS lo, date_trunc('hour', timezone('Asia/Seoul', e)) AS hi FROM run)
-SELECT id, hpid, hvec, created_at, region FROM er_realtime, b WHERE created_at >= lo AND created_at < hi
+SELECT id, hpid, hpname, hvec, hvoc, hvgc, hvctayn, hvmriayn, hvangioayn, hvventiayn, notice_msg, data_type,
+       created_at, duty_tel, region
+FROM er_realtime, b WHERE created_at >= lo AND created_at < hi
 """
 
 SCAN_TABLE_SQL = """
