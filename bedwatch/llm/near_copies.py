@@ -31,6 +31,7 @@ PERCENT = 75
 TILE_ROWS = 1_024
 COMMON = 500_000  # shingles and words that the order knows
 COUNTED = 4_000_000  # shingles that a task counts at a time
+KNOWN = 200_000  # sets or pairs that a task remembers, so as to name them once
 SEEN_OFTEN = 2  # times in so many shingles, for a shingle to be common
 WORD_SLOTS, SHINGLE_SLOTS = 2**20, 2**22  # sizes of the two tables of the order, whatever the corpus
 _SLICE = 200
@@ -40,7 +41,8 @@ _BYTES = _random.integers(1, 2**63, 256, np.uint64)
 _BYTES[65:91] = _BYTES[97:123]  # case does not matter in ASCII
 _PLACES = _random.integers(1, 2**63, WORDS + 1, np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones((2, 1), np.uint64)
+_BLOCK = 2**18
+_POWERS = np.cumprod(np.array([[1] + [_BASE] * (_BLOCK - 1), [1] + [pow(_BASE, -1, 2**64)] * (_BLOCK - 1)], np.uint64), axis=1, dtype=np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,16 +53,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each word: a polynomial over its bytes, as a difference of running sums divided by the
-    power at its start (every odd number has an inverse modulo 2^64)."""
-    global _powers
-    if _powers.shape[1] < len(data):
-        steps = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
-        _powers = np.cumprod(np.concatenate([np.ones((2, 1), np.uint64), np.repeat(steps, 2 * len(data), axis=1)], axis=1), axis=1, dtype=np.uint64)
+    power at its start (every odd number has an inverse modulo 2^64). Sums are taken a block of bytes at a time."""
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.diff(np.concatenate([[True], blank, [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers[0, :len(data)], dtype=np.uint64)])
-    return starts, _mixed((sums[ends] - sums[starts]) * _powers[1, starts])
+    before, after, inverse = (np.zeros(len(starts), np.uint64) for _ in range(3))
+    total = np.zeros(1, np.uint64)
+    for low in range(0, len(data), _BLOCK):
+        own = data[low:low + _BLOCK]
+        sums = np.concatenate([total, total + np.cumsum(_BYTES[own] * _POWERS[0, :len(own)], dtype=np.uint64) * np.uint64(pow(_BASE, low, 2**64))])
+        begun = slice(*np.searchsorted(starts, (low, low + _BLOCK)))
+        before[begun] = sums[starts[begun] - low]
+        inverse[begun] = _POWERS[1, starts[begun] - low] * np.uint64(pow(_BASE, -low, 2**64))
+        ended = slice(*np.searchsorted(ends, (low, low + _BLOCK), side="right"))
+        after[ended] = sums[ends[ended] - low]
+        total = sums[-1:]
+    return starts, _mixed((after - before) * inverse)
 
 
 @dataclass
@@ -134,7 +142,7 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words, and shingles that several different sets hold, that are frequent in a part of the task, with their number."""
     held: dict[int | None, np.ndarray] = {}
     words: list[np.ndarray] = []
-    size = 0
+    size = spoken = 0
 
     def counted() -> Iterator[pa.RecordBatch]:
         for is_word, parts in ((True, words), (False, list(held.values()))):
@@ -145,14 +153,15 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for _, sets, own in _slices(batches):
         words.append(own)
+        spoken += len(own)
         for shingles in sets:
             node = _node(shingles)
             if node not in held:
                 held[node] = shingles
                 size += len(shingles)
-        if size >= COUNTED:
+        if max(size, spoken) >= COUNTED:
             yield from counted()
-            held, words, size = {}, [], 0
+            held, words, size, spoken = {}, [], 0, 0
     yield from counted()
 
 
@@ -266,7 +275,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     known.add(node)
                     firsts.append(shingles[:len(shingles) - -(-PERCENT * len(shingles) // 100) + 1])
                     of.append((node, len(shingles)))
-            if len(known) > 1_000_000:
+            if len(known) > KNOWN:
                 known.clear()
             sizes = [len(f) for f in firsts]
             pad = pa.nulls(len(nodes), pa.int64())
