@@ -106,11 +106,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def arrange(docs: DataFrame, **options) -> DataFrame:
+def arrange(docs: DataFrame, with_places: bool = False, **options) -> DataFrame:
     """The rows of ``docs`` as training reads them: a row per copy taken, in the order of position.
 
-    Columns are those of ``docs``, which has doc_id, text and source; the ids of ``docs`` are unique.
+    Columns are those of ``docs``, which has doc_id, text and source; the ids of ``docs`` are unique. With
+    ``with_places``, the columns copy (from 0 for each document) and position follow.
     """
-    places = mix(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.explode("positions").alias("_position"))
+    places = mix(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.posexplode("positions").alias("_copy", "_position"))
     joined = docs.join(places, docs["doc_id"] == places["_mixed_id"])
-    return joined.orderBy("_position", "_mixed_id").select(*[docs[c] for c in docs.columns])
+    added = [F.col("_copy").alias("copy"), F.col("_position").alias("position")] if with_places else []
+    return joined.orderBy("_position", "_mixed_id").select(*[docs[c] for c in docs.columns], *added)

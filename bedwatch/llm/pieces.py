@@ -28,7 +28,7 @@ from bedwatch.sources.landed import read_table
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in the vocabulary
 DROPOUT = 0.1
-VARIANTS = 2
+VARIANTS = 4
 MAX_KEPT = 1_000_000  # words a worker keeps over all variants
 UNITS = re.compile(rb"\n| *[^ \n]+| +")
 _NEVER = np.iinfo(np.int32).max
@@ -168,15 +168,17 @@ def _codec(model: bytes, *options) -> PieceCodec:
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", copy_col: str | None = None) -> DataFrame:
     """Per row of ``docs``: id, n_ids and ids (array of int).
 
     A null or empty text has no ids. Characters outside the vocabulary, and the vocabulary's own sign for a
-    space, are spelled in bytes, so nothing is lost. Repeated rows get equal ids. Other columns are ignored.
+    space, are spelled in bytes, so nothing is lost. Repeated rows get equal ids, unless ``copy_col`` numbers them: up to ``variants`` copies in a
+    row are then cut in different ways. Other columns are ignored.
     """
     model = vocab.broadcast_file(docs.sparkSession, model_file)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
-                       F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(variants)).cast("int").alias("variant"))
+    first = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(variants))
+    variant = F.pmod(first + F.col(copy_col), F.lit(variants)) if copy_col else first
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), variant.cast("int").alias("variant"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value, dropout, seed, variants)

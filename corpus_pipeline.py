@@ -1,8 +1,8 @@
 """From raw documents to training ids: drop bad texts, keep one of each group of near copies, mask personal
 data, mix the sources, and encode.
 
-Each stage takes the documents that the stage before it kept and returns them with the same columns; the last
-returns ids. Stages are written to the shared folder in between, so each can be looked at and run again alone.
+Each stage takes the documents that the stage before it kept and returns them with the same columns; the mix adds
+the copy and position of each row, and the last stage returns ids. Stages are written to the shared folder in between, so each can be looked at and run again alone.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of training; a document that is taken twice has two rows, one not taken has none."""
-    return mixing.arrange(docs)
+    return mixing.arrange(docs, with_places=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_ids and ids of each row."""
-    return pieces.encode(docs, vocab.tokenizer_path(pieces.PIECE_MODEL))
+    """doc_id, n_ids and ids of each row; copies of a document are cut in different ways."""
+    return pieces.encode(docs, vocab.tokenizer_path(pieces.PIECE_MODEL), copy_col="copy")
 
 
 STAGES = [

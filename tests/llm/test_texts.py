@@ -58,6 +58,15 @@ def test_pieces_without_dropout_match_the_library_and_all_decode(spark, docs):
     assert ids != plain and ids == {r.doc_id: r.ids for r in pieces.encode(docs, path, dropout=0.3, seed=7).collect()}
 
 
+def test_pieces_vary_between_documents_and_copies(spark):
+    path = vocab.tokenizer_path(pieces.PIECE_MODEL)
+    text = "internationalization of characteristically uncomfortable misunderstandings"
+    rows = spark.range(64).selectExpr("id as doc_id", f"'{text}' as text", "explode(array(0, 1)) as copy")
+    cut = pieces.encode(rows, path, dropout=0.3, copy_col="copy").collect()
+    assert len({tuple(r.ids) for r in cut}) >= 4
+    assert all(len({tuple(r.ids) for r in cut if r.doc_id == i}) == 2 for i in range(64))
+
+
 def test_fixed_spans_and_masking(spark, docs):
     found = {(r.id, r.kind, r.start, r.end) for r in personal_data.find(docs).filter("fixed").collect()}
     assert found == {(1, "email", 17, 24), (1, "email", 24, 32), (1, "phone", 36, 53), (8, "ip", 0, 7), (8, "ip", 8, 15)}
