@@ -168,8 +168,9 @@ def _codec(model: bytes, *options) -> PieceCodec:
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS,
-           id_col: str = "doc_id", text_col: str = "text", copy_col: str | None = None) -> DataFrame:
-    """Per row of ``docs``: id, n_ids and ids (array of int).
+           id_col: str = "doc_id", text_col: str = "text", copy_col: str | None = None,
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row of ``docs``: id, n_ids, ids (array of int) and the columns ``keep``.
 
     A null or empty text has no ids. Characters outside the vocabulary, and the vocabulary's own sign for a
     space, are spelled in bytes, so nothing is lost. Repeated rows get equal ids, unless ``copy_col`` numbers them: up to ``variants`` copies in a
@@ -178,7 +179,7 @@ def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int
     model = vocab.broadcast_file(docs.sparkSession, model_file)
     first = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(variants))
     variant = F.pmod(first + F.col(copy_col), F.lit(variants)) if copy_col else first
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), variant.cast("int").alias("variant"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), variant.cast("int").alias("variant"), *keep)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value, dropout, seed, variants)
@@ -188,9 +189,10 @@ def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int
                 found = codec.encode(part.column("text").to_pylist(), part.column("variant").to_pylist())
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(ends), pa.int32()), ids], ["id", "n_ids", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(ends), pa.int32()), ids, *map(part.column, keep)], ["id", "n_ids", "ids", *keep])
 
-    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, n_ids int, ids array<int>").withColumnRenamed("id", id_col)
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, n_ids int, ids array<int>{kept}").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:

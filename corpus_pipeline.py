@@ -2,7 +2,9 @@
 data, mix the sources, and encode.
 
 Each stage takes the documents that the stage before it kept and returns them with the same columns; the mix adds
-the copy and position of each row, and the last stage returns ids. Stages are written to the shared folder in between, so each can be looked at and run again alone.
+the copy and position of each row, and the last stage returns ids and position. Stages are written to the shared
+folder in between, so each can be looked at and run again alone. Files are not always read back in the order in
+which they were written, so the order of training is that of position and doc_id.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_ids and ids of each row; copies of a document are cut in different ways."""
-    return pieces.encode(docs, vocab.tokenizer_path(pieces.PIECE_MODEL), copy_col="copy")
+    """doc_id, n_ids, ids and position of each row; copies of a document are cut in different ways."""
+    return pieces.encode(docs, vocab.tokenizer_path(pieces.PIECE_MODEL), copy_col="copy", keep=("position",))
 
 
 STAGES = [
@@ -51,9 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` of a folder."""
+    """All stages over the table ``documents`` of a folder; the ids come in the order of training."""
     docs, folder = read_table(spark, sf_dir, "documents"), new_work_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
-    return docs
+    return docs.orderBy("position", "doc_id")

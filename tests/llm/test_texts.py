@@ -10,8 +10,10 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bedwatch.llm import id_files, line_quality, mixing, near_copies, personal_data, pieces, token_counts, vocab
 
 SCHEMA = "doc_id bigint, text string, source string, n int"
@@ -85,6 +87,13 @@ def test_mix_reaches_its_targets(docs):
     assert mixing.arrange(docs).columns == docs.columns
 
 
+def test_ids_can_be_put_in_the_order_of_training(spark, docs):
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    order = [(r.doc_id, r.position) for r in mixed.collect()]
+    cut = corpus_pipeline.encode(spark, mixed.orderBy(F.desc("position")), "")
+    assert len(order) > 1 and [(r.doc_id, r.position) for r in cut.orderBy("position", "doc_id").collect()] == order
+
+
 def test_quality_learns_lines(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
