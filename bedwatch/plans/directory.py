@@ -101,9 +101,10 @@ def publish(spark: SparkSession, directory: DataFrame, path: str) -> DataFrame:
 
 
 def latest_incoming(responses: DataFrame) -> DataFrame:
-    """Rows of the latest accepted directory response of each page."""
+    """Rows of the latest accepted directory response of each page; one without items gives none."""
     norm = normalize_hospitals(responses)
-    latest = norm.groupBy("page_no").agg(F.max("fetched_at").alias("_latest"))
+    gated = rsp.gate_responses(responses.filter(F.col("endpoint") == DIRECTORY_ENDPOINT))
+    latest = gated.groupBy("page_no").agg(F.max(F.when(F.col("accepted"), F.col("fetched_at"))).alias("_latest"))
     return norm.join(bounded_broadcast(latest), "page_no").filter(F.col("fetched_at") == F.col("_latest")).drop("_latest")
 
 

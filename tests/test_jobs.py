@@ -12,7 +12,7 @@ from bedwatch.operators import stats
 from bedwatch.plans import directory as directory_plan
 from bedwatch.plans import rollup
 from bedwatch.sources import storage
-from bedwatch.sources.landed import Landed
+from bedwatch.sources.landed import DIRECTORY_ENDPOINT, Landed
 from tests.compare import _norm, assert_same
 
 UTC = dt.timezone.utc
@@ -235,6 +235,19 @@ def test_directory_changes_against_python(spark, sf001):
     assert got == want
 
 
+def test_latest_directory_response_without_items_leaves_hospitals_absent(spark, sf001):
+    t = Landed(spark, sf001)
+    head = "<response><header><resultCode>{}</resultCode></header><body><items>{}</items></body></response>"
+    item = "<item><hpid>{}</hpid><dutyName>x</dutyName></item>"
+    made = [(1, 1, head.format("00", item.format("A1"))), (2, 1, head.format("00", "")), (3, 1, head.format("99", "")), (1, 2, head.format("00", item.format("A2")))]
+    rows = [(DIRECTORY_ENDPOINT, dt.datetime(2026, 4, day, tzinfo=UTC), None, page, xml) for day, page, xml in made]
+    responses = spark.createDataFrame(rows, "endpoint string, fetched_at timestamp, request_hpid string, page_no int, xml string")
+    assert [r.hpid for r in directory_plan.latest_incoming(responses).collect()] == ["A2"]
+    stored = t.hospitals().limit(1).withColumn("hpid", F.lit("A1"))
+    changes = {r.hpid: r.change_type for r in directory_plan.directory_changes(stored, responses).collect()}
+    assert changes == {"A1": "absent", "A2": "added"}
+
+
 def test_hour_range_prunes_a_date_partitioned_fact(spark):
     from bedwatch.operators.readings import filter_hour_range
 
