@@ -29,7 +29,8 @@ def source_targets(sizes: DataFrame, share: float = SHARE, max_repeats: float =
 
     The sources share ``share`` times the sum of sizes by weight. A target stops at ``max_repeats``
     times its source's size and the excess goes to the others by weight, until none is above. Sources
-    are full in the order of size by weight, so the level at which the rest shares is a running sum.
+    are full in the order of size by weight, so the level at which the rest shares is a running sum:
+    that of the first source that does not fill up, after which levels only fall.
     """
     by_name, by_size = Window.orderBy(F.col("source").asc_nulls_last()), Window.orderBy("room_per_weight", F.col("source").asc_nulls_last())
     pick = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), (F.col("place") % len(values) + 1).cast("int"))
@@ -43,7 +44,7 @@ def source_targets(sizes: DataFrame, share: float = SHARE, max_repeats: float =
         .withColumn("left", share * F.sum("source_size").over(everything) - F.coalesce(F.sum("room").over(full_before), F.lit(0.0)))
         .withColumn("weight_left", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(full_before), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.col("weight_left"))
-        .withColumn("final", F.min(F.when(F.col("level") < F.col("room_per_weight"), F.struct("room_per_weight", "level"))).over(everything)["level"])
+        .withColumn("final", F.max(F.when(F.col("level") < F.col("room_per_weight"), F.col("level"))).over(everything))
     )
     return ranked.select("source", "source_size", "ramp", F.least("room", F.coalesce(F.col("final") * F.col("weight"), F.col("room"))).alias("target"))
 
