@@ -2,11 +2,11 @@
 
 Merging pairs by rank gives a text exactly one row of tokens, and of all rows that spell it, that is the only one
 in which every two neighbours *fit*: merging their own bytes gives back these two. So the encoder looks for a row
-whose neighbours fit. An Aho-Corasick automaton finds all tokens in a piece of text in one pass (it works on
-characters, so bytes are read as Latin-1). From each place the longest token is tried first, then its prefixes.
+whose neighbours fit. The automaton of the vocabulary finds the longest token at a place (it works on characters, so
+bytes are read as Latin-1). This is tried first, then its prefixes.
 Where none fits, the last token is taken back and its end is closed for good: what leads up to a place is settled,
 so no later attempt could do better there. Each place is closed at most once, which makes the time linear, also for
-text that the split pattern can't cut. Which tokens fit is worked out by merging once, and remembered.
+text that the split pattern can't cut. Which tokens fit is worked out once for each pair, and remembered.
 """
 
 from __future__ import annotations
@@ -46,9 +46,11 @@ class ByteCoder:
         self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, i in ranks.items():
             self.finder.add_word(token.decode("latin-1"), i)
-        self.finder.make_automaton()
+        self.reach = max(map(len, ranks))
         self.fits = lru_cache(2**18)(self._fits)
-        self.shorter = lru_cache(None)(self._shorter)  # at most one entry per token
+        self.edges = lru_cache(None)(self._edges)  # the next three hold at most an entry per token or prefix of one
+        self.shorter = lru_cache(None)(self._shorter)
+        self.longest: dict[str, tuple[int, int]] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -60,51 +62,91 @@ class ByteCoder:
             _coders[key] = cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})
         return _coders[key]
 
-    def merged(self, data: bytes) -> list[int]:
-        """Ids by the definition: join the neighbours of lowest rank, the leftmost first, until none can be joined."""
+    def merged(self, data: bytes, until: int = 1) -> list[bytes]:
+        """Tokens by the definition: join the neighbours of lowest rank, the leftmost first, until none can be joined
+        or ``until`` are left."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
             best = min(ranks)
             if best == len(self.ranks):
                 break
             at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left`` (-1: stand at the start)."""
-        pair = [right] if left < 0 else [left, right]
-        return self.merged(b"".join(map(self.texts.__getitem__, pair))) == pair
-
-    def _shorter(self, token: int) -> int:
-        """The longest token that is a true prefix of ``token``, -1 if there is none."""
+    def _edges(self, token: int) -> tuple[list, list] | None:
+        """The parts that stand at the left and right edge of a token while it is merged, each with the ranks of the
+        merges that make it and that end it. None for a token that merging never makes."""
         text = self.texts[token]
-        return next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), -1)
+        if self.merged(text) != [text]:
+            return None
+        sides = []
+        for side in (0, -1):
+            part, end, found = text, len(self.ranks), []
+            while True:
+                made = self.ranks[part] if len(part) > 1 else -1
+                found.append((part, made, end))
+                if len(part) == 1:
+                    break
+                part, end = self.merged(part, until=2)[side], made
+            sides.append(found)
+        return tuple(sides)
+
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether ``right`` can follow ``left`` (-1: stand at the start): no merge ever joins parts across the border.
+
+        Parts that are at the border at the same time are joined if that merge comes before those that end them;
+        of equal ranks, the merge further left comes first.
+        """
+        after = self.edges(right)
+        if left < 0 or not after:
+            return bool(after)
+        for a, a_made, a_end in self.edges(left)[1]:
+            for b, b_made, b_end in after[0]:
+                if a_made < b_end and b_made < a_end and (rank := self.ranks.get(a + b)) is not None and rank < a_end and rank <= b_end:
+                    return False
+        return True
+
+    def _shorter(self, token: int) -> tuple[int, int]:
+        """The longest token that is a true prefix of ``token``, and its length; (-1, 0) if there is none."""
+        return self._within(self.texts[token][:-1])
+
+    def _within(self, text: bytes) -> tuple[int, int]:
+        return next(((self.ranks[text[:n]], n) for n in range(len(text), 0, -1) if text[:n] in self.ranks), (-1, 0))
+
+    def _longest(self, text: str) -> tuple[int, int]:
+        """The longest token at the start of ``text``, and its length."""
+        path = text[:self.finder.longest_prefix(text)]
+        if path not in self.longest:
+            self.longest[path] = self._within(path.encode("latin-1"))
+        return self.longest[path]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest = array("i", [-1]) * (len(piece) + 1)
-        for end, token in self.finder.iter(piece.decode("latin-1")):
-            longest[end + 1 - len(self.texts[token])] = token  # longer tokens end later
-        ids, at, closed, token = [], 0, bytearray(len(piece) + 1), longest[0]
-        while at < len(piece):
-            last = ids[-1] if ids else -1
-            while token >= 0 and (closed[at + len(self.texts[token])] or not self.fits(last, token)):
-                token = self.shorter(token)
-            if token >= 0:
+        text, size, reach = piece.decode("latin-1"), len(piece), self.reach
+        fits, closed, ids, last, at = self.fits, bytearray(size + 1), [], -1, 0
+        token, n = self._longest(text[:reach])
+        while True:
+            while n and (closed[at + n] or not fits(last, token)):
+                token, n = self.shorter(token)
+            if n:
                 ids.append(token)
-                at += len(self.texts[token])
-                token = longest[at]
+                at += n
+                if at == size:
+                    return ids
+                last = token
+                token, n = self._longest(text[at:at + reach])
             elif ids:
                 closed[at] = 1
                 token = ids.pop()
-                at -= len(self.texts[token])
+                n = len(self.texts[token])
+                at -= n
+                last = ids[-1] if ids else -1
             else:
                 raise ValueError("the vocabulary lacks a byte of the text")
-        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 4-byte numbers."""
