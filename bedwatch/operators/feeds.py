@@ -97,7 +97,7 @@ def extract_notices(responses: DataFrame) -> DataFrame:
         responses.filter(F.col("endpoint") == NOTICES_ENDPOINT).select("request_hpid", "fetched_at", "xml"),
         rsp.NOTICE_TAGS,
     )
-    first_msg = F.when(rsp.accepted(), rsp.first(rsp.notice_texts()))
+    first_msg = F.when(rsp.accepted(), rsp.notice_text())
     return p.select("request_hpid", "fetched_at", F.coalesce(first_msg, F.lit("")).alias("notice_msg"))
 
 

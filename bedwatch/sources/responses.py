@@ -1,17 +1,18 @@
 """Parsing landed API responses (XML) inside the JVM.
 
-Every response is parsed once with ``from_xml`` and a fixed, all-string
-schema (never inferred: a result code ``00`` must stay text). Each tag is
-read as an array so that the *first* occurrence can be taken, surrounding
-white space is kept, an empty element reads as ``''`` and an absent one as
-NULL. A document that is not well-formed lands in the corrupt-record column.
-
-Responses look like::
+Responses carry a result code, items and notice texts, mostly laid out like this, but at times wrapped in other
+elements or in another order::
 
     <response>
       <header><resultCode>00</resultCode><resultMsg>OK</resultMsg></header>
       <body><items><item>...</item>...</items><totalCount>1</totalCount></body>
     </response>
+
+``from_xml`` needs to know where elements stand, so each response is read in two steps. Inside a wrapper element, it
+shows whether the text is one well-formed document and nothing more. Then the elements that matter are cut out in
+document order, wherever they stand, and ``from_xml`` reads them side by side with a fixed, all-string schema (never
+inferred: a result code ``00`` must stay text). Each tag of an item is read as an array so that the *first*
+occurrence can be taken, surrounding white space is kept, an empty element reads as ``''`` and an absent one as NULL.
 """
 
 from __future__ import annotations
@@ -35,34 +36,46 @@ DIRECTORY_TAGS = (
 _CORRUPT = "_corrupt_record"
 _NOTICE = "symBlkMsg"
 _ENVELOPE = ("resultCode", "resultMsg", "totalCount")
-# Anything but white space, comments and instructions after the root element.
-_TRAILING = r"(?s)</response\s*>\s*(?:(?:<!--.*?-->|<\?.*?\?>)\s*)*+\S"
+_WRAPPER = "landed-response"
+_OTHERS = "xs_any"
 _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
+    "wildcardColName": _OTHERS,
 }
+# What stands at the top of a document: elements named response, other elements, and text.
+_SHAPE = f"response array<struct<_none: string>>, {_OTHERS} array<string>, _VALUE string, {_CORRUPT} string"
+_DECLARATION = r"^\x{FEFF}?<\?xml\s[^>]*\?>"  # allowed at the very start only
+_ASIDE = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>"  # comments and instructions, but not inside of CDATA
+_CDATA = "<![CDATA["
+
+
+def _element(tag: str) -> str:
+    """Pattern of a whole element without elements of the same name in it."""
+    attributes = r"""(?:\s(?:[^>"'/]|/(?!>)|"[^"]*+"|'[^']*+')*+)?"""
+    return rf"(?s)<{tag}{attributes}(?:/>|>.*?</{tag}\s*>)"
+
+
+def _wrapped(*parts: Column) -> Column:
+    return F.concat(F.lit(f"<{_WRAPPER}>"), *parts, F.lit(f"</{_WRAPPER}>"))
 
 
-def _texts() -> T.ArrayType:
-    return T.ArrayType(T.StringType())
+def _without_asides(xml: Column) -> Column:
+    """The document without comments and instructions, CDATA spelled as ordinary text, so that each tag in it is one."""
+    def spelled(part: Column, i: Column) -> Column:
+        inside = F.substring_index(part, "]]>", 1)
+        text = F.replace(F.replace(F.replace(inside, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+        return F.when(i == 0, part).otherwise(F.concat(text, F.substr(part, F.length(inside) + 4)))
 
+    kept = F.regexp_replace(xml, _ASIDE, "$1")
+    return F.when(F.contains(kept, F.lit(_CDATA)), F.array_join(F.transform(F.split(kept, r"<!\[CDATA\["), spelled), "")).otherwise(kept)
 
-def response_schema(item_tags) -> T.StructType:
-    """Codes, items and notice texts wherever responses carry them: in their usual place, straight under
-    ``body`` or the root, or in several ``items`` blocks."""
-    tags = dict.fromkeys(item_tags)
-    item = T.StructType([T.StructField(t, _texts()) for t in tags])
-    loose = [T.StructField(_NOTICE, _texts())] if _NOTICE in tags else []
-    envelope = [T.StructField(t, _texts()) for t in _ENVELOPE]
-    here = [T.StructField("item", T.ArrayType(item)), *loose]
-    blocks = T.StructField("items", T.ArrayType(T.StructType(here)))
-    return T.StructType([
-        T.StructField("header", T.StructType(envelope)),
-        T.StructField("body", T.StructType([blocks, *here, *envelope])),
-        blocks, *here, *envelope,
-        T.StructField(_CORRUPT, T.StringType()),
-    ])
+
+def _parts_schema(item_tags) -> T.StructType:
+    item = T.StructType([T.StructField(t, T.ArrayType(T.StringType())) for t in dict.fromkeys(item_tags)])
+    texts = [T.StructField(t, T.StringType()) for t in (*_ENVELOPE, _NOTICE, _CORRUPT)]
+    return T.StructType([T.StructField("item", T.ArrayType(item)), *texts])
 
 
 def first(arr: Column) -> Column:
@@ -71,17 +84,26 @@ def first(arr: Column) -> Column:
 
 
 def parse(responses: DataFrame, item_tags=BED_TAGS + DIRECTORY_TAGS + NOTICE_TAGS) -> DataFrame:
-    """Add ``doc`` (the parsed document) and ``parse_ok``; every other column is kept."""
-    doc = F.from_xml(F.col("xml"), response_schema(item_tags), _XML_OPTIONS)
+    """Add ``doc`` (codes, items and the first notice text) and ``parse_ok``; every other column is kept.
+
+    A document with an item inside another item has no defined reading and counts as not well-formed.
+    """
+    shape = F.from_xml(_wrapped(F.regexp_replace("xml", _DECLARATION, "")), _SHAPE, _XML_OPTIONS)
+    firsts = [F.regexp_extract("_plain", _element(t), 0) for t in (*_ENVELOPE, _NOTICE)]
+    items = F.array_join(F.regexp_extract_all("_plain", F.lit(_element("item")), F.lit(0)), "")
+    roots = F.coalesce(F.size("_shape.response"), F.lit(0)) + F.coalesce(F.size(f"_shape.{_OTHERS}"), F.lit(0))
+    one_document = F.col(f"_shape.{_CORRUPT}").isNull() & (roots == 1) & ~F.coalesce(F.col("_shape._VALUE"), F.lit("")).rlike(r"\S")
     return (
-        responses.withColumn("doc", doc)
-        .withColumn("parse_ok", F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull() & ~F.col("xml").rlike(_TRAILING))
+        responses.withColumn("_shape", shape).withColumn("_plain", _without_asides(F.col("xml")))
+        .withColumn("doc", F.from_xml(_wrapped(*firsts, items), _parts_schema(item_tags), _XML_OPTIONS))
+        .withColumn("parse_ok", F.coalesce(one_document & F.col(f"doc.{_CORRUPT}").isNull(), F.lit(False)))
+        .drop("_shape", "_plain")
     )
 
 
 def envelope(tag: str) -> Column:
-    """First text of an envelope tag, from the header, else the body, else the root."""
-    return F.when(F.col("parse_ok"), F.coalesce(*[first(F.col(f"doc.{place}{tag}")) for place in ("header.", "body.", "")]))
+    """Text of the first element of an envelope tag."""
+    return F.when(F.col("parse_ok"), F.col(f"doc.{tag}"))
 
 
 def result_code() -> Column:
@@ -97,20 +119,14 @@ def rejection_reason() -> Column:
     return F.when(~F.col("parse_ok"), "parse_error").when(~accepted(), "bad_code")
 
 
-def _everywhere(tag: str) -> Column:
-    """The elements of an array tag in all places, as one array."""
-    places = [F.flatten(F.array_compact(F.col(f"doc.{at}items.{tag}"))) for at in ("body.", "")] + [F.col(f"doc.{at}{tag}") for at in ("body.", "")]
-    return F.flatten(F.array_compact(F.array(*places)))
-
-
 def items() -> Column:
-    """All items of a parsed document; empty when it has none."""
-    return F.coalesce(_everywhere("item"), F.array())
+    """All items of a parsed document, in document order; empty when it has none."""
+    return F.coalesce(F.col("doc.item"), F.array())
 
 
-def notice_texts() -> Column:
-    """All notice texts of a parsed document, those of items first."""
-    return F.concat(F.coalesce(F.flatten(F.array_compact(items()[_NOTICE])), F.array()), F.coalesce(_everywhere(_NOTICE), F.array()))
+def notice_text() -> Column:
+    """The first notice text of a parsed document."""
+    return F.col(f"doc.{_NOTICE}")
 
 
 def scan_responses(responses: DataFrame) -> DataFrame:

@@ -239,10 +239,24 @@ def test_codes_items_and_notices_are_found_wherever_they_stand(spark):
         4: "<response><header><resultCode>00</resultCode></header></response> more",
         5: "<response><header><resultCode>00</resultCode></header></response><response/>",
         6: "<response><header><resultCode>00</resultCode></header></response>\n<!-- end -->\n",
+        7: f"<?xml version=\"1.0\"?><reply><outer><header><resultCode>00</resultCode></header></outer><body><data><items>{item.format(1)}</items></data></body></reply>",
+        8: "<response><resultCode>99</resultCode><header><resultCode>00</resultCode></header></response>",
+        9: "<reply><resultCode>00</resultCode></reply> more",
+        10: f"<response><!-- </response> <item/> --><resultCode>00</resultCode><item a='1>2'/><item /><items>{item.format(2)}</items></response>",
+        11: "<response><resultCode><![CDATA[00]]></resultCode><resultMsg><![CDATA[<item> & <!-- x]]></resultMsg><itemCount>3</itemCount></response>",
+        12: "<response><resultCode>00</resultCode></landed-response><landed-response></response>",
+        13: f"<response><resultCode>00</resultCode>{item.format(1)}<body><symBlkMsg>first</symBlkMsg><item><symBlkMsg>second</symBlkMsg></item></body></response>",
+        14: "",
     }
-    rows = spark.createDataFrame([(i, x) for i, x in made.items()], "page_no int, xml string").selectExpr(
-        "'e' AS endpoint", "timestamp'2026-04-06 00:00:00' AS fetched_at", "'A1' AS request_hpid", "page_no", "xml")
-    found = {r.page_no: (r.parse_ok, r.result_code, r.item_count) for r in rsp.scan_responses(rows).collect()}
-    assert found == {1: (True, "00", 2), 2: (True, "00", 2), 3: (True, "00", 0), 4: (False, None, None), 5: (False, None, None), 6: (True, "00", 0)}
-    notices = feeds.extract_notices(rows.withColumn("endpoint", F.lit(NOTICES)).filter("page_no = 3"))
-    assert [r.notice_msg for r in notices.collect()] == ["closed"]
+    t0 = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
+    landed_rows = [("e", t0, "A1", i, x) for i, x in made.items()]
+    rows = spark.createDataFrame(landed_rows, "endpoint string, fetched_at timestamp, request_hpid string, page_no int, xml string")
+    same(rsp.scan_responses(rows), brute_scan(landed_rows))
+    same(feeds.explode_items(rows.withColumn("endpoint", F.lit(BEDS))), brute_items([(BEDS, *r[1:]) for r in landed_rows], BEDS, BED_TAGS))
+    notices = {r.fetched_at: r.notice_msg for r in feeds.extract_notices(rows.filter("page_no = 13").withColumn("endpoint", F.lit(NOTICES))).collect()}
+    assert list(notices.values()) == ["first"]
+
+
+def test_an_item_inside_an_item_is_reported_not_lost(spark):
+    made = "<response><resultCode>00</resultCode><item><hpid>A1</hpid><item><hpid>A2</hpid></item></item></response>"  # made up
+    assert [r.reason for r in rsp.gate_responses(docs_frame(spark, [made])).collect()] == ["parse_error"]
