@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from bedwatch.functions.regions import phone_region
 from bedwatch.functions.time import instant_to_local, parse_local_iso
-from bedwatch.operators import approx, dashboard, directory, feeds, sequences, stats
+from bedwatch.operators import approx, dashboard, directory, feeds, outages, sequences, stats
 from bedwatch.operators import readings as rd
 from bedwatch.plans import directory as directory_plan
 from bedwatch.plans import dashboard_refresh as refresh
+from bedwatch.plans import directory_history as history_plan
 from bedwatch.plans import live_feed, rollup
 from bedwatch.sources import messages, responses, storage
 from bedwatch.sources.landed import DIRECTORY_ENDPOINT, READING_TYPES, TOPIC_RECORDS, Landed
-from bedwatch.streaming import ingest, stateful
+from bedwatch.streaming import ingest, partials, stateful
 
 
 def _utc(micros: int) -> _dt.datetime:
@@ -193,6 +194,11 @@ def nearest_open_er(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.nearest_open_er(t.readings(), t.hospitals())
 
 
+def capability_outages(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return outages.capability_outages(t.readings(), t.hospitals())
+
+
 # --- estimates -------------------------------------------------------------------
 
 def approx_distinct_hospitals_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,6 +336,11 @@ def rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.rollup_backfill(spark, t.readings(), t.hospitals(), t.runs(), storage.new_work_dir(spark, "hourly_mart"))
 
 
+def rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return rollup.rollup_audit(t.readings(), t.runs())
+
+
 def _latest_accepted_directory_response(t: Landed) -> tuple[_dt.datetime, int]:
     gated = responses.gate_responses(t.responses().filter(F.col("endpoint") == DIRECTORY_ENDPOINT))
     row = gated.filter("accepted").orderBy(F.col("fetched_at").desc(), F.col("page_no").desc()).select(
@@ -366,6 +377,17 @@ def directory_changes(spark: SparkSession, folder: str) -> DataFrame:
     return directory_plan.directory_changes(t.hospitals(), t.responses())
 
 
+def directory_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return history_plan.directory_history(t.hospitals(), t.responses())
+
+
+def directory_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log every landed directory load, with its failures and over-long values beside it."""
+    t = Landed(spark, folder)
+    return history_plan.log_loads(spark, t.hospitals(), t.responses(), storage.new_work_dir(spark, "directory_log"))
+
+
 def live_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Build the topic messages from landed responses and publish them; return what was published.
 
@@ -459,6 +481,21 @@ def stream_saturation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return stateful.saturation_alerts(spark.read.parquet(history).select(*stateful.ALERT_HISTORY_COLUMNS))
 
 
+def stream_silence_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch the topic for hospitals that have sent nothing for more than 15 minutes; return all silences found."""
+    out, ckpt = _stream_dirs(spark, "stream_silence_alarms")
+    partials.start_silence_alarms(_topic_stream(spark, Landed(spark, folder)), out, ckpt, available_now=True).awaitTermination()
+    return partials.read_silences(spark, out)
+
+
+def stream_mart_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a fresh hourly mart up to date from the topic, each reading in the hour in which it was polled."""
+    t = Landed(spark, folder)
+    out, ckpt = _stream_dirs(spark, "stream_mart_upkeep")
+    partials.start_mart_upkeep(_topic_stream(spark, t), t.hospitals(), out, ckpt, available_now=True).awaitTermination()
+    return partials.read_upkept_mart(spark, out)
+
+
 # --- storage building blocks, each run over the landed tables ----------------------------------
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,14 +66,18 @@ def stamp_snapshot(snapshot: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     )
 
 
-def normalize_hospitals(responses: DataFrame) -> DataFrame:
-    """Typed directory rows from accepted directory responses; empty keys are kept."""
-    items = rsp.accepted_items(responses, DIRECTORY_ENDPOINT, rsp.DIRECTORY_TAGS)
+def normalize_hospitals(responses: DataFrame, keep=()) -> DataFrame:
+    """Typed directory rows from accepted directory responses; empty keys are kept.
+
+    ``keep`` names columns of the responses to carry along.
+    """
+    items = rsp.accepted_items(responses, DIRECTORY_ENDPOINT, rsp.DIRECTORY_TAGS, keep)
+
     def text(tag: str):
         return F.coalesce(strip_ws(F.col(tag)), F.lit(""))
 
     return items.select(
-        "fetched_at", "page_no", "pos",
+        "fetched_at", "page_no", *keep, "pos",
         text("hpid").alias("hpid"),
         text("dutyName").alias("hpname"),
         text("dutyAddr").alias("duty_addr"),

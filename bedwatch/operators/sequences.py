@@ -100,6 +100,19 @@ def with_last_marker(
     )
 
 
+def with_running_total(df: DataFrame, key: str, time_col: str, value: str, name: str, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to each row of the same ``key`` in order of ``time_col``, rows of equal time included."""
+    rows = df.withColumn("_bucket", _bucket(time_col, bucket_micros))
+    inside = rows.withColumn("_in", F.sum(value).over(Window.partitionBy(key, "_bucket").orderBy(time_col)))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, "_bucket").agg(F.sum(value).alias("_sum")).select(key, "_bucket", F.sum("_sum").over(before).alias("_carry"))
+    return (
+        _carry_join(inside, [key], carried)
+        .withColumn(name, F.col("_in") + F.coalesce(F.col("_carry"), F.lit(0)))
+        .drop("_bucket", "_in", "_carry")
+    )
+
+
 def feed_gaps(readings: DataFrame, gap_minutes: float = 15.0) -> DataFrame:
     """Consecutive stored readings of a hospital more than ``gap_minutes`` apart."""
     rows = readings.filter(F.col("hpid").isNotNull()).select("hpid", "id", "created_at")

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedwatch.functions.time import LOCAL_TZ, instant_to_local
 from bedwatch.operators.dimension import bounded_broadcast
 from bedwatch.operators.feeds import normalize_hospitals
 from bedwatch.sources import responses as rsp
+from bedwatch.sources.conform import HOSPITAL_LIMITS, enforce_limits
 from bedwatch.sources.landed import DIRECTORY_ENDPOINT, HOSPITAL_COLUMNS
 from bedwatch.sources.storage import VersionedTable
 
@@ -38,12 +39,23 @@ def load_clock(tz: str = LOCAL_TZ) -> Column:
     return instant_to_local(F.current_timestamp(), tz)
 
 
+LOAD = ("fetched_at", "page_no", "copy")
+
+
+def in_load_order(responses: DataFrame) -> DataFrame:
+    """The directory responses with ``copy``, which tells apart those of one time and page, in order of their text.
+
+    Loads apply in the order of LOAD.
+    """
+    same = Window.partitionBy("fetched_at", "page_no").orderBy("xml")
+    return responses.filter(F.col("endpoint") == DIRECTORY_ENDPOINT).withColumn("copy", F.row_number().over(same))
+
+
 def incoming_rows(normalized: DataFrame) -> DataFrame:
     """One row per ``hpid``: the latest response's row, the last item of that response
     winning (the empty key is a key like any other)."""
-    win = normalized.groupBy("hpid").agg(
-        F.max_by(F.struct(*ATTRIBUTES), F.struct("fetched_at", "page_no", "pos")).alias("r")
-    )
+    order = [c for c in (*LOAD, "pos") if c in normalized.columns]
+    win = normalized.groupBy("hpid").agg(F.max_by(F.struct(*ATTRIBUTES), F.struct(*order)).alias("r"))
     return win.select("hpid", *[F.col(f"r.{c}").alias(c) for c in ATTRIBUTES])
 
 
@@ -66,16 +78,21 @@ def require_accepted(responses: DataFrame) -> None:
 
 
 def upsert_response(
-    current: DataFrame, responses: DataFrame, fetched_at: _dt.datetime, page_no: int, updated_at: Column
+    current: DataFrame, responses: DataFrame, fetched_at: _dt.datetime, page_no: int, updated_at: Column, strict: bool = False
 ) -> DataFrame:
-    """Merge one accepted directory response into ``current``."""
+    """Merge one accepted directory response into ``current``.
+
+    With ``strict``, writing the result fails if the response carries a value longer than the directory declares, and
+    names its hospital. Rows that are stored already are not checked. Without it, such values are stored as they are.
+    """
     one = responses.filter(
         (F.col("endpoint") == DIRECTORY_ENDPOINT)
         & (F.col("fetched_at") == F.lit(fetched_at).cast("timestamp"))
         & (F.col("page_no") == page_no)
     )
     require_accepted(one)
-    return upsert(current, incoming_rows(normalize_hospitals(one)), updated_at)
+    incoming = incoming_rows(normalize_hospitals(one))
+    return upsert(current, enforce_limits(incoming, HOSPITAL_LIMITS, "er_hospitals", "hpid") if strict else incoming, updated_at)
 
 
 def directory_load(current: DataFrame, responses: DataFrame, updated_at: Column) -> DataFrame:
@@ -84,7 +101,7 @@ def directory_load(current: DataFrame, responses: DataFrame, updated_at: Column)
     Rejected responses fail their own load and change nothing; they are left
     out here and reported by :func:`failed_loads`.
     """
-    return upsert(current, incoming_rows(normalize_hospitals(responses)), updated_at)
+    return upsert(current, incoming_rows(normalize_hospitals(in_load_order(responses), keep=("copy",))), updated_at)
 
 
 def failed_loads(responses: DataFrame) -> DataFrame:

@@ -86,15 +86,32 @@ def hourly_rollup(
     return written.select(*MART_COLUMNS)
 
 
-def covered_hours(runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Distinct local hours covered by logged runs, each interval floored to the hour at both ends."""
+def run_hours(runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """A row per logged run and local hour that it covers (intervals floored to the hour at both ends), with queued_at."""
     s = floor_hour(instant_to_local(F.col("data_interval_start"), tz))
     e = floor_hour(instant_to_local(F.col("data_interval_end"), tz))
-    spans = runs.select(s.alias("s"), e.alias("e")).filter(F.col("e") > F.col("s"))
-    hours = spans.select(
-        F.explode(F.sequence(F.col("s"), F.col("e") - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("stat_hour")
-    )
-    return hours.distinct()
+    spans = runs.select("queued_at", s.alias("s"), e.alias("e")).filter(F.col("e") > F.col("s"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    return spans.select("queued_at", F.explode(F.sequence(F.col("s"), F.col("e") - hour, hour)).alias("stat_hour"))
+
+
+def covered_hours(runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Distinct local hours covered by logged runs."""
+    return run_hours(runs, tz).select("stat_hour").distinct()
+
+
+def rollup_audit(readings: DataFrame, runs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per hour with readings: how many runs covered it, when the last one was queued, and how many readings it missed.
+
+    A run sees what was stored before it was queued, and the last run replaces earlier ones, so readings stamped
+    later are missing from the mart. Without any run, all of them are. Hours to run again are those with ``uncounted > 0``.
+    """
+    last = run_hours(runs, tz).groupBy("stat_hour").agg(F.count("*").alias("runs"), F.max("queued_at").alias("last_queued_at"))
+    last = last.withColumn("_seen_until", instant_to_local(F.col("last_queued_at"), tz))
+    hours = readings.select("created_at", floor_hour("created_at").alias("stat_hour")).join(bounded_broadcast(last), "stat_hour", "left")
+    missed = F.col("_seen_until").isNull() | (F.col("created_at") >= F.col("_seen_until"))
+    return hours.groupBy("stat_hour").agg(
+        F.count("*").alias("readings"), F.coalesce(F.max("runs"), F.lit(0)).alias("runs"), F.max("last_queued_at").alias("last_queued_at"), F.count_if(missed).alias("uncounted"))
 
 
 def rollup_backfill(
@@ -117,3 +134,18 @@ def rollup_backfill(
     rows = mart_rows(hourly_region_stats(in_scope.drop("stat_hour"), hospitals), tz=tz)
     write_mart(rows, mart_path, hours)
     return read_mart(spark, mart_path)
+
+
+# --- reference SQL (DuckDB) over the landed tables, used by the tests -----------------------
+
+ROLLUP_AUDIT_SQL = """
+WITH r AS (SELECT queued_at, date_trunc('hour', timezone('Asia/Seoul', data_interval_start)) AS s,
+                  date_trunc('hour', timezone('Asia/Seoul', data_interval_end)) AS e FROM rollup_runs),
+h AS (SELECT date_trunc('hour', created_at) AS stat_hour, count(*) AS readings FROM er_realtime GROUP BY 1),
+c AS (SELECT stat_hour, any_value(readings) AS readings, count(queued_at) AS runs, max(queued_at) AS last_queued_at
+      FROM h LEFT JOIN r ON s <= stat_hour AND stat_hour < e GROUP BY 1)
+SELECT stat_hour, readings, runs, last_queued_at,
+       (SELECT count(*) FROM er_realtime f WHERE date_trunc('hour', f.created_at) = c.stat_hour
+        AND (last_queued_at IS NULL OR f.created_at >= timezone('Asia/Seoul', last_queued_at))) AS uncounted
+FROM c
+"""

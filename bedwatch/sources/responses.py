@@ -141,29 +141,29 @@ def scan_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def gate_responses(responses: DataFrame) -> DataFrame:
+def gate_responses(responses: DataFrame, keep=()) -> DataFrame:
     """Accepted or rejected, with the reason, for every landed response (rejects are a side output)."""
     p = parse(responses, item_tags=("hpid",))
     return p.select(
-        "endpoint", "fetched_at", "request_hpid", "page_no",
+        "endpoint", "fetched_at", "request_hpid", "page_no", *keep,
         accepted().alias("accepted"),
         rejection_reason().alias("reason"),
         result_code().alias("result_code"),
     )
 
 
-def accepted_items(responses: DataFrame, endpoint: str, item_tags) -> DataFrame:
+def accepted_items(responses: DataFrame, endpoint: str, item_tags, keep=()) -> DataFrame:
     """One row per item of each accepted response of ``endpoint``, in document order.
 
-    Columns: ``fetched_at``, ``page_no``, ``pos`` (0-based) and one column per tag
-    with the text of the item's first child of that name, untouched.
+    Columns: ``fetched_at``, ``page_no``, those of the response named in ``keep``, ``pos`` (0-based) and one
+    column per tag with the text of the item's first child of that name, untouched.
     """
-    p = parse(responses.filter(F.col("endpoint") == endpoint).select("fetched_at", "page_no", "xml"), item_tags)
+    p = parse(responses.filter(F.col("endpoint") == endpoint).select("fetched_at", "page_no", *keep, "xml"), item_tags)
     # Rejected documents explode to nothing; no filter is needed, so the
     # optimizer has no predicate to copy below the parse (which would parse twice).
     only_accepted = F.when(accepted(), items())
-    exploded = p.select("fetched_at", "page_no", F.posexplode(only_accepted).alias("pos", "item"))
+    exploded = p.select("fetched_at", "page_no", *keep, F.posexplode(only_accepted).alias("pos", "item"))
     return exploded.select(
-        "fetched_at", "page_no", F.col("pos").cast("int").alias("pos"),
+        "fetched_at", "page_no", *keep, F.col("pos").cast("int").alias("pos"),
         *[first(F.col(f"item.{t}")).alias(t) for t in dict.fromkeys(item_tags)],
     )

@@ -134,7 +134,7 @@ def append_batch(
     """
     if batch.isEmpty():
         return
-    out = enforce_limits(batch, limits, "er_realtime") if limits else batch
+    out = enforce_limits(batch, limits, "er_realtime", "offset" if "offset" in batch.columns else None) if limits else batch
     seen = Observation(f"batch_{batch_id}")
     out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
         _batch_path(fact_path, checkpoint, batch_id)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from bedwatch import datasets as ds
-from bedwatch.operators import dashboard, directory, readings, sequences, stats
+from bedwatch.operators import dashboard, directory, outages, readings, sequences, stats
+from bedwatch.plans import rollup
 from bedwatch.sources import messages
-from bedwatch.streaming import stateful
+from bedwatch.streaming import partials, stateful
 from tests.compare import assert_same
 
 CASES = {
@@ -48,6 +49,8 @@ CASES = {
     "peak_rankings": (ds.peak_rankings, dashboard.PEAK_RANKINGS_SQL),
     "regional_capacity_trend": (ds.regional_capacity_trend, dashboard.REGIONAL_CAPACITY_TREND_SQL),
     "stale_hospitals": (ds.stale_hospitals, dashboard.STALE_HOSPITALS_SQL),
+    "capability_outages": (ds.capability_outages, outages.CAPABILITY_OUTAGES_SQL),
+    "rollup_audit": (ds.rollup_audit, rollup.ROLLUP_AUDIT_SQL),
     "decode_json": (ds.decode_json, messages.DECODE_JSON_SQL),
     "region_from_phone": (ds.region_from_phone, messages.REGION_FROM_PHONE_SQL),
     "replay_topic_batch": (ds.replay_topic_batch, messages.REPLAY_TOPIC_BATCH_SQL),
@@ -57,6 +60,8 @@ CASES = {
     "stream_latest_status": (ds.stream_latest_status, stateful.STREAM_LATEST_STATUS_SQL),
     "stream_ingest_lag": (ds.stream_ingest_lag, stateful.STREAM_INGEST_LAG_SQL),
     "stream_dedupe_retries": (ds.stream_dedupe_retries, stateful.STREAM_DEDUPE_RETRIES_SQL),
+    "stream_silence_alarms": (ds.stream_silence_alarms, partials.STREAM_SILENCE_ALARMS_SQL),
+    "stream_mart_upkeep": (ds.stream_mart_upkeep, partials.STREAM_MART_UPKEEP_SQL),
     "stream_saturation_alerts": (ds.stream_saturation_alerts, stateful.STREAM_SATURATION_ALERTS_SQL),
 }
 
