@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-MAX_KEPT = 500_000  # words a worker keeps before it starts anew
+MAX_KEPT = 500_000  # words in a worker's table; there may be an older table beside it
 MAX_KEPT_BYTES = 64  # longer words are encoded each time
 
 _PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
@@ -47,12 +47,13 @@ def load(content: bytes) -> Tokenizer:
 
 
 class WordTable(dict):
-    """What ``make`` gives for the ids of each word; emptied when it holds over MAX_KEPT."""
+    """What ``make`` gives for the ids of each word. When it holds over MAX_KEPT, words in use move on to a new table."""
 
     def __init__(self, tokenizer: Tokenizer, make: Callable[[list[int]], object]):
         super().__init__()
         self.tokenizer = tokenizer
         self.make = make
+        self.older: dict[bytes, object] = {}
         # Where case is dropped and letters part from punctuation, the model alone encodes plain words much faster.
         self.plain = tokenizer.encode("Ab.", add_special_tokens=False).ids == self._model_ids("ab") + self._model_ids(".")
 
@@ -62,8 +63,12 @@ class WordTable(dict):
     def cover(self, words: set[bytes]) -> set[bytes]:
         """Hold all ``words``, encoding those that are new; returns these."""
         if len(self) > MAX_KEPT:
+            self.older = dict(self)
             self.clear()
         new, other = words.difference(self), []
+        moved = self.older.keys() & new
+        self.update((w, self.older[w]) for w in moved)
+        new -= moved
         marks = {mark: self._model_ids(mark) if mark else [] for mark in ("", ".", ",")}
         for word in new:
             if self.plain and (m := _PLAIN.fullmatch(word)):
