@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bedwatch.functions.regions import phone_region
 from bedwatch.functions.time import instant_to_local, parse_local_iso
-from bedwatch.operators import approx, dashboard, directory, feeds, outages, sequences, stats
+from bedwatch.operators import approx, dashboard, directory, feeds, forecast, outages, sequences, stats
 from bedwatch.operators import readings as rd
 from bedwatch.plans import directory as directory_plan
 from bedwatch.plans import dashboard_refresh as refresh
@@ -199,6 +199,13 @@ def capability_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outages.capability_outages(t.readings(), t.hospitals())
 
 
+def forecast_free_beds(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the latest hours beside what came; those of the coming hour are written as ``next_hour``."""
+    tested, coming = forecast.forecast_free_beds(Landed(spark, folder).readings())
+    coming.write.parquet(f"{storage.new_work_dir(spark, 'forecast')}/next_hour")
+    return tested
+
+
 # --- estimates -------------------------------------------------------------------
 
 def approx_distinct_hospitals_hourly(spark: SparkSession, folder: str) -> DataFrame:
