@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bedwatch.llm.places import KEY, row_key
 from bedwatch.sources.landed import read_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -107,13 +108,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def arrange(docs: DataFrame, with_places: bool = False, **options) -> DataFrame:
-    """The rows of ``docs`` as training reads them: a row per copy taken, in the order of position.
+def arrange(docs: DataFrame, with_places: bool = False, id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs`` as training reads them: a row per copy taken, in the order of position, then id.
 
-    Columns are those of ``docs``, which has doc_id, text and source; the ids of ``docs`` are unique. With
-    ``with_places``, the columns copy (from 0 for each document) and position follow.
+    Columns are those of ``docs``, which has text and source. With ``with_places``, the columns copy (from 0 for each
+    document) and position follow, in place of any that ``docs`` has under these names. Documents are told apart by
+    their whole content, with or without an id. Rows that are equal throughout are taken at the same positions.
     """
-    places = mix(docs, **options).filter("copies > 0").select(F.col("doc_id").alias("_mixed_id"), F.posexplode("positions").alias("_copy", "_position"))
-    joined = docs.join(places, docs["doc_id"] == places["_mixed_id"])
-    added = [F.col("_copy").alias("copy"), F.col("_position").alias("position")] if with_places else []
-    return joined.orderBy("_position", "_mixed_id").select(*[docs[c] for c in docs.columns], *added)
+    keyed = docs.withColumn(KEY, row_key(docs))
+    places = mix(keyed, id_col=KEY, **options).filter("copies > 0").groupBy(F.col(KEY).alias("_mixed")).agg(F.max("positions").alias("_positions"))
+    joined = keyed.join(places.select("_mixed", F.posexplode("_positions").alias("_copy", "_position")), F.col(KEY) == F.col("_mixed"))
+    added = {"copy": F.col("_copy"), "position": F.col("_position")} if with_places else {}
+    return joined.orderBy("_position", docs[id_col], KEY).select(*[docs[c] for c in docs.columns if c not in added], *[column.alias(name) for name, column in added.items()])

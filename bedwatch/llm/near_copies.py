@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedwatch.llm.components import Shelf, components
+from bedwatch.llm.places import KEY, row_key
 from bedwatch.sources.landed import read_table
 
 WORDS = 5
@@ -313,6 +314,11 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row of ``docs`` for each group of near copies: that with the smallest id."""
-    groups = near_copies(docs, id_col).filter(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(groups, docs[id_col] == F.col("_kept"), "left_semi").dropDuplicates([id_col])
+    """One row of ``docs`` for each group of near copies, always the same one.
+
+    Rows are told apart by their whole content, so documents without an id, and different ones that share an id, are
+    documents like any other. Texts without words are no copies of each other; rows that are equal throughout are.
+    """
+    keyed = docs.withColumn(KEY, row_key(docs))
+    kept = near_copies(keyed, KEY).filter(F.col(KEY) == F.col("component_id")).select(KEY).distinct()
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY, id_col]).drop(KEY)

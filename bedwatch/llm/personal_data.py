@@ -151,15 +151,19 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in each of the ``documents``: counts by kind, all spans, and a checksum of the fixed ones."""
+    """Personal data in each of the ``documents``: counts by kind, all spans, and a checksum of the fixed ones.
+
+    A row per document, in an empty table none. Documents that share an id or have none keep their own spans.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     entry = F.struct(F.when(place > 0, place).otherwise(len(KINDS) + 1).alias("k"), "start", "end", F.concat_ws(":", "kind", "start", "end").alias("s"), "fixed")
-    spans = find(docs).groupBy("id").agg(
+    spans = find(docs).groupBy("id", "copy").agg(
         F.array_sort(F.collect_list(entry)).alias("all"), *[F.count(F.when(F.col("fixed") & (F.col("kind") == k), 1)).alias(f"n_{k}") for k in KINDS])
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: x["s"]), ",")
     none = F.array().cast(spans.schema["all"].dataType)
-    joined = docs.select("doc_id").join(spans, F.col("doc_id") == F.col("id"), "left").withColumn("all", F.coalesce("all", none))
+    own = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("own"))
+    joined = own.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("copy")), "left").withColumn("all", F.coalesce("all", none))
     return joined.select(
         "doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("bigint").alias(f"n_{k}") for k in KINDS],
         F.sha2(listed(F.filter("all", lambda x: x["fixed"])).cast("binary"), 256).alias("base_sha256"), listed(F.col("all")).alias("spans"))
@@ -175,9 +179,9 @@ def mask(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     apart = find(docs, id_col, text_col).withColumn("new", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
     merged = apart.withColumn("part", F.sum("new").over(order)).groupBy("id", "copy", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "start").alias("kind"))
-    spans = merged.groupBy("id", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
+    spans = merged.groupBy(F.col("id").alias("_span_id"), F.col("copy").alias("_span_copy")).agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
     text = docs[text_col]
-    joined = docs.join(spans, docs[id_col].eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("copy")), "left")
+    joined = docs.join(spans, docs[id_col].eqNullSafe(F.col("_span_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_span_copy")), "left")
     last = F.element_at("_spans", -1)["end"]
     begin = lambda i: F.when(i > 0, F.element_at("_spans", F.greatest(i, F.lit(1)))["end"]).otherwise(0).cast("int")
     cut = F.transform("_spans", lambda s, i: F.concat(F.substr(text, begin(i) + 1, (s["start"] - begin(i)).cast("int")), F.lit("["), F.upper(s["kind"]), F.lit("]")))

@@ -1,15 +1,24 @@
-"""Places of rows in an order, without bringing a group of any size into one task."""
+"""What tells rows apart: a key of their content, and their place in an order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedwatch.llm.components import Shelf
 
 
+KEY = "_row_key"
+
+
+def row_key(df: DataFrame) -> Column:
+    """A whole number for the content of a row, all columns together. Only rows that are equal throughout share it,
+    or, very rarely, others; so it serves where ids are missing or shared."""
+    return F.xxhash64(*df.columns)
+
+
 def numbered(df: DataFrame, group: list[str], order: list[str], shelf: Shelf) -> DataFrame:
-    """``df`` with ``place``, from 0 within each group (nulls are a group) in ascending order, and ``among``, the rows of the group.
+    """``df`` with ``place``, without bringing a group of any size into one task: from 0 within each group (nulls are a group) in ascending order, and ``among``, the rows of the group.
 
     Rows are dealt to tasks by range of group and order, so a large group spreads over many tasks. A row's place is its
     place in its task, moved by the number of rows of the group in earlier tasks.

@@ -88,7 +88,7 @@ def test_mix_reaches_its_targets(docs):
 
 
 def test_ids_can_be_put_in_the_order_of_training(spark, docs):
-    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").checkpoint()
     order = [(r.doc_id, r.position) for r in mixed.collect()]
     cut = corpus_pipeline.encode(spark, mixed.orderBy(F.desc("position")), "")
     assert len(order) > 1 and [(r.doc_id, r.position) for r in cut.orderBy("position", "doc_id").collect()] == order
