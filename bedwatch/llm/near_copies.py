@@ -139,6 +139,15 @@ def _slices(batches: Iterator[pa.RecordBatch], order: Order | None = None) -> It
             yield part, *shingle_sets([t or b"" for t in part.column("text").to_pylist()], order)
 
 
+def _repeated(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Values that occur at least twice, how often, and the number of all; sorted in place, as there are many."""
+    every = np.concatenate([*parts, np.zeros(0, np.uint64)])
+    every.sort()
+    edges = np.diff(np.concatenate([[False], every[1:] == every[:-1], [False]]).astype(np.int8))
+    starts = np.flatnonzero(edges == 1)
+    return every[starts], np.flatnonzero(edges == -1) - starts + 1, len(every)
+
+
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words, and shingles that several different sets hold, that are frequent in a part of the task, with their number."""
     held: dict[int | None, np.ndarray] = {}
@@ -147,8 +156,8 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> Iterator[pa.RecordBatch]:
         for is_word, parts in ((True, words), (False, list(held.values()))):
-            found, n = np.unique(np.concatenate([*parts, np.zeros(0, np.uint64)]), return_counts=True)
-            often = n >= (max(SEEN_OFTEN, n.sum() / 200_000) if is_word else SEEN_OFTEN)
+            found, n, total = _repeated(parts)
+            often = n >= (max(SEEN_OFTEN, total / 200_000) if is_word else SEEN_OFTEN)
             columns = [pa.array(np.full(often.sum(), is_word)), pa.array(found[often].view(np.int64)), pa.array(n[often].astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["is_word", "hash", "n"])
 
