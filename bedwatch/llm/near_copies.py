@@ -8,6 +8,7 @@
    bitmap of the parity of its hashed shingles. Bits that differ between two bitmaps are shingles that differ, which
    bounds the overlap from above. Pairs that can still reach s by this bound make smaller clusters.
 3. Only these are compared again by the sorted arrays themselves, in tiles as before. Links are joined to components.
+   Their texts are read again for it; a bit table of fixed size keeps most others out of the shuffle.
 
 Equal sets count as one from the start. Sets are known by 64-bit hashes, shingles by 56 bits below a byte for their
 place in the order, so a sorted set is in that order.
@@ -35,6 +36,7 @@ COUNTED = 4_000_000  # shingles that a task counts at a time
 KNOWN = 200_000  # sets or pairs that a task remembers, so as to name them once
 SEEN_OFTEN = 2  # times in so many shingles, for a shingle to be common
 WORD_SLOTS, SHINGLE_SLOTS = 2**20, 2**22  # sizes of the two tables of the order, whatever the corpus
+MARKS = 2**25  # bits that tell which texts to read again, whatever the corpus
 _SLICE = 200
 
 _random = np.random.default_rng(5)
@@ -262,6 +264,17 @@ def _compared(sets: DataFrame, clusters: DataFrame, shelf: Shelf) -> DataFrame:
     return components(tiles.groupBy("root", "band", "low", "high").applyInArrow(_tile_links, "a bigint, b bigint"), shelf)
 
 
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose id may be one of ``ids``: all that are, and others that share a bit with one.
+
+    The table has MARKS / 64 rows at most, so it can be broadcast whatever the number of ids.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    slot, mark = F.floor(bit / 64).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}) % 64 as int))")
+    table = ids.select(slot.alias("slot"), mark.alias("mark")).groupBy("slot").agg(F.bit_or("mark").alias("marks"))
+    return texts.withColumn("slot", slot).join(F.broadcast(table), "slot").filter(F.col("marks").bitwiseAND(mark) != 0).select(texts.columns)
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_shingles and component_id, the smallest id reachable by links, its own included.
 
@@ -275,8 +288,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     most = [common.filter(F.col("is_word") == w).orderBy(F.desc("n"), "hash").limit(COMMON).select("hash", "n").toArrow() for w in (True, False)]
     shared = spark.sparkContext.broadcast(Order.of(*most))
 
+    columns = ["id", "n", "node", "shingle", "bits"]
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row (id, n, node) for each text, and rows (shingle, n, node) for the first shingles of each new set."""
+        """A row (id, n, node, bits) for each text, and rows (shingle, n, node) for the first shingles of each new set."""
         known: set[int] = set()
         for part, sets, _ in _slices(batches, shared.value):
             nodes, firsts, of = [_node(s) for s in sets], [], []
@@ -288,20 +303,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             if len(known) > KNOWN:
                 known.clear()
             sizes = [len(f) for f in firsts]
-            pad = pa.nulls(len(nodes), pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int32()), pa.array(nodes, pa.int64()), pad], ["id", "n", "node", "shingle"])
+            pad, bits = pa.nulls(len(nodes), pa.int64()), pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int32()), pa.array(nodes, pa.int64()), pad, bits], columns)
             if firsts:
                 node, n = (np.repeat(np.array(x, np.int64), sizes) for x in zip(*of))
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(node), pa.int64()), pa.array(n.astype(np.int32)), pa.array(node), pa.array(np.concatenate(firsts).view(np.int64))], ["id", "n", "node", "shingle"])
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(node), pa.int64()), pa.array(n.astype(np.int32)), pa.array(node), pa.array(np.concatenate(firsts).view(np.int64)), pa.nulls(len(node), pa.binary())], columns)
 
-    rows = shelf.keep(texts.mapInArrow(prefixes, "id bigint, n int, node bigint, shingle bigint"))
+    rows = shelf.keep(texts.mapInArrow(prefixes, "id bigint, n int, node bigint, shingle bigint, bits binary"))
     own = rows.filter("shingle is null").select("id", "n", "node")
-    first = shelf.keep(own.filter("node is not null").groupBy("node").agg(F.min("id").alias("id")))
+    first = shelf.keep(rows.filter("shingle is null and node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("id", "n", "bits")]))
     met = rows.filter("shingle is not null").select("shingle", "n", "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
     clusters = components(met.mapInArrow(_meetings, "a bigint, b bigint"), shelf)
+    possible = _compared(first.select("node", "n", "bits"), clusters, shelf)
 
-    members = clusters.select("node").union(clusters.select("root").distinct())
-    chosen = members.join(first, "node").select("id", "node")
+    members = possible.select("node").union(possible.select("root").distinct())
+    chosen = shelf.keep(members.join(first, "node").select("id", "node"))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets, _ in _slices(batches, shared.value):
@@ -309,9 +325,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             if own:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*own), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["node", "n", "bits", "shingles"])
 
-    sets = shelf.keep(texts.join(chosen, "id").select("node", "text").mapInArrow(with_sets, "node bigint, n int, bits binary, shingles binary"))  # copies of a set do no harm
-    possible = _compared(sets.drop("shingles"), clusters, shelf)
-    joined = first.join(_compared(sets, possible, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    sets = shelf.keep(_marked(texts, chosen).join(chosen, "id").select("node", "text").mapInArrow(with_sets, "node bigint, n int, bits binary, shingles binary"))  # copies of a set do no harm
+    joined = first.select("node", "id").join(_compared(sets, possible, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = shelf.keep(joined.groupBy("root").agg(F.min("id").alias("component_id")))
     labels = shelf.keep(joined.join(lowest, "root").select("node", "component_id"))
     return own.join(labels, "node", "left").select(F.col("id").alias(id_col), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
