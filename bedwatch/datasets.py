@@ -21,7 +21,7 @@ from bedwatch.operators import readings as rd
 from bedwatch.plans import directory as directory_plan
 from bedwatch.plans import dashboard_refresh as refresh
 from bedwatch.plans import directory_history as history_plan
-from bedwatch.plans import live_feed, rollup
+from bedwatch.plans import delivery, live_feed, rollup
 from bedwatch.sources import messages, responses, storage
 from bedwatch.sources.landed import DIRECTORY_ENDPOINT, READING_TYPES, TOPIC_RECORDS, Landed
 from bedwatch.streaming import ingest, partials, stateful
@@ -411,6 +411,24 @@ def live_feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     return published
 
 
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return delivery.delivery_audit(feeds.dedupe_snapshot(feeds.normalize_beds(t.responses())), t.topic(), t.readings())
+
+
+def republish_lost(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish polled readings that never reached the topic, with their original poll time; return them.
+
+    The topic is a folder laid out like topic records, as in :func:`live_feed_publish`.
+    """
+    t = Landed(spark, folder)
+    root = storage.new_work_dir(spark, "republished")
+    delivery.lost_readings(live_feed.build_feed(t.responses()), t.topic()).write.parquet(f"{root}/messages")
+    lost = spark.read.parquet(f"{root}/messages")
+    live_feed.publish_to_files(lost, f"{root}/topic")
+    return lost.select(*[c for c in live_feed.FEED_COLUMNS if c != "data_type"])
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute every dashboard dataset and return one row per dataset written."""
     return refresh.refresh(spark, folder, storage.new_work_dir(spark, "dashboard"))
