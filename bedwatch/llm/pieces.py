@@ -7,10 +7,13 @@ word is cut in up to ``variants`` ways within one run. Every segmentation decode
 
 Pieces never reach across the start of a run of spaces, so texts are encoded word by word, each word
 once per worker and variant, and all new words of a batch at the same time, as a matrix of pieces.
+A long word, such as a line without spaces, is encoded alone: its candidate merges wait in a heap, so
+the time grows little faster than its length.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,6 +34,7 @@ DROPOUT = 0.1
 VARIANTS = 4
 MAX_KEPT = 1_000_000  # words a worker keeps over all variants
 UNITS = re.compile(rb"\n| *[^ \n]+| +")
+LONG_WORD = 256  # bytes beyond which a word is encoded alone
 _NEVER = np.iinfo(np.int32).max
 _SLICE = 500
 
@@ -56,6 +60,7 @@ class PieceCodec:
         pairs = sorted((plain[p[:at]] * self.size + plain[p[at:]], rank[i]) for p, i in plain.items() for at in range(1, len(p)) if p[:at] in plain and p[at:] in plain)
         self.pairs = np.array([p for p, _ in pairs], np.int64)
         self.ranks = np.array([r for _, r in pairs], np.int32)
+        self.rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
         self.chars = np.full(0x110000, -1, np.int32)  # -1: spelled in bytes
         for piece, i in plain.items():
             if len(piece) == 1 and piece != SPACE:
@@ -76,6 +81,16 @@ class PieceCodec:
             rank = np.where(x < np.uint64(self.dropout * 2.0**64), _NEVER, rank)
         return rank
 
+    def _rank_one(self, left: int, right: int, start: int, key: int) -> int:
+        """As :meth:`_rank`, for one pair."""
+        rank = self.rank_of.get(left * self.size + right, _NEVER) if left >= 0 and right >= 0 else _NEVER
+        if self.dropout and rank != _NEVER:
+            x = (key + start * 0x9E3779B97F4A7C15 + rank * 0xC2B2AE3D27D4EB4F) % 2**64
+            x = (x ^ (x >> 31)) * 0xBF58476D1CE4E5B9 % 2**64
+            x = (x ^ (x >> 29)) * 0x94D049BB133111EB % 2**64
+            return _NEVER if x < int(self.dropout * 2.0**64) else rank
+        return rank
+
     def _segment(self, words: list[str], keys: np.ndarray) -> list[bytes]:
         """Ids (4 bytes each) of words of similar length: one row of pieces per word, one merge per row and step."""
         lengths = np.array([len(w) for w in words])
@@ -120,19 +135,53 @@ class PieceCodec:
             out[row] = own
         return out
 
+    def _segment_long(self, word: str, key: int) -> bytes:
+        """As :meth:`_segment`, for one word: pieces are a linked list, known by where they start."""
+        n = len(word)
+        chars = self.chars[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
+        first = self._rank(chars[:-1], chars[1:], np.arange(n - 1), np.full(n - 1, key, np.uint64))
+        places = np.flatnonzero(first != _NEVER)
+        agenda = ((first[places].astype(np.int64) << 32) | places).tolist()
+        heapq.heapify(agenda)
+        pieces, rank, after, before = chars.tolist(), [*first.tolist(), _NEVER], list(range(1, n + 1)), list(range(-1, n - 1))
+        while agenda:
+            best, at = divmod(heapq.heappop(agenda), 2**32)
+            if rank[at] != best:
+                continue  # one of its pieces has gone into another merge
+            gone = after[at]
+            pieces[at], after[at], rank[gone] = int(self.by_rank[best]), after[gone], _NEVER
+            if after[at] < n:
+                before[after[at]] = at
+            for i in (before[at], at):
+                if i >= 0:
+                    rank[i] = self._rank_one(pieces[i], pieces[after[i]], i, key) if after[i] < n else _NEVER
+                    if rank[i] != _NEVER:
+                        heapq.heappush(agenda, (rank[i] << 32) | i)
+        starts, at = [], 0
+        while at < n:
+            starts.append(at)
+            at = after[at]
+        return self._with_bytes(word, np.array([pieces[i] for i in starts]), np.array(starts))
+
     def _with_bytes(self, word: str, pieces: np.ndarray, starts: np.ndarray) -> bytes:
         ids: list[int] = []
         for piece, at in zip(pieces.tolist(), starts.tolist()):
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[at].encode()]
         return np.array(ids, "<i4").tobytes()
 
+    def _key(self, word: bytes, variant: int) -> int:
+        return zlib.crc32(word, self.seed) * 2**20 + variant
+
     def _learn(self, words: list[bytes], variant: int) -> None:
         words.sort(key=len)
+        while words and len(words[-1]) > LONG_WORD:
+            word = words.pop()
+            self.known[variant][word] = self._segment_long(word.decode(), self._key(word, variant))
         at = 0
         while at < len(words):
             n = max(1, min(8192, 200_000 // (len(words[min(len(words), at + 8192) - 1]) + 1)))
             part = words[at:at + n]
-            keys = np.array([zlib.crc32(w, self.seed) * 2**20 + variant for w in part], np.uint64)
+            keys = np.array([self._key(w, variant) for w in part], np.uint64)
             self.known[variant].update(zip(part, self._segment([w.decode() for w in part], keys)))
             at += n
 
