@@ -1,26 +1,23 @@
-"""Token counts of whole texts, without shuffling a single text or word.
+"""Token counts of whole texts in one pass, without shuffling a single text or word.
 
-Most words of a corpus are a few thousand frequent ones. One pass lets each task sum up its words in a
-summary of bounded size; the merged summaries name the frequent words, whose token counts are broadcast
-as one hash table of at most ``table_words`` entries. The second pass looks every word up there, and
-encodes the rest through a table that each worker keeps. Which words are in which table changes only
-the speed: every word of every text is counted.
+Most words of a corpus are a few thousand frequent ones, and these are what a tokenizer's vocabulary was
+made of. So their token counts are worked out from the vocabulary, before any text is read, and broadcast
+as one hash table, whose size depends on the vocabulary alone. Every word of every text is looked up there;
+the others are encoded through a table that each worker keeps.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bedwatch.llm import vocab
 from bedwatch.sources.landed import read_table
 
-TABLE_WORDS = 65_536
-SUMMARY_WORDS = 8_192
 CONTEXT_LIMIT = 2_048
 _SLICE = 500  # texts that are held as words at a time
 
@@ -33,26 +30,15 @@ def _word_lists(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[li
         yield part, [(x or b"").split() for x in part.column("text").to_pylist()]
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    for batch in batches:
-        for _, texts in _word_lists(batch):
-            for words in texts:
-                counts.update(words)
-            if len(counts) > 40 * SUMMARY_WORDS:
-                counts = Counter(dict(counts.most_common(10 * SUMMARY_WORDS)))
-    top = [(w, n) for w, n in counts.most_common(SUMMARY_WORDS) if n > 1 and len(w) <= vocab.MAX_KEPT_BYTES]
-    yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.binary()), "n": pa.array([n for _, n in top], pa.int64())})
-
-
-def frequent_words(texts: DataFrame, table_words: int = TABLE_WORDS) -> list[bytes]:
-    """The most frequent words of column ``text`` (binary), most frequent first, at most ``table_words``."""
-    merged = texts.select("text").mapInArrow(_summaries, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in merged.orderBy(F.desc("n"), "word").limit(table_words).collect()]
+def frequent_words(tokenizer: Tokenizer) -> set[bytes]:
+    """Words that the vocabulary has as one token, also with a capital letter and before a comma or full stop."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    whole = {t.removesuffix(suffix) for t in tokenizer.get_vocab(with_added_tokens=False) if t.endswith(suffix)}
+    return {form.encode() for w in whole if w.isascii() and w.isalpha() for form in (w, w.capitalize(), w + ",", w + ".")}
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 limit: int = CONTEXT_LIMIT, table_words: int = TABLE_WORDS) -> DataFrame:
+                 limit: int = CONTEXT_LIMIT) -> DataFrame:
     """Per row of ``docs``: id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
     A null text counts as empty: 0 bytes, 0 tokens. Repeated rows are counted each; other columns are
@@ -62,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     content = vocab.broadcast_file(spark, tokenizer_file)
     table = vocab.WordTable(vocab.load(content.value), len)
-    table.cover(set(frequent_words(texts, table_words)))
+    table.cover(frequent_words(table.tokenizer))
     frequent = spark.sparkContext.broadcast(dict(table))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -136,3 +136,11 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
         rows.append((i * 3 + 1, " ".join(text)))
     found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _plain_groups(rows)
+
+
+def test_frequent_words_come_from_the_vocabulary_and_no_word_is_shuffled(docs):
+    path = vocab.tokenizer_path(vocab.WORD_TOKENIZER)
+    with open(path, "rb") as f:
+        words = token_counts.frequent_words(vocab.load(f.read()))
+    assert {b"the", b"The", b"world,", b"world."} <= words and len(words) < 4 * 49_408
+    assert "Exchange" not in token_counts.count_tokens(docs, path)._jdf.queryExecution().executedPlan().toString()
