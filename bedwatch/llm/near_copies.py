@@ -249,17 +249,21 @@ def _tile_links(tile: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _compared(sets: DataFrame, clusters: DataFrame, shelf: Shelf) -> DataFrame:
-    """Components by :func:`_tile_links` of the ``sets`` (node, n, bits and maybe shingles) within each of the ``clusters``."""
+def _placed(sets: DataFrame, clusters: DataFrame, shelf: Shelf) -> DataFrame:
+    """Those of the ``sets`` (node and more) that are in ``clusters``, with the root of theirs and its number of blocks."""
     members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     blocks = shelf.keep(members.groupBy("root").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks")))
-    placed = sets.join(shelf.keep(members.join(blocks, "root")), "node")
+    return sets.join(shelf.keep(members.join(blocks, "root")), "node")
+
+
+def _compared(placed: DataFrame, shelf: Shelf) -> DataFrame:
+    """Components by :func:`_tile_links` of sets (root, blocks, node, n, bits and maybe shingles) within each cluster."""
     band = F.when(F.col("blocks") > 1, F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)).otherwise(0).cast("int")
     tiles = (
         placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("band", F.explode(F.when(F.col("blocks") > 1, F.array(band, band - 1)).otherwise(F.array(band))))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("root", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *sets.columns)
+        .select("root", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), *[c for c in placed.columns if c not in ("root", "blocks")])
     )
     return components(tiles.groupBy("root", "band", "low", "high").applyInArrow(_tile_links, "a bigint, b bigint"), shelf)
 
@@ -314,19 +318,22 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first = shelf.keep(rows.filter("shingle is null and node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("id", "n", "bits")]))
     met = rows.filter("shingle is not null").select("shingle", "n", "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
     clusters = components(met.mapInArrow(_meetings, "a bigint, b bigint"), shelf)
-    possible = _compared(first.select("node", "n", "bits"), clusters, shelf)
-
-    members = possible.select("node").union(possible.select("root").distinct())
-    chosen = shelf.keep(members.join(first, "node").select("id", "node"))
+    possible = _compared(_placed(first.select("node", "n", "bits"), clusters, shelf), shelf)
+    chosen = shelf.keep(_placed(first.select("node", "id"), possible, shelf))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets of texts, which go straight to their tiles: sets take more room than texts, so they move once."""
         for part, sets, _ in _slices(batches, shared.value):
-            own = [(node, len(s), _bitmap(s), s.tobytes()) for s, node in zip(sets, part.column("node").to_pylist()) if _node(s) == node]  # rows may share an id
+            own = [i for i, node in enumerate(part.column("node").to_pylist()) if _node(sets[i]) == node]  # rows may share an id
             if own:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*own), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["node", "n", "bits", "shingles"])
-
-    sets = shelf.keep(_marked(texts, chosen).join(chosen, "id").select("node", "text").mapInArrow(with_sets, "node bigint, n int, bits binary, shingles binary"))  # copies of a set do no harm
-    joined = first.select("node", "id").join(_compared(sets, possible, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+                sets = [sets[i] for i in own]
+                known = part.select(["root", "blocks", "node"]).take(pa.array(own))
+                made = [pa.array([len(s) for s in sets], pa.int32()), pa.array([_bitmap(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*known.columns, *made], ["root", "blocks", "node", "n", "bits", "shingles"])
+
+    read = _marked(texts, chosen).join(chosen, "id").select("root", "blocks", "node", "text")
+    sets = read.mapInArrow(with_sets, "root bigint, blocks int, node bigint, n int, bits binary, shingles binary")  # copies of a set do no harm
+    joined = first.select("node", "id").join(_compared(sets, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = shelf.keep(joined.groupBy("root").agg(F.min("id").alias("component_id")))
     labels = shelf.keep(joined.join(lowest, "root").select("node", "component_id"))
     return own.join(labels, "node", "left").select(F.col("id").alias(id_col), F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
