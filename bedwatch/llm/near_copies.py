@@ -292,31 +292,32 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     most = [common.filter(F.col("is_word") == w).orderBy(F.desc("n"), "hash").limit(COMMON).select("hash", "n").toArrow() for w in (True, False)]
     shared = spark.sparkContext.broadcast(Order.of(*most))
 
-    columns = ["id", "n", "node", "shingle", "bits"]
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets, _ in _slices(batches, shared.value):
+            made = [pa.array([len(s) for s in sets], pa.int32()), pa.array([_node(s) for s in sets], pa.int64()), pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *made], ["id", "n", "node", "bits"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row (id, n, node, bits) for each text, and rows (shingle, n, node) for the first shingles of each new set."""
+        """The first shingles of each new set."""
         known: set[int] = set()
-        for part, sets, _ in _slices(batches, shared.value):
-            nodes, firsts, of = [_node(s) for s in sets], [], []
-            for node, shingles in zip(nodes, sets):
+        for _, sets, _ in _slices(batches, shared.value):
+            firsts, of = [], []
+            for shingles in sets:
+                node = _node(shingles)
                 if node is not None and node not in known:
                     known.add(node)
                     firsts.append(shingles[:len(shingles) - -(-PERCENT * len(shingles) // 100) + 1])
                     of.append((node, len(shingles)))
             if len(known) > KNOWN:
                 known.clear()
-            sizes = [len(f) for f in firsts]
-            pad, bits = pa.nulls(len(nodes), pa.int64()), pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(s) for s in sets], pa.int32()), pa.array(nodes, pa.int64()), pad, bits], columns)
             if firsts:
-                node, n = (np.repeat(np.array(x, np.int64), sizes) for x in zip(*of))
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(node), pa.int64()), pa.array(n.astype(np.int32)), pa.array(node), pa.array(np.concatenate(firsts).view(np.int64)), pa.nulls(len(node), pa.binary())], columns)
+                node, n = (np.repeat(np.array(x, np.int64), [len(f) for f in firsts]) for x in zip(*of))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(n.astype(np.int32)), pa.array(node)], ["shingle", "n", "node"])
 
-    rows = shelf.keep(texts.mapInArrow(prefixes, "id bigint, n int, node bigint, shingle bigint, bits binary"))
-    own = rows.filter("shingle is null").select("id", "n", "node")
-    first = shelf.keep(rows.filter("shingle is null and node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("id", "n", "bits")]))
-    met = rows.filter("shingle is not null").select("shingle", "n", "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+    own = shelf.keep(texts.mapInArrow(described, "id bigint, n int, node bigint, bits binary"))
+    first = shelf.keep(own.filter("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("id", "n", "bits")]))
+    # First shingles would take half the room of the texts as a table, so texts are read once more for them.
+    met = texts.select("text").mapInArrow(prefixes, "shingle bigint, n int, node bigint").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
     clusters = components(met.mapInArrow(_meetings, "a bigint, b bigint"), shelf)
     possible = _compared(_placed(first.select("node", "n", "bits"), clusters, shelf), shelf)
     chosen = shelf.keep(_placed(first.select("node", "id"), possible, shelf))
