@@ -2,8 +2,9 @@
 
 1. Sets that may be similar are brought together: two sets with a Jaccard similarity of s share one of the first
    n - ceil(s * n) + 1 shingles of each, in any order common to all. The order here starts with shingles of rare
-   words and ends with those that many documents hold, so neither chance nor a passage that is quoted everywhere
-   brings documents together. Documents that meet form clusters.
+   words and ends with those that many documents hold, so a passage that is quoted everywhere brings none together.
+   Chance still does, the more often the larger the corpus: where few sets meet at a shingle, each pair must pass
+   the test of bitmaps of the next step before it counts. Documents that meet form clusters.
 2. Clusters are compared in tiles: bands of similar size, cut into blocks where a cluster is large. Each set has a
    bitmap of the parity of its hashed shingles. Bits that differ between two bitmaps are shingles that differ, which
    bounds the overlap from above. Pairs that can still reach s by this bound make smaller clusters.
@@ -18,9 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ from bedwatch.sources.landed import read_table
 WORDS = 5
 PERCENT = 75
 TILE_ROWS = 1_024
+PAIRED = 32  # sets at a shingle that are looked at pair by pair; where more meet, all meet the first
 COMMON = 500_000  # shingles and words that the order knows
 COUNTED = 4_000_000  # shingles that a task counts at a time
 KNOWN = 200_000  # sets or pairs that a task remembers, so as to name them once
@@ -177,28 +181,57 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
+def _enough(both: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Whether ``both`` shared shingles are enough for a link of two sets of ``total`` shingles."""
+    return 100 * both >= PERCENT * (total - both)
+
+
+def _pairs_of_few(few: np.ndarray, shingle: np.ndarray, n: np.ndarray, place: np.ndarray, node: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets at the same shingle, from the rows ``few``, that can be links if this is the first they share."""
+    for away in range(1, PAIRED):
+        few = few[few + away < len(shingle)]
+        few = few[shingle[few] == shingle[few + away]]
+        if not len(few):
+            return
+        later = few + away
+        meet = _enough(np.minimum(n[few] - place[few], n[later] - place[later]), n[few] + n[later])
+        yield node[few[meet]], node[later[meet]]
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of sets that meet at a shingle, from rows sorted by shingle, n and node.
 
-    In each run of sets of one shingle whose sizes leave no gap that a link could not bridge, all meet the first.
+    Up to PAIRED sets of one shingle give pairs that are still to be tested (``few``). Of more, all meet the first in
+    each run of sets whose sizes leave no gap that a link could not bridge.
     """
-    last: tuple | None = None  # shingle, n, first node of the run
-    known: set[tuple[int, int]] = set()
-    for batch in batches:
-        if not batch.num_rows:
+    names = ("shingle", "n", "place", "node")
+    rest = [np.zeros(0, np.int64)] * 4  # rows of the last shingle, which may go on; of a long run only the end, as its first node
+    long = False
+    known: set[tuple[int, int, bool]] = set()
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rest = [np.concatenate([x, batch.column(c).to_numpy().astype(np.int64)]) for x, c in zip(rest, names)]
+        shingle, n, place, node = rest
+        if not len(node):
             continue
-        shingle, n, node = (batch.column(c).to_numpy() for c in ("shingle", "n", "node"))
-        if last:
-            shingle, n, node = (np.concatenate([[x], y]) for x, y in zip(last, (shingle, n, node)))
-        new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (100 * n[:-1].astype(np.int64) < PERCENT * n[1:].astype(np.int64))])
+        starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+        many = np.diff(np.append(starts, len(node))) > PAIRED
+        many[0] |= long
+        end = len(node) if batch is None or many[-1] else starts[-1]
+        in_many = np.repeat(many, np.diff(np.append(starts, len(node))))
+        new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (100 * n[:-1] < PERCENT * n[1:])])
         first = node[np.maximum.accumulate(np.where(new, np.arange(len(node)), 0))]
-        last = (shingle[-1], n[-1], first[-1])
-        meet = first != node
-        fresh = set(zip(first[meet].tolist(), node[meet].tolist())).difference(known)
+        meet = in_many & (first != node)
+        fresh = set(zip(first[meet].tolist(), node[meet].tolist(), repeat(False)))
+        for a, b in _pairs_of_few(np.flatnonzero(~in_many[:end]), shingle[:end], n, place, node):
+            fresh.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), repeat(True)))
+        long = bool(many[-1])
+        rest = [x[-1:] for x in (shingle, n, place, first)] if long else [x[end:] for x in rest]
+        fresh -= known
         known = fresh if len(known) > 1_000_000 else known | fresh
         if fresh:
-            a, b = zip(*fresh)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            a, b, few = zip(*fresh)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(few)], ["a", "b", "few"])
 
 
 def linked(left: np.ndarray, right: np.ndarray) -> bool:
@@ -223,6 +256,24 @@ def _aligned(bitmaps: list[bytes]) -> np.ndarray:
     return np.stack(out)
 
 
+def _most(n: np.ndarray, others: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """The most shingles that sets of these sizes can share if their bitmaps differ in so many bits."""
+    return (n + others - np.maximum(differ, abs(others - n))) // 2
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose sizes and bitmaps leave a link possible."""
+    for batch in batches:
+        n, others = (batch.column(c).to_numpy().astype(np.int64) for c in ("n", "other_n"))
+        bitmaps = [batch.column(c) for c in ("bits", "other_bits")]
+        widths, differ = np.stack([pc.binary_length(b).to_numpy() for b in bitmaps], axis=1), np.zeros(len(n), np.int64)
+        for pair in np.unique(widths, axis=0):
+            at = np.flatnonzero((widths == pair).all(axis=1))
+            rows = [np.frombuffer(b"".join(b.take(pa.array(at)).to_pylist()), np.uint64).reshape(len(at), -1, pair.min() // 8) for b in bitmaps]
+            differ[at] = np.bitwise_count(np.bitwise_xor(*(np.bitwise_xor.reduce(r, axis=1) for r in rows))).sum(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(_enough(_most(n, others, differ), n + others)))
+
+
 def _tile_links(tile: pa.Table) -> pa.Table:
     """Pairs (a, b) that join all sets of a tile that are similar or, without their shingles, can be.
 
@@ -238,10 +289,8 @@ def _tile_links(tile: pa.Table) -> pa.Table:
         rows = _aligned(bits[low:ends[high - 1]])
         for i in range(low, high):
             later = np.flatnonzero(group[i + 1:ends[i]] != group[i]) + i + 1
-            total = n[later] + n[i]
             differ = np.bitwise_count(rows[later - low] ^ rows[i - low]).sum(axis=1, dtype=np.int64)
-            most = (total - np.maximum(differ, n[later] - n[i])) // 2
-            for j in later[100 * most >= PERCENT * (total - most)]:
+            for j in later[_enough(_most(n[i], n[later], differ), n[i] + n[later])]:
                 if group[j] != group[i] and (sets is None or linked(sets[i], sets[j])):
                     found.append((nodes[i], nodes[j]))
                     group[group == group[j]] = group[i]
@@ -312,13 +361,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 known.clear()
             if firsts:
                 node, n = (np.repeat(np.array(x, np.int64), [len(f) for f in firsts]) for x in zip(*of))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(n.astype(np.int32)), pa.array(node)], ["shingle", "n", "node"])
+                place = np.concatenate([np.arange(len(f), dtype=np.int32) for f in firsts])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(n.astype(np.int32)), pa.array(place), pa.array(node)], ["shingle", "n", "place", "node"])
 
     own = shelf.keep(texts.mapInArrow(described, "id bigint, n int, node bigint, bits binary"))
     first = shelf.keep(own.filter("node is not null").groupBy("node").agg(*[F.min(c).alias(c) for c in ("id", "n", "bits")]))
     # First shingles would take half the room of the texts as a table, so texts are read once more for them.
-    met = texts.select("text").mapInArrow(prefixes, "shingle bigint, n int, node bigint").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
-    clusters = components(met.mapInArrow(_meetings, "a bigint, b bigint"), shelf)
+    met = texts.select("text").mapInArrow(prefixes, "shingle bigint, n int, place int, node bigint").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+    meetings = shelf.keep(met.mapInArrow(_meetings, "a bigint, b bigint, few boolean").distinct())
+    left, right = first.select(F.col("node").alias("a"), "n", "bits"), first.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits"))
+    tested = meetings.filter("few").select("a", "b").join(left, "a").join(right, "b").mapInArrow(_possible, "a bigint, b bigint")
+    clusters = components(meetings.filter("not few").select("a", "b").unionByName(tested), shelf)
     possible = _compared(_placed(first.select("node", "n", "bits"), clusters, shelf), shelf)
     chosen = shelf.keep(_placed(first.select("node", "id"), possible, shelf))
 
