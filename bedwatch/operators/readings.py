@@ -120,8 +120,17 @@ def latest_status(readings: DataFrame) -> DataFrame:
     return latest.select("hpid", "id", "created_at", "hvec", bed_status(F.col("hvec")).alias("status"), "region")
 
 
+def _with_content_key(readings: DataFrame) -> DataFrame:
+    """``readings`` with _key and _key2, 128 bits that stand for the content of a row, NULL being a value of its own.
+
+    Numbers of fixed width are grouped, sorted and joined far faster than 13 columns, most of them text.
+    """
+    content = [*VALUE_COLUMNS, *[F.col(c).isNull() for c in VALUE_COLUMNS]]
+    return readings.withColumns({"_key": F.xxhash64(*content), "_key2": F.xxhash64(F.lit(1), *content)})
+
+
 def replay_origins(readings: DataFrame, window_micros: int = HOUR_MICROS) -> DataFrame:
-    """Contents that were stored again within ``window_micros``: _content, _at (time of the repetition) and
+    """Contents that were stored again within ``window_micros``: _key and _key2 of the content, created_at (time of the repetition) and
     _origin (the smallest id of an equal row stored before it, but not at the same instant).
 
     Equal content means equal values in every column but ``id`` and ``created_at``, NULL equal to NULL. Rows of
@@ -131,23 +140,22 @@ def replay_origins(readings: DataFrame, window_micros: int = HOUR_MICROS) -> Dat
     """
     bucket = F.floor(F.col("_t") / F.lit(window_micros))
     instants = (
-        readings.filter(F.col("created_at").isNotNull())
-        .groupBy(F.struct(*VALUE_COLUMNS).alias("_content"), F.col("created_at").alias("_at"))
+        _with_content_key(readings.filter(F.col("created_at").isNotNull()))
+        .groupBy("_key", "_key2", "created_at")
         .agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
-        .withColumn("_t", local_micros(F.col("_at")))
+        .withColumn("_t", local_micros(F.col("created_at")))
         .withColumn("_bucket", F.explode(F.array(bucket, bucket + 1)))
     )
-    earlier = Window.partitionBy("_content", "_bucket").orderBy("_t").rangeBetween(-window_micros, -1)
+    earlier = Window.partitionBy("_key", "_key2", "_bucket").orderBy("_t").rangeBetween(-window_micros, -1)
     return (
         instants.withColumn("_origin", F.min("_first").over(earlier))
         .filter((F.col("_bucket") == bucket) & (F.col("_origin") < F.col("_last")))
-        .select("_content", "_at", "_origin")
+        .select("_key", "_key2", "created_at", "_origin")
     )
 
 
 def _with_origins(readings: DataFrame, how: str) -> DataFrame:
-    same = (F.struct(*VALUE_COLUMNS) == F.col("_content")) & (F.col("created_at") == F.col("_at"))
-    return readings.join(replay_origins(readings), same, how)
+    return _with_content_key(readings).join(replay_origins(readings), ["_key", "_key2", "created_at"], how)
 
 
 def replayed_batches(readings: DataFrame) -> DataFrame:

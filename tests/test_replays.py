@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from bedwatch.operators.readings import VALUE_COLUMNS, dedupe_readings, replayed_batches
+from bedwatch.operators.readings import VALUE_COLUMNS, dedupe_readings, replay_origins, replayed_batches
 
 NOON = dt.datetime(2026, 4, 1, 12)
 
@@ -34,3 +34,12 @@ def test_copies_are_later_rows_within_the_hour(spark):
 
 def test_no_readings_have_no_copies(spark):
     assert replayed_batches(_readings(spark, [])).count() == 0
+
+
+def test_content_is_compared_by_numbers_of_fixed_width(spark):
+    """Texts would make grouping, sorting and joining many readings slow; a value and NULL must not change places unseen."""
+    rows = _readings(spark, [(1, 0, "A"), (2, 5, None), (3, 9, "A")])
+    assert {kind for _, kind in replay_origins(rows).dtypes} == {"bigint", "timestamp_ntz"}
+    moved = rows.selectExpr("id", "created_at", "if(id = 3, null, hpid) as hpid", "if(id = 3, hpid, null) as hpname", *VALUE_COLUMNS[2:])
+    assert [r.id for r in replayed_batches(rows).collect()] == [3]
+    assert replayed_batches(moved).count() == 0
