@@ -4,7 +4,8 @@ A record's value is UTF-8 JSON with 13 fields. Decoding parses the text once
 into variants and reads each field only when its JSON type is right: a count
 must be a JSON integer that fits 32 bits, every other field a JSON string.
 Anything else (a count sent as ``"5"``, truncated JSON, a non-object) becomes
-NULL instead of failing the batch.
+NULL instead of failing the batch. Looking up types is slow, so records whose
+shape shows that every type is right are read straight into typed fields.
 """
 
 from __future__ import annotations
@@ -91,9 +92,26 @@ def _fields(fields: Column) -> Column:
     return F.struct(*[_field(fields, f).alias(f) for f in MESSAGE_FIELDS])
 
 
-def _fields_with_time(fields: Column) -> Column:
-    created = _field(fields, "created_at")
-    return F.struct(*[_field(fields, f).alias(f) for f in MESSAGE_FIELDS], parse_local_iso(created).alias("payload_time"))
+_SPACE = r"[ \t\n\r]*+"
+_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\["\\/bfnrt][^"\\\x00-\x1F]*+)*+"'
+_COUNT_KEY = f'"(?:{"|".join(COUNT_FIELDS)})"'
+_COUNT = rf"{_COUNT_KEY}{_SPACE}:{_SPACE}(?:null|-?(?:0|[1-9][0-9]{{0,8}}))"
+_OTHER = rf'(?!{_COUNT_KEY})"[^"\\\x00-\x1F]*+"{_SPACE}:{_SPACE}(?:{_TEXT}|null)'
+# One flat object whose counts are short integers or null and whose other fields, known or not, are texts or null.
+WELL_TYPED = rf"^{_SPACE}\{{(?:{_SPACE}(?:{_COUNT}|{_OTHER}){_SPACE}(?:,(?!{_SPACE}\}})|(?=\}})))++\}}{_SPACE}\z"
+
+
+def _message(value: Column) -> Column:
+    """The record's typed fields; types are looked up only where the record is not WELL_TYPED."""
+    text = value.cast("string")
+    well_typed = F.is_valid_utf8(text) & text.rlike(WELL_TYPED)
+    return F.when(well_typed, F.from_json(text, MESSAGE_SCHEMA, _STRICT)).otherwise(_once(value, _fields))
+
+
+def _with_time(message: Column) -> Column:
+    """``message`` with its ``created_at`` also as a timestamp; for use in a ``transform``, as in :func:`_once`."""
+    fields = [message[f].alias(f) for f in MESSAGE_FIELDS]
+    return F.struct(*fields, parse_local_iso(message["created_at"]).alias("payload_time"))
 
 
 def decode(records: DataFrame, keep=("partition", "offset"), payload_time: bool = False) -> DataFrame:
@@ -102,8 +120,10 @@ def decode(records: DataFrame, keep=("partition", "offset"), payload_time: bool
     With ``payload_time`` the payload's ``created_at`` is also read as a local
     wall-clock timestamp (``payload_time``), NULL when missing or unreadable.
     """
-    build = _fields_with_time if payload_time else _fields
-    return records.select(*keep, _once(F.col("value"), build).alias("_m")).select(*keep, "_m.*")
+    message = _message(F.col("value"))
+    if payload_time:
+        message = F.element_at(F.transform(F.array(message), _with_time), 1)
+    return records.select(*keep, message.alias("_m")).select(*keep, "_m.*")
 
 
 def _reason(fields: Column) -> Column:
