@@ -317,15 +317,16 @@ def _compared(placed: DataFrame, shelf: Shelf) -> DataFrame:
     return components(tiles.groupBy("root", "band", "low", "high").applyInArrow(_tile_links, "a bigint, b bigint"), shelf)
 
 
-def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose id may be one of ``ids``: all that are, and others that share a bit with one.
+def _told(rows: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """``rows`` with ``_listed``: true where the id is one of ``ids``, and for a few others that share a bit with one.
 
     The table has MARKS / 64 rows at most, so it can be broadcast whatever the number of ids.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
-    slot, mark = F.floor(bit / 64).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {MARKS}) % 64 as int))")
-    table = ids.select(slot.alias("slot"), mark.alias("mark")).groupBy("slot").agg(F.bit_or("mark").alias("marks"))
-    return texts.withColumn("slot", slot).join(F.broadcast(table), "slot").filter(F.col("marks").bitwiseAND(mark) != 0).select(texts.columns)
+    slot = F.floor(F.pmod(F.xxhash64(id_col), F.lit(MARKS)) / 64).cast("int")
+    mark = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({id_col}), {MARKS}) % 64 as int))")
+    table = ids.select(slot.alias("_slot"), mark.alias("mark")).groupBy("_slot").agg(F.bit_or("mark").alias("_marks"))
+    listed = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
+    return rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot", "left").select(*rows.columns, listed.alias("_listed"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -385,7 +386,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 made = [pa.array([len(s) for s in sets], pa.int32()), pa.array([_bitmap(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays([*known.columns, *made], ["root", "blocks", "node", "n", "bits", "shingles"])
 
-    read = _marked(texts, chosen).join(chosen, "id").select("root", "blocks", "node", "text")
+    read = _told(texts, chosen).filter("_listed").join(chosen, "id").select("root", "blocks", "node", "text")
     sets = read.mapInArrow(with_sets, "root bigint, blocks int, node bigint, n int, bits binary, shingles binary")  # copies of a set do no harm
     joined = first.select("node", "id").join(_compared(sets, shelf), "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = shelf.keep(joined.groupBy("root").agg(F.min("id").alias("component_id")))
@@ -404,6 +405,10 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     Rows are told apart by their whole content, so documents without an id, and different ones that share an id, are
     documents like any other. Texts without words are no copies of each other; rows that are equal throughout are.
     """
-    keyed = docs.withColumn(KEY, row_key(docs))
-    kept = near_copies(keyed, KEY).filter(F.col(KEY) == F.col("component_id")).select(KEY).distinct()
-    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY, id_col]).drop(KEY)
+    keyed, shelf = docs.withColumn(KEY, row_key(docs)), Shelf(docs, "kept-copies")
+    kept = F.max(F.col(KEY) == F.col("component_id"))
+    # Most rows are the only one of their key and stay. Texts take much room, so only those of other rows are shuffled.
+    others = shelf.keep(near_copies(keyed, KEY).groupBy(KEY).agg(kept.alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"))
+    told = _told(keyed, others, KEY)
+    looked_at = told.filter("_listed").join(others.filter("not kept"), KEY, "left_anti").dropDuplicates([KEY, id_col])
+    return told.filter("not _listed").unionByName(looked_at).select(docs.columns)
